@@ -37,6 +37,21 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_declared(spark, path, schemas.LINES, fmt)
 
 
+def stream_location(spark: SparkSession, path: str, schema: StructType,
+                    fmt: str = "parquet") -> tuple[str, str | None]:
+    """Folder and file-name filter from which to stream the table at ``path``.
+
+    A file stream source watches a folder.  A table stored as one file is
+    streamed from its folder, filtered to that file name; a table stored as a
+    folder of part files is streamed as it is.
+    """
+    files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/").rsplit("/", 1)[0], name
+    return path, None
+
+
 def read_station_lines(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_lines(spark, table_path(data_dir, "station_lines", fmt), fmt)
 

@@ -116,13 +116,19 @@ def start(spark: SparkSession, lines: DataFrame, stations: DataFrame, out_dir: s
 
 def line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of text lines from the files arriving under ``path``."""
+    """A stream of text lines from the files arriving under ``path``.
+
+    ``path`` may also be a single file, which is then read as one batch.
+    """
+    folder, name = readers.stream_location(spark, path, schemas.LINES, fmt)
     reader = spark.readStream
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
-        return reader.text(path)
-    return reader.schema(schemas.LINES).format(fmt).load(path)
+        return reader.text(folder)
+    return reader.schema(schemas.LINES).format(fmt).load(folder)
 
 
 def run_to_end(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",

@@ -22,11 +22,17 @@ from tidewater.sources import readers
 
 def quote_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quotes arriving under ``path``, by the declared schema, with ``date2``."""
+    """Quotes arriving under ``path``, by the declared schema, with ``date2``.
+
+    ``path`` may also be a single file, which is then read as one batch.
+    """
+    folder, name = readers.stream_location(spark, path, schemas.PRICE_QUOTES, fmt)
     reader = spark.readStream.schema(schemas.PRICE_QUOTES).format(fmt)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return readers.with_price_date(reader.load(path))
+    return readers.with_price_date(reader.load(folder))
 
 
 def security_price_stream(quotes: DataFrame, exchanges: DataFrame,
