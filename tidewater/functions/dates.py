@@ -2,7 +2,10 @@
 
 Vendors send dates in several shapes.  Both parsers return null instead of
 raising, whatever the session's ANSI setting, because an unparsable date must
-only make its row unresolvable, never fail the load.
+only make its row unresolvable, never fail the load.  Each parser runs one
+regular expression per value; the fields are then cut with plain string
+functions and assembled with ``try_make_timestamp_ntz``, which yields null for
+an impossible date such as 2019-02-30.
 """
 
 from __future__ import annotations
@@ -13,45 +16,38 @@ from pyspark.sql import functions as F
 # Price dates: after trimming white space, a four-digit year, optionally
 # followed by -month and then -day (one or two digits each); a full date may be
 # followed by a space or 'T' and anything (a time of day).
-PRICE_DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?\z"
+PRICE_DATE_PATTERN = r"(?s)^[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[ T].*)?)?)?\z"
 # Map bounds: year-month-day at the very start of the string; the rest is ignored.
-BOUND_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+BOUND_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# White space removed around a price date.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
-_LEADING_SPACE = r"^\s+"
-_TRAILING_SPACE = r"\s+\z"
 
-
-def _ymd_to_date(year: Column, month: Column, day: Column) -> Column:
-    """Date from year, month and day texts; null for an impossible date."""
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+def _date_from_fields(text: Column) -> Column:
+    """Date from 'yyyy[-m[-d]]' (fields already validated); missing parts mean 1."""
+    parts = F.split(text, "-")
+    year = F.get(parts, 0).try_cast("int")
+    month = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
+    day = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(1))
+    midnight = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, midnight, midnight, midnight).cast("date")
 
 
 def strip_white_space(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, _LEADING_SPACE, ""), _TRAILING_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_price_date(text: Column) -> Column:
     """Parse a vendor price date; missing month or day mean 1; else null."""
     s = strip_white_space(text)
-    month = F.regexp_extract(s, PRICE_DATE_PATTERN, 2)
-    day = F.regexp_extract(s, PRICE_DATE_PATTERN, 3)
-    parsed = _ymd_to_date(
-        F.regexp_extract(s, PRICE_DATE_PATTERN, 1),
-        F.when(month == "", F.lit("1")).otherwise(month),
-        F.when(day == "", F.lit("1")).otherwise(day),
-    )
-    return F.when(s.rlike(PRICE_DATE_PATTERN), parsed)
+    day_part = F.substring_index(F.substring_index(s, " ", 1), "T", 1)
+    return F.when(s.rlike(PRICE_DATE_PATTERN), _date_from_fields(day_part))
 
 
 def parse_bound_date(text: Column) -> Column:
     """Parse a validity bound from the start of its string; else null."""
-    parsed = _ymd_to_date(
-        F.regexp_extract(text, BOUND_DATE_PATTERN, 1),
-        F.regexp_extract(text, BOUND_DATE_PATTERN, 2),
-        F.regexp_extract(text, BOUND_DATE_PATTERN, 3),
-    )
-    return F.when(text.rlike(BOUND_DATE_PATTERN), parsed)
+    prefix = F.regexp_extract(text, BOUND_DATE_PATTERN, 0)
+    return F.when(prefix != "", _date_from_fields(prefix))
 
 
 def date_problem(text: Column, parsed: Column) -> Column:
