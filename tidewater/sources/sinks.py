@@ -41,12 +41,18 @@ def write_single_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -
 
 def write_table(rows: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 max_files: int | None = None) -> None:
-    """Write ``rows`` in ``fmt``.
+    """Write ``rows`` in ``fmt``; values are stored as they are.
 
-    ``max_files`` bounds the file count with a round-robin repartition, which
-    keeps the stages that compute ``rows`` at full parallelism (a ``coalesce``
-    would narrow them) and gives files of even size whatever the key skew.
+    CSV keeps leading and trailing spaces (Spark's CSV writer trims them by
+    default), so every format reads back to the same rows.  ``max_files``
+    bounds the file count with a round-robin repartition, which keeps the
+    stages that compute ``rows`` at full parallelism (a ``coalesce`` would
+    narrow them) and gives files of even size whatever the key skew.
     """
     if max_files is not None:
         rows = rows.repartition(max_files)
-    rows.write.mode(mode).format(fmt).save(path)
+    writer = rows.write.mode(mode).format(fmt)
+    if fmt == "csv":
+        writer = (writer.option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
+    writer.save(path)
