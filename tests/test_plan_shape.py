@@ -42,3 +42,36 @@ def test_maxima_aggregate_before_station_join(spark, data_root, capsys):
     assert re.search(r"Keys \[2\]: \[stationName#\d+, year#\d+\]", plan)
     assert "partial_max(temperature" in plan
     assert "partial_max(stationMax" in plan
+
+
+SKEW_TEST_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
+
+def test_hot_identifier_partition_is_split(spark, data_root, scratch_dir, capsys):
+    """With sizes scaled down, the quotes of the hot identifier are split across tasks."""
+    folder = f"{data_root}/sf0.1"
+    saved = {key: spark.conf.get(key, None) for key in SKEW_TEST_CONF}
+    try:
+        for key, value in SKEW_TEST_CONF.items():
+            spark.conf.set(key, value)
+        id_map = price_jobs.read_external_ids(spark, folder)
+        rows = price_ops.load_prices(price_jobs.read_prices(spark, folder),
+                                     price_jobs.read_exchanges(spark, folder), id_map,
+                                     price_jobs.stored_timeline(spark, id_map, f"{scratch_dir}/timeline"))
+        rows.collect()
+        rows.explain()
+        final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in final_plan

@@ -162,8 +162,10 @@ def join_timeline(attached: DataFrame, timeline: DataFrame, how: str = "inner")
     """Each quote joined to its identifier's segment on the quote date.
 
     An equi join on the identifier key with the segment bounds as a residual
-    test.  A skewed identifier only makes its shuffle partition large, which
-    adaptive execution splits across tasks (the quote side is the streamed side).
+    test; each quote meets only its own identifier's segments.  A heavily
+    quoted identifier makes one shuffle partition large; adaptive execution
+    splits it across tasks when both inputs reach the join through a shuffle,
+    which is why jobs pass a stored timeline (``plans.prices.stored_timeline``).
     """
     renamed = {**{k: f"_t{k}" for k in KEY}, "secId": "_tSecId"}
     t = timeline.select(*[F.col(c).alias(renamed.get(c, c)) for c in timeline.columns])
@@ -173,14 +175,20 @@ def join_timeline(attached: DataFrame, timeline: DataFrame, how: str = "inner")
     return attached.join(t, cond, how)
 
 
-def resolve_with_revival(attached: DataFrame, id_map: DataFrame) -> DataFrame:
+def _timeline(id_map: DataFrame, timeline: DataFrame | None) -> DataFrame:
+    return timeline if timeline is not None else identifiers.timeline(id_map)
+
+
+def resolve_with_revival(attached: DataFrame, id_map: DataFrame,
+                         timeline: DataFrame | None = None) -> DataFrame:
     """Every exchange-attached quote resolved to securities, one row per security.
 
     Active mappings first; otherwise nothing if a superseded mapping ended by
     the quote date; otherwise every expired mapping that started by then
-    (before 2299-12-31).  Repeated quotes and mappings each count.
+    (before 2299-12-31).  Repeated quotes and mappings each count.  ``timeline``
+    may be passed precomputed (and stored) from ``identifiers.timeline(id_map)``.
     """
-    joined = join_timeline(attached, identifiers.timeline(id_map), "inner")
+    joined = join_timeline(attached, _timeline(id_map, timeline), "inner")
     return joined.where("emit").select(*attached.columns, F.col("_tSecId").alias("secId"))
 
 
@@ -222,7 +230,8 @@ def security_prices(resolved: DataFrame) -> DataFrame:
         *[f.name for f in schemas.SECURITY_PRICES.fields])
 
 
-def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> DataFrame:
+def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
+                timeline: DataFrame | None = None) -> DataFrame:
     """Long security prices from wide quotes: attach, resolve with revival, reshape.
 
     Quotes with no quote above the floor are dropped before the join (they
@@ -232,11 +241,12 @@ def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> D
     slim = attached.where(_has_quote()).select(
         "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
         *schemas.QUOTE_COLUMNS)
-    resolved = resolve_with_revival(slim, id_map)
+    resolved = resolve_with_revival(slim, id_map, timeline)
     return security_prices(resolved)
 
 
-def resolve_with_repeats(attached: DataFrame, id_map: DataFrame) -> DataFrame:
+def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
+                         timeline: DataFrame | None = None) -> DataFrame:
     """Resolution with the original loader's batch-dependent repeats.
 
     A row resolved by an active mapping is emitted max(1, k) times, where k
@@ -244,8 +254,7 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame) -> DataFrame:
     its date and that some unresolved row of the batch (same key, no active
     mapping, dated on or after that end) reaches.  Revived rows are not repeated.
     """
-    timeline = identifiers.timeline(id_map)
-    joined = join_timeline(attached, timeline, "left")
+    joined = join_timeline(attached, _timeline(id_map, timeline), "left")
     active = joined.where(F.col("outcome") == ACTIVE)
     revived = joined.where((F.col("outcome") == REVIVED) & F.col("emit"))
     unresolved_latest = (joined
@@ -270,15 +279,17 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame) -> DataFrame:
     return repeated.select(*out_cols).unionByName(revived.select(*out_cols))
 
 
-def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> DataFrame:
+def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
+                        timeline: DataFrame | None = None) -> DataFrame:
     """``load_prices`` with the original loader's repeat counts (see ``resolve_with_repeats``)."""
     attached = attach_exchange(prices, exchanges).select(
         "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
         *schemas.QUOTE_COLUMNS)
-    return security_prices(resolve_with_repeats(attached, id_map))
+    return security_prices(resolve_with_repeats(attached, id_map, timeline))
 
 
-def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> DataFrame:
+def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
+              timeline: DataFrame | None) -> DataFrame:
     """Each stored quote row once, with its exchange count, segment outcome,
     number of resolving mappings and number of quotes above the floor.
 
@@ -291,18 +302,18 @@ def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> Dat
     with_ex = (tokens.join(ex, (F.col("_xCountry") == F.col("_eCountry"))
                            & (F.col("_xName") == F.col("_eName")), "left")
                .withColumn("country", F.col("_eCountry")))
-    timeline = identifiers.timeline(id_map)
-    segments = (timeline.groupBy(*KEY, "segStart", "segEnd", "outcome")
+    segments = (_timeline(id_map, timeline).groupBy(*KEY, "segStart", "segEnd", "outcome")
                 .agg(F.count("secId").alias("resolving")))
     joined = join_timeline(with_ex, segments, "left")
     return joined.select(*LEADING_COLUMNS, "date2", "exchanges", "outcome", "resolving",
                          _quote_count().alias("quotes"))
 
 
-def price_drop_reasons(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame) -> DataFrame:
+def price_drop_reasons(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
+                       timeline: DataFrame | None = None) -> DataFrame:
     """Every stored quote row that yields no security price, with the first reason:
     no_exchange, bad_date, superseded, no_mapping, no_quotes."""
-    o = _outcomes(prices, exchanges, id_map)
+    o = _outcomes(prices, exchanges, id_map, timeline)
     reason = (F.when(F.col("exchanges").isNull(), F.lit(NO_EXCHANGE))
               .when(F.col("date2").isNull(), F.lit(BAD_DATE))
               .when(F.col("outcome") == SUPERSEDED, F.lit(SUPERSEDED))
@@ -312,15 +323,15 @@ def price_drop_reasons(prices: DataFrame, exchanges: DataFrame, id_map: DataFram
             .select(*LEADING_COLUMNS, "reason"))
 
 
-def price_resolution_summary(prices: DataFrame, exchanges: DataFrame,
-                             id_map: DataFrame) -> DataFrame:
+def price_resolution_summary(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
+                             timeline: DataFrame | None = None) -> DataFrame:
     """One row of reconciliation counts over the stored quote rows.
 
     noExchange + active + superseded + revived + unresolved = prices, and
     outputRows equals the row count of ``load_prices``.  A single aggregation,
     combined map-side.
     """
-    o = _outcomes(prices, exchanges, id_map)
+    o = _outcomes(prices, exchanges, id_map, timeline)
     has_ex = F.col("exchanges").isNotNull()
     outcome = F.col("outcome")
 

@@ -26,6 +26,21 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
+def stored_timeline(spark: SparkSession, id_map: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the identifier timeline, store it and return the stored table.
+
+    By default it goes to a fresh folder under the session's shared folder.
+
+    The timeline is a map-sized table, cheap to write.  Reading it back cuts
+    the lineage and gives the quote join a plain shuffle on both sides, which
+    lets adaptive execution split a heavily quoted identifier across tasks (a
+    side that arrives already partitioned by the key would prevent that).
+    """
+    path = path or run_dir(spark, "timeline")
+    id_ops.timeline(id_map).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Quotes by their declared schema plus the parsed price date ``date2``."""
     return readers.read_prices(spark, readers.table_path(data_dir, "price_quotes", fmt), fmt)
@@ -88,8 +103,9 @@ def extend_ids(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
 
 def resolve_with_revival(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return price_ops.resolve_with_revival(attach_exchange(spark, data_dir, fmt),
-                                          read_external_ids(spark, data_dir, fmt))
+    id_map = read_external_ids(spark, data_dir, fmt)
+    timeline = stored_timeline(spark, id_map)
+    return price_ops.resolve_with_revival(attach_exchange(spark, data_dir, fmt), id_map, timeline)
 
 
 def quotes_long(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -112,33 +128,40 @@ def load_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     Output is written in the input format, in at most ``max_files`` files.
     The securities table is not needed.
     """
+    out = _out(spark, out_dir, "load_prices")
+    id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
                                  read_exchanges(spark, data_dir, fmt),
-                                 read_external_ids(spark, data_dir, fmt))
-    return _write_prices(spark, rows, _out(spark, out_dir, "load_prices"), fmt, max_files)
+                                 id_map, stored_timeline(spark, id_map))
+    return _write_prices(spark, rows, out, fmt, max_files)
 
 
 def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                         out_dir: str | None = None,
                         max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
     """``load_prices`` with the original loader's batch-dependent repeat counts."""
+    out = _out(spark, out_dir, "load_prices_repeats")
+    id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices_repeats(read_prices(spark, data_dir, fmt),
                                          read_exchanges(spark, data_dir, fmt),
-                                         read_external_ids(spark, data_dir, fmt))
-    return _write_prices(spark, rows, _out(spark, out_dir, "load_prices_repeats"), fmt, max_files)
+                                         id_map, stored_timeline(spark, id_map))
+    return _write_prices(spark, rows, out, fmt, max_files)
 
 
 def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    id_map = read_external_ids(spark, data_dir, fmt)
+    timeline = stored_timeline(spark, id_map)
     return price_ops.price_drop_reasons(read_prices(spark, data_dir, fmt),
-                                        read_exchanges(spark, data_dir, fmt),
-                                        read_external_ids(spark, data_dir, fmt))
+                                        read_exchanges(spark, data_dir, fmt), id_map, timeline)
 
 
 def price_resolution_summary(spark: SparkSession, data_dir: str,
                              fmt: str = "parquet") -> DataFrame:
+    id_map = read_external_ids(spark, data_dir, fmt)
+    timeline = stored_timeline(spark, id_map)
     return price_ops.price_resolution_summary(read_prices(spark, data_dir, fmt),
-                                              read_exchanges(spark, data_dir, fmt),
-                                              read_external_ids(spark, data_dir, fmt))
+                                              read_exchanges(spark, data_dir, fmt), id_map,
+                                              timeline)
 
 
 def ids_as_of(spark: SparkSession, data_dir: str, fmt: str = "parquet",

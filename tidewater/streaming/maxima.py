@@ -1,17 +1,22 @@
 """Running yearly maxima over observation lines arriving as a stream.
 
-The stream is parsed with the batch expressions, joined to the static station
-list and aggregated per (year, country) in update mode: each micro-batch emits
-every group it touched with its current maximum.  Years are ordinary keys, so
-no reading is ever late and the state is bounded by years x countries; no
-watermark is needed.
-
-Each batch's update rows are upserted into a maxima table keyed by year and
-country.  The table is versioned by batch id (``<table>/version=<id>``), and
-version *n* is built only from version *n-1* and batch *n*'s updates, so a
-batch replayed after a failure rewrites the same version: the sink is
-idempotent and, with the checkpoint, exactly once.  Bad lines are quarantined by
-a second query with its own checkpoint.
+The stream is parsed with the batch expressions and reduced by a stateful
+aggregation to a running maximum per (station, year), combined map-side
+before its shuffle, so a station holding a large share of the lines costs each
+task one row per year.  The state is bounded by stations x years: years are
+ordinary keys, no reading is ever late and no watermark is needed.
+
+Each micro-batch hands its updated (station, year) rows to ``foreachBatch``,
+which joins only those rows to the static station list, takes the maximum per
+(year, country) and merges it with the previous maxima (the larger value
+wins, as maxima only grow).  The rows it changes are the batch's update rows:
+every group the batch touched, with its current maximum.
+
+The maxima table is versioned by batch id (``<table>/version=<id>``); version
+*n* is built only from version *n-1* and batch *n*, and the update rows are
+stored per batch id, so a batch replayed after a failure rewrites the same
+files: with the checkpoint, the sink is exactly once.  Bad lines are
+quarantined by a second query with its own checkpoint.
 """
 
 from __future__ import annotations
@@ -30,11 +35,9 @@ from tidewater.sources import readers
 GROUP = ["year", "country"]
 
 
-def running_maxima(lines: DataFrame, stations: DataFrame,
-                   header_rule: str = obs_ops.PREFIX) -> DataFrame:
-    """Streaming (year, country, maxTemp) over a stream of lines; use update mode."""
-    joined = weather_ops.station_join(obs_ops.parse_observations(lines, header_rule), stations)
-    return joined.groupBy(*GROUP).agg(F.max("temperature").alias("maxTemp"))
+def station_year_maxima(lines: DataFrame, header_rule: str = obs_ops.PREFIX) -> DataFrame:
+    """Streaming running maximum per (stationName, year); use update mode."""
+    return weather_ops.station_year_maxima(obs_ops.parse_observations(lines, header_rule))
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
@@ -59,24 +62,35 @@ def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     return versions.where(F.col("version") == newest).select(*schemas.MAXIMA.fieldNames())
 
 
-def upsert_maxima(table_dir: str, updates_dir: str | None = None):
-    """A ``foreachBatch`` function that upserts each batch's update rows.
+def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
+    """A ``foreachBatch`` function that folds a batch's (station, year) maxima
+    into the (year, country) maxima table.
 
-    The previous version's rows whose (year, country) the batch updated are
-    replaced by the update rows; all other rows are kept.  The update rows are
-    also recorded per batch under ``updates_dir`` when given.
+    The batch's rows are joined to the stations and reduced per (year,
+    country); each such group takes the larger of that value and its previous
+    maximum.  Those rows are stored as the batch's updates under
+    ``updates_dir``; the new table version is the previous one with them
+    upserted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(*schemas.MAXIMA.fieldNames())
-        if updates_dir:
-            (updates.write.mode("overwrite")
-             .parquet(f"{updates_dir}/batchId={batch_id}"))
+        touched = (batch.join(stations, "stationName", "inner")
+                   .groupBy(*GROUP).agg(F.max("stationMax").alias("maxTemp")))
         previous = read_version(spark, table_dir, batch_id - 1)
+        same = (F.col("p.year").eqNullSafe(F.col("u.year"))
+                & (F.col("p.country") == F.col("u.country")))
+        if previous is None:
+            updates = touched
+        else:
+            updates = (touched.alias("u").join(previous.alias("p"), same, "left")
+                       .select("u.year", "u.country",
+                               F.greatest("u.maxTemp", "p.maxTemp").alias("maxTemp")))
+        batch_updates = f"{updates_dir}/batchId={batch_id}"
+        updates.write.mode("overwrite").parquet(batch_updates)
+        updates = spark.read.schema(schemas.MAXIMA).parquet(batch_updates)
         if previous is None:
             merged = updates
         else:
-            same = F.col("p.year").eqNullSafe(F.col("u.year")) & (F.col("p.country") == F.col("u.country"))
             kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
             merged = kept.unionByName(updates)
         merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
@@ -99,10 +113,10 @@ def start(spark: SparkSession, lines: DataFrame, stations: DataFrame, out_dir: s
         return writer
 
     maxima = trigger(
-        running_maxima(lines, stations, header_rule).writeStream
+        station_year_maxima(lines, header_rule).writeStream
         .outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoints/maxima")
-        .foreachBatch(upsert_maxima(f"{out_dir}/maxima", f"{out_dir}/updates"))
+        .foreachBatch(upsert_maxima(stations, f"{out_dir}/maxima", f"{out_dir}/updates"))
     ).start()
     quarantine = trigger(
         obs_ops.observation_line_errors(lines, header_rule).writeStream
