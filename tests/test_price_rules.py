@@ -181,3 +181,20 @@ def test_bound_dates_take_the_leading_date(spark):
     got = [r.startDate2 for r in readers.with_bound_dates(frame).collect()]
     d = datetime.date
     assert got == [d(2010, 1, 5), d(2010, 1, 5), None, None, None, None]
+
+
+def test_timeline_segments_of_an_identifier_with_gaps(inputs):
+    _, _, id_map = inputs
+    d = datetime.date
+    got = sorted((r.segStart, r.segEnd, r.outcome, r.secId)
+                 for r in id_ops.timeline(id_map).where("externalId = 'GAP'").collect())
+    assert got == [
+        (d(2000, 1, 1), d(2002, 1, 1), "active", 50),
+        (d(2002, 1, 1), d(2004, 1, 1), "active", 50),
+        (d(2004, 1, 1), d(2008, 1, 1), "superseded", None),
+        (d(2008, 1, 1), d(2299, 12, 31), "active", 50),
+        (d(2299, 12, 31), None, "superseded", None),
+    ]
+    revived = sorted((r.segStart, r.secId) for r in id_ops.timeline(id_map)
+                     .where("externalId = 'REC' AND outcome = 'revived'").collect())
+    assert revived == [(d(2010, 1, 1), 40), (d(2010, 1, 1), 41)]

@@ -164,6 +164,15 @@ def price_resolution_summary(spark: SparkSession, data_dir: str,
                                               timeline)
 
 
+def identifier_timeline(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Per identifier, the date segments [segStart, segEnd) between its validity
+    bounds, each with its outcome and the securities a quote dated inside resolves to
+    (one row per security; a segment that resolves nothing has one row with null
+    secId).  segEnd null means unbounded."""
+    return id_ops.timeline(read_external_ids(spark, data_dir, fmt)).select(
+        "externalId", "externalIdTypeId", "country", "segStart", "segEnd", "outcome", "secId")
+
+
 def ids_as_of(spark: SparkSession, data_dir: str, fmt: str = "parquet",
               as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     return id_ops.ids_as_of(read_external_ids(spark, data_dir, fmt), as_of)

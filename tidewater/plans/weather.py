@@ -93,6 +93,13 @@ def station_duplicates(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return station_ops.station_duplicates(stations(spark, data_dir, fmt))
 
 
+def station_yearly_max(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Largest temperature per (stationName, year) over good observation lines,
+    for every station key, listed or not: the drill-down behind the yearly maxima."""
+    return weather_ops.station_year_maxima(parse_observations(spark, data_dir, fmt)).select(
+        "stationName", "year", F.col("stationMax").alias("maxTemp"))
+
+
 def _text_maxima(spark: SparkSession, data_dir: str, header_rule: str, out_dir: str | None,
                  job: str, fmt: str) -> DataFrame:
     out = _out(spark, out_dir, job)
@@ -233,6 +240,12 @@ SELECT o.stationName, o.year, o.temperature, s.country
 FROM ({PARSED_OBSERVATIONS_SQL}) o JOIN ({PARSED_STATIONS_SQL}) s ON o.stationName = s.stationName
 """
 
+STATION_YEARLY_MAXIMA_SQL = f"""
+SELECT stationName, year, max(temperature) AS maxTemp
+FROM ({PARSED_OBSERVATIONS_SQL}) o
+GROUP BY stationName, year
+"""
+
 UNMATCHED_OBSERVATIONS_SQL = f"""
 SELECT o.stationName, count(*) AS observations
 FROM ({PARSED_OBSERVATIONS_SQL}) o
