@@ -5,6 +5,7 @@ The station and observation lines below are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import math
 
 import pytest
@@ -176,3 +177,12 @@ def test_text_sink_writes_one_sorted_file(spark, data_root, scratch_dir):
     quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     assert quarantine.count() > 0
+
+
+def test_one_pass_quarantine_keeps_every_bad_line(spark, data_root, scratch_dir):
+    folder = f"{data_root}/odd"
+    weather_jobs.yearly_max_dataset(spark, folder, out_dir=scratch_dir)
+    written = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
+    direct = weather_jobs.observation_line_errors(spark, folder).collect()
+    assert collections.Counter(map(tuple, written)) == collections.Counter(map(tuple, direct))
+    assert len(written) > 0

@@ -88,3 +88,38 @@ def observation_fields(lines: DataFrame, header_rule: str = PREFIX) -> DataFrame
                 decimal_or_null(trimmed_field(value, schemas.OBSERVATION_TEMPERATURE))
                 .alias("temperature"),
             ))
+
+
+def line_summary(lines: DataFrame, header_rule: str = PREFIX) -> DataFrame:
+    """One pass over the lines that keeps everything the maxima jobs need.
+
+    Good lines are reduced to their largest temperature per (stationName,
+    year), combined map-side; each bad line stays a row of its own (a per-row
+    id keeps repeats apart, so nothing has to be expanded later).  The result
+    is about stations x years plus the bad lines, small enough to store once and
+    reuse for both the quarantine and the maxima without reading the lines again.
+    Columns: stationName, year, line, reason, lineId, stationMax.
+    """
+    value = F.col("value")
+    good = F.col("problem").isNull()
+    keyed = data_lines(lines, header_rule).select(
+        F.when(good, field(value, schemas.OBSERVATION_KEY)).alias("stationName"),
+        F.when(good, integer_or_null(trimmed_field(value, schemas.OBSERVATION_YEAR))).alias("year"),
+        F.when(~good, value).alias("line"),
+        F.col("problem").alias("reason"),
+        F.when(~good, F.monotonically_increasing_id()).alias("lineId"),
+        F.when(good, decimal_or_null(trimmed_field(value, schemas.OBSERVATION_TEMPERATURE)))
+        .alias("temperature"),
+    )
+    return (keyed.groupBy("stationName", "year", "line", "reason", "lineId")
+            .agg(F.max("temperature").alias("stationMax")))
+
+
+def summary_station_maxima(summary: DataFrame) -> DataFrame:
+    """(stationName, year, stationMax) of the good lines in a ``line_summary``."""
+    return summary.where(F.col("reason").isNull()).select("stationName", "year", "stationMax")
+
+
+def summary_line_errors(summary: DataFrame) -> DataFrame:
+    """(line, reason) of the bad lines in a ``line_summary``, one row per line."""
+    return summary.where(F.col("reason").isNotNull()).select("line", "reason")

@@ -43,31 +43,35 @@ def yearly_maxima(observations: DataFrame, stations: DataFrame) -> DataFrame:
     nothing; a null year is its own group; a group with only null temperatures
     has a null maximum.
     """
-    per_station = station_year_maxima(observations).alias("m")
+    return yearly_maxima_of_stations(station_year_maxima(observations), stations)
+
+
+def yearly_maxima_of_stations(per_station: DataFrame, stations: DataFrame) -> DataFrame:
+    """Yearly maxima from per-(stationName, year) maxima in ``stationMax``."""
+    per_station = per_station.alias("m")
     st = stations.alias("s")
     joined = per_station.join(st, F.col("m.stationName") == F.col("s.stationName"), "inner")
     return (joined.groupBy(F.col("m.year").alias("year"), F.col("s.country").alias("country"))
             .agg(F.max("m.stationMax").alias("maxTemp")))
 
 
-# Spark SQL over the views ``observations`` and ``stations``, with the same
-# per-station reduction before the comma join.
+# Spark SQL over the views ``observations`` and ``stations``: a comma join on
+# the station key, grouped by year and country.
 YEARLY_MAXIMA_SPARK_SQL = """
-WITH station_year AS (
-    SELECT stationName, year, max(temperature) AS stationMax
-    FROM observations
-    GROUP BY stationName, year
-)
-SELECT sy.year AS year, s.country AS country, max(sy.stationMax) AS maxTemp
-FROM station_year sy, stations s
-WHERE sy.stationName = s.stationName
-GROUP BY sy.year, s.country
+SELECT o.year AS year, s.country AS country, max(o.temperature) AS maxTemp
+FROM observations o, stations s
+WHERE o.stationName = s.stationName
+GROUP BY o.year, s.country
 """
 
 
 def yearly_maxima_sql(spark: SparkSession, observations: DataFrame,
                       stations: DataFrame) -> DataFrame:
-    """The same maxima through SQL over named session views."""
+    """The same maxima through SQL over named session views.
+
+    ``observations`` may be the readings themselves or, as the jobs pass them,
+    each station's yearly maximum reading: the maximum of maxima is the same.
+    """
     observations.createOrReplaceTempView("observations")
     stations.createOrReplaceTempView("stations")
     return spark.sql(YEARLY_MAXIMA_SPARK_SQL)

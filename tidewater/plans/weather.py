@@ -100,12 +100,27 @@ def station_yearly_max(spark: SparkSession, data_dir: str, fmt: str = "parquet")
         "stationName", "year", F.col("stationMax").alias("maxTemp"))
 
 
+def station_maxima_and_quarantine(spark: SparkSession, data_dir: str, out: str,
+                                  fmt: str = "parquet",
+                                  header_rule: str = obs_ops.PREFIX) -> DataFrame:
+    """Scan the observation lines once: write the bad lines to ``<out>/quarantine``
+    and return the per-(stationName, year) maxima of the good ones.
+
+    The one-pass summary is checkpointed to the shared folder, so both outputs
+    come from it and the (large) lines are read a single time.
+    """
+    shared_dir(spark)
+    lines = readers.read_observation_lines(spark, data_dir, fmt)
+    summary = obs_ops.line_summary(lines, header_rule).checkpoint(eager=True)
+    sinks.write_table(obs_ops.summary_line_errors(summary), f"{out}/quarantine")
+    return obs_ops.summary_station_maxima(summary)
+
+
 def _text_maxima(spark: SparkSession, data_dir: str, header_rule: str, out_dir: str | None,
                  job: str, fmt: str) -> DataFrame:
     out = _out(spark, out_dir, job)
-    quarantine_bad_lines(spark, data_dir, f"{out}/quarantine", fmt, header_rule)
-    maxima = weather_ops.yearly_maxima(parse_observations(spark, data_dir, fmt, header_rule),
-                                       stations(spark, data_dir, fmt))
+    per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt, header_rule)
+    maxima = weather_ops.yearly_maxima_of_stations(per_station, stations(spark, data_dir, fmt))
     lines_path = f"{out}/maxima"
     sinks.write_single_text(weather_ops.maxima_line(maxima).select("line", "year", "country"),
                             lines_path, order_by=("year", "country"))
@@ -150,9 +165,9 @@ def yearly_max_sql(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     """Yearly maxima through SQL over the views ``observations`` and ``stations``,
     written as headerless CSV in one file (fails if the target exists)."""
     out = _out(spark, out_dir, "yearly_max_sql")
-    quarantine_bad_lines(spark, data_dir, f"{out}/quarantine", fmt)
-    maxima = weather_ops.yearly_maxima_sql(spark, parse_observations(spark, data_dir, fmt),
-                                           stations(spark, data_dir, fmt))
+    per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt)
+    observations = per_station.withColumnRenamed("stationMax", "temperature")
+    maxima = weather_ops.yearly_maxima_sql(spark, observations, stations(spark, data_dir, fmt))
     return _finish_csv(maxima, out)
 
 
@@ -160,9 +175,8 @@ def yearly_max_dataset(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                        out_dir: str | None = None) -> DataFrame:
     """Yearly maxima through DataFrame operations, written as headerless CSV in one file."""
     out = _out(spark, out_dir, "yearly_max_dataset")
-    quarantine_bad_lines(spark, data_dir, f"{out}/quarantine", fmt)
-    maxima = weather_ops.yearly_maxima(parse_observations(spark, data_dir, fmt),
-                                       stations(spark, data_dir, fmt))
+    per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt)
+    maxima = weather_ops.yearly_maxima_of_stations(per_station, stations(spark, data_dir, fmt))
     return _finish_csv(maxima, out)
 
 
