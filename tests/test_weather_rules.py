@@ -162,9 +162,10 @@ def test_typed_readings_round_trip_every_format(spark, data_root, scratch_dir):
 
 
 def test_csv_sink_fails_when_target_exists(spark, data_root, scratch_dir):
-    weather_jobs.yearly_max_dataset(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
-    with pytest.raises(Exception):
+    spark.createDataFrame([("earlier output",)], "value string").write.text(f"{scratch_dir}/maxima")
+    with pytest.raises(Exception, match="already exists"):
         weather_jobs.yearly_max_dataset(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
+    assert spark.read.text(f"{scratch_dir}/maxima").collect()[0].value == "earlier output"
 
 
 def test_text_sink_writes_one_sorted_file(spark, data_root, scratch_dir):

@@ -71,14 +71,18 @@ def superseded_ids(id_map: DataFrame) -> DataFrame:
 
 def _segments(mappings: DataFrame) -> DataFrame:
     """Per identifier key, consecutive cut points as [segStart, segEnd); the
-    last segment has a null (unbounded) end."""
+    last segment has a null (unbounded) end.
+
+    Repeated cut points are not removed first: ``lead`` over them yields empty
+    segments [b, b), which are dropped, so one sort by key serves both steps.
+    """
     cuts = (mappings
             .select(*KEY, F.explode(F.array(
                 F.col("startDate2"), F.col("endDate2"), F.lit(schemas.OPEN_END))).alias("segStart"))
-            .where(F.col("segStart").isNotNull())
-            .distinct())
+            .where(F.col("segStart").isNotNull()))
     following = Window.partitionBy(*KEY).orderBy("segStart")
-    return cuts.withColumn("segEnd", F.lead("segStart").over(following))
+    segments = cuts.withColumn("segEnd", F.lead("segStart").over(following))
+    return segments.where(F.col("segEnd").isNull() | (F.col("segStart") < F.col("segEnd")))
 
 
 def timeline(id_map: DataFrame) -> DataFrame:
