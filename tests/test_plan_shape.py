@@ -75,3 +75,38 @@ def test_hot_identifier_partition_is_split(spark, data_root, scratch_dir, capsys
             else:
                 spark.conf.set(key, value)
     assert "SortMergeJoin(skew=true)" in final_plan
+
+
+def test_null_keys_spread_over_partitions(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.joins import spread_nulls
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        left = spark.range(4000).select(
+            F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
+            F.col("id").alias("v"))
+        right = spark.range(50).select(F.col("id").alias("rk"))
+        spread = spread_nulls(left, right, [("k", "rk")], how="left")
+        plain = left.join(right, left.k == right.rk, "left")
+        assert Counter(spread.collect()) == Counter(plain.collect())
+        partitions = (spread.where("k IS NULL").select(F.spark_partition_id().alias("p"))
+                      .distinct().count())
+        assert partitions > 8
+        anti = spread_nulls(left, right, [("k", "rk")], how="left_anti")
+        assert anti.count() == 2000
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

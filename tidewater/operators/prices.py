@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import identifiers
 from tidewater.operators.identifiers import ACTIVE, KEY, NONE, REVIVED, SUPERSEDED
+from tidewater.operators.joins import spread_nulls
 
 PRICE_COLUMNS = [f.name for f in schemas.PRICE_QUOTES.fields]
 ATTACHED_COLUMNS = PRICE_COLUMNS + ["date2", "exchangeId", "country"]
@@ -54,12 +55,17 @@ def attach_exchange(prices: DataFrame, exchanges: DataFrame) -> DataFrame:
             .select(*prices.columns, "exchangeId", F.col("_eCountry").alias("country")))
 
 
-def _key_match(price_side: dict[str, str], map_side: dict[str, str]):
-    pairs = [("secIdExternal", "externalId"), ("externalIdTypeId", "externalIdTypeId"),
-             ("country", "country")]
+def _pairs(prefix: str) -> list[tuple[str, str]]:
+    """Quote-side and prefixed map-side columns of the identifier key."""
+    return [("secIdExternal", f"{prefix}externalId"),
+            ("externalIdTypeId", f"{prefix}externalIdTypeId"),
+            ("country", f"{prefix}country")]
+
+
+def _key_equal(prefix: str):
     cond = None
-    for p, m in pairs:
-        term = F.col(price_side[p]) == F.col(map_side[m])
+    for quote_col, map_col in _pairs(prefix):
+        term = F.col(quote_col) == F.col(map_col)
         cond = term if cond is None else cond & term
     return cond
 
@@ -76,11 +82,8 @@ def resolve_ids(attached: DataFrame, id_map: DataFrame) -> DataFrame:
     """
     m = _renamed_map(identifiers.usable_mappings(id_map), "_m",
                      ["secId", *KEY, "startDate2", "endDate2"])
-    cols = {c: c for c in ("secIdExternal", "externalIdTypeId", "country")}
-    cond = (_key_match(cols, {k: f"_m{k}" for k in KEY})
-            & (F.col("_mstartDate2") <= F.col("date2"))
-            & (F.col("date2") < F.col("_mendDate2")))
-    return (attached.join(m, cond, "left")
+    valid = (F.col("_mstartDate2") <= F.col("date2")) & (F.col("date2") < F.col("_mendDate2"))
+    return (spread_nulls(attached, m, _pairs("_m"), valid, "left")
             .select(*attached.columns, F.col("_msecId").alias("secId")))
 
 
@@ -92,10 +95,8 @@ def drop_superseded(resolved: DataFrame, superseded: DataFrame) -> DataFrame:
     """
     unresolved = resolved.where(F.col("secId").isNull()).drop("secId")
     s = _renamed_map(superseded, "_s", [*KEY, "endDate2"])
-    cols = {c: c for c in ("secIdExternal", "externalIdTypeId", "country")}
-    cond = (_key_match(cols, {k: f"_s{k}" for k in KEY})
-            & (F.col("_sendDate2") <= F.col("date2")))
-    return unresolved.join(s, cond, "left_anti")
+    return spread_nulls(unresolved, s, _pairs("_s"), F.col("_sendDate2") <= F.col("date2"),
+                        "left_anti")
 
 
 def revival_candidates(remaining: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -132,11 +133,7 @@ def extend_ids(id_map: DataFrame, candidates: DataFrame) -> DataFrame:
     marks = (candidates.select(*_MATCH_COLUMNS).dropna().distinct()
              .select(*[F.col(c).alias(f"_c{c}") for c in _MATCH_COLUMNS])
              .withColumn("_revive", F.lit(True)))
-    cond = None
-    for c in _MATCH_COLUMNS:
-        term = F.col(c) == F.col(f"_c{c}")
-        cond = term if cond is None else cond & term
-    marked = id_map.join(marks, cond, "left")
+    marked = spread_nulls(id_map, marks, [(c, f"_c{c}") for c in _MATCH_COLUMNS], how="left")
     revive = F.coalesce(F.col("_revive"), F.lit(False))
     return marked.select(
         "secId", *KEY, "startDate",
@@ -169,10 +166,10 @@ def join_timeline(attached: DataFrame, timeline: DataFrame, how: str = "inner")
     """
     renamed = {**{k: f"_t{k}" for k in KEY}, "secId": "_tSecId"}
     t = timeline.select(*[F.col(c).alias(renamed.get(c, c)) for c in timeline.columns])
-    cols = {c: c for c in ("secIdExternal", "externalIdTypeId", "country")}
-    cond = (_key_match(cols, {k: f"_t{k}" for k in KEY})
-            & identifiers.in_segment(F.col("date2"), F.col("segStart"), F.col("segEnd")))
-    return attached.join(t, cond, how)
+    inside = identifiers.in_segment(F.col("date2"), F.col("segStart"), F.col("segEnd"))
+    if how == "inner":
+        return attached.join(t, _key_equal("_t") & inside, how)
+    return spread_nulls(attached, t, _pairs("_t"), inside, how)
 
 
 def _timeline(id_map: DataFrame, timeline: DataFrame | None) -> DataFrame:
@@ -272,9 +269,7 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                         & (F.col("endDate2") <= F.col("_uLatest")), "inner")
                .select(*[F.col(k).alias(f"_r{k}") for k in KEY], F.col("endDate2").alias("_rEnd"),
                        F.col("secId").alias("_rSecId")))
-    cols = {c: c for c in ("secIdExternal", "externalIdTypeId", "country")}
-    cond = (_key_match(cols, {k: f"_r{k}" for k in KEY}) & (F.col("_rEnd") <= F.col("date2")))
-    repeated = active.join(reached, cond, "left")
+    repeated = spread_nulls(active, reached, _pairs("_r"), F.col("_rEnd") <= F.col("date2"), "left")
     out_cols = [*attached.columns, F.col("_tSecId").alias("secId")]
     return repeated.select(*out_cols).unionByName(revived.select(*out_cols))
 
