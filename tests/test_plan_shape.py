@@ -99,9 +99,10 @@ def test_null_keys_spread_over_partitions(spark):
         spread = spread_nulls(left, right, [("k", "rk")], how="left")
         plain = left.join(right, left.k == right.rk, "left")
         assert Counter(spread.collect()) == Counter(plain.collect())
-        partitions = (spread.where("k IS NULL").select(F.spark_partition_id().alias("p"))
-                      .distinct().count())
-        assert partitions > 8
+        placed = spread.select("k", F.spark_partition_id().alias("p")).collect()
+        assert len({r.p for r in placed if r.k is None}) > 8
+        placed_plain = plain.select("k", F.spark_partition_id().alias("p")).collect()
+        assert len({r.p for r in placed_plain if r.k is None}) == 1
         anti = spread_nulls(left, right, [("k", "rk")], how="left_anti")
         assert anti.count() == 2000
     finally:

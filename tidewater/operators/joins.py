@@ -5,7 +5,7 @@ an outer, semi or anti join it cannot, and every such row hashes to the same
 partition: a column that is null in a few percent of a very large table then
 lands in one task.  ``spread_nulls`` adds a spreading column to the join keys:
 rows whose key has a null get a bucket from a hash of the whole row, all
-other rows (and the whole right side) get bucket 0.  A null key never equals
+other rows, and every right row, get bucket 0.  A null key never equals
 anything, so results are unchanged; only the placement of those rows is.
 """
 
@@ -31,7 +31,11 @@ def spread_nulls(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]
     spread = F.when(any_null, F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).otherwise(
         F.lit(0)).cast("long")
     lhs = left.withColumn("_spreadLeft", spread)
-    rhs = right.withColumn("_spreadRight", F.lit(0).cast("long"))
+    # Always 0, but computed from the right key rather than written as a
+    # literal: a constant would be folded into the join condition and stop
+    # being a hash key of the join.
+    rhs = right.withColumn("_spreadRight",
+                           F.pmod(F.xxhash64(*[rk for _, rk in pairs]), F.lit(1)).cast("long"))
     cond = reduce(lambda a, b: a & b,
                   [F.col(lk) == F.col(rk) for lk, rk in pairs]
                   + [F.col("_spreadLeft") == F.col("_spreadRight")])
