@@ -125,10 +125,12 @@ def load_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                 max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
     """Load quotes into long security prices, replacing ``<out>/security_prices``.
 
+    All four inputs are read by their declared schemas in format ``fmt``; the
+    securities table is only checked to be present, no result depends on it.
     Output is written in the input format, in at most ``max_files`` files.
-    The securities table is not needed.
     """
     out = _out(spark, out_dir, "load_prices")
+    read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
                                  read_exchanges(spark, data_dir, fmt),
@@ -141,6 +143,7 @@ def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet"
                         max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
     """``load_prices`` with the original loader's batch-dependent repeat counts."""
     out = _out(spark, out_dir, "load_prices_repeats")
+    read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices_repeats(read_prices(spark, data_dir, fmt),
                                          read_exchanges(spark, data_dir, fmt),

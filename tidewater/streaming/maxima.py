@@ -145,6 +145,16 @@ def line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.schema(schemas.LINES).format(fmt).load(folder)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A stream of lines from a TCP text server, for live feeds.
+
+    A socket cannot replay what it sent, so after a restart the lines that were
+    in flight are lost; use a file source when exactly-once results matter.
+    """
+    return (spark.readStream.format("socket")
+            .option("host", host).option("port", port).load())
+
+
 def run_to_end(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
                max_files_per_trigger: int | None = None) -> None:
     """Consume every observation line available now, then stop."""
