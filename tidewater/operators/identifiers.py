@@ -94,9 +94,10 @@ def timeline(id_map: DataFrame) -> DataFrame:
     exactly one row with ``emit`` false and a null ``secId``.  Repeated and
     overlapping mappings each give a row.
     """
+    usable = usable_mappings(id_map)
+    segments = _segments(usable.select(*KEY, "startDate2", "endDate2"))
     mappings = with_superseded_flag(id_map).select(
         "secId", *KEY, "startDate2", "endDate2", "superseded")
-    segments = _segments(mappings)
     seg_start, seg_end = F.col("segStart"), F.col("segEnd")
     start, end = F.col("startDate2"), F.col("endDate2")
     # Cut points include every bound, so a mapping either covers a whole
@@ -108,26 +109,28 @@ def timeline(id_map: DataFrame) -> DataFrame:
              .withColumns({"_covers": covers,
                            "_blocks": ended & F.col("superseded"),
                            "_revives": started & ended}))
-    # Both aggregates are per segment; the join output is already clustered by key.
+    # All per-segment figures come from one window partition per segment; the
+    # join output is already clustered by key, which that partitioning reuses.
     per_segment = Window.partitionBy(*KEY, "segStart")
     flagged = pairs.withColumns({
         "_anyCover": F.max("_covers").over(per_segment),
         "_blocked": F.max("_blocks").over(per_segment),
         "_anyRevive": F.max("_revives").over(per_segment),
+        "_rank": F.row_number().over(per_segment.orderBy("secId", "startDate2", "endDate2")),
     })
     outcome = (F.when(F.col("_anyCover"), F.lit(ACTIVE))
                .when(F.col("_blocked"), F.lit(SUPERSEDED))
                .when((seg_start < F.lit(schemas.OPEN_END)) & F.col("_anyRevive"), F.lit(REVIVED))
                .otherwise(F.lit(NONE)))
+    flagged = flagged.withColumn("outcome", outcome)
     emit = (((F.col("outcome") == ACTIVE) & F.col("_covers"))
             | ((F.col("outcome") == REVIVED) & F.col("_revives")))
-    flagged = flagged.withColumn("outcome", outcome).withColumn("emit", emit)
-    emitting = flagged.where("emit").select(*KEY, "segStart", "segEnd", "outcome", "secId", "emit")
-    silent = (flagged.where(F.col("outcome").isin(SUPERSEDED, NONE))
-              .select(*KEY, "segStart", "segEnd", "outcome",
-                      F.lit(None).cast("long").alias("secId"), F.lit(False).alias("emit"))
-              .distinct())
-    return emitting.unionByName(silent)
+    flagged = flagged.withColumn("emit", emit)
+    # A segment that resolves nothing keeps a single row, whichever comes first.
+    silent_once = F.col("outcome").isin(SUPERSEDED, NONE) & (F.col("_rank") == 1)
+    return (flagged.where(F.col("emit") | silent_once)
+            .select(*KEY, "segStart", "segEnd", "outcome",
+                    F.when(F.col("emit"), F.col("secId")).alias("secId"), "emit"))
 
 
 def in_segment(date: Column, seg_start: Column, seg_end: Column) -> Column:
