@@ -198,3 +198,22 @@ def test_timeline_segments_of_an_identifier_with_gaps(inputs):
     revived = sorted((r.segStart, r.secId) for r in id_ops.timeline(id_map)
                      .where("externalId = 'REC' AND outcome = 'revived'").collect())
     assert revived == [(d(2010, 1, 1), 40), (d(2010, 1, 1), 41)]
+
+
+def test_price_load_reads_every_format(spark, data_root, scratch_dir):
+    from tidewater.plans import prices as price_jobs
+    from tidewater.sources import sinks
+
+    folder = f"{data_root}/sf0.001"
+    expected = collections.Counter(map(tuple, price_jobs.load_prices(spark, folder).collect()))
+    tables = {"price_quotes": schemas.PRICE_QUOTES, "external_ids": schemas.EXTERNAL_IDS,
+              "exchanges": schemas.EXCHANGES, "securities": schemas.SECURITIES}
+    for fmt in ("csv", "json", "orc"):
+        copy = f"{scratch_dir}/{fmt}"
+        for name, schema in tables.items():
+            rows = readers.read_declared(spark, f"{folder}/{name}.parquet", schema)
+            sinks.write_table(rows, f"{copy}/{name}.{fmt}", fmt)
+        loaded = price_jobs.load_prices(spark, copy, fmt=fmt, out_dir=f"{copy}/out")
+        assert collections.Counter(map(tuple, loaded.collect())) == expected, fmt
+        assert loaded.inputFiles() and all(f.endswith(fmt) or f".{fmt}" in f
+                                           for f in loaded.inputFiles())

@@ -187,3 +187,15 @@ def test_one_pass_quarantine_keeps_every_bad_line(spark, data_root, scratch_dir)
     direct = weather_jobs.observation_line_errors(spark, folder).collect()
     assert collections.Counter(map(tuple, written)) == collections.Counter(map(tuple, direct))
     assert len(written) > 0
+
+
+def test_csv_maxima_file_keeps_values_as_they_are(spark, data_root, scratch_dir):
+    rows = weather_jobs.yearly_max_sql(spark, f"{data_root}/sf0.01", out_dir=scratch_dir).collect()
+    written = spark.read.text(f"{scratch_dir}/maxima")
+    assert len(written.inputFiles()) == 1
+    lines = {r.value for r in written.collect()}
+    assert len(lines) == len(rows)
+    blank = [r for r in rows if r.country.strip() == "" and r.country != ""]
+    for r in blank:
+        assert f"{r.year},{r.country},{r.maxTemp}" in lines
+    assert all(not line.startswith("year") for line in lines)
