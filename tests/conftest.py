@@ -48,7 +48,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table of ``folder`` registered as a view of its name."""
     con = duckdb.connect()
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        source = f"{folder}/{table}.parquet"
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 

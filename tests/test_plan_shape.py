@@ -62,9 +62,9 @@ def test_hot_identifier_partition_is_split(spark, data_root, scratch_dir, capsys
         for key, value in SKEW_TEST_CONF.items():
             spark.conf.set(key, value)
         id_map = price_jobs.read_external_ids(spark, folder)
+        timeline = price_jobs.stored_timeline(spark, id_map, f"{scratch_dir}/timeline")
         rows = price_ops.load_prices(price_jobs.read_prices(spark, folder),
-                                     price_jobs.read_exchanges(spark, folder), id_map,
-                                     price_jobs.stored_timeline(spark, id_map, f"{scratch_dir}/timeline"))
+                                     price_jobs.read_exchanges(spark, folder), id_map, timeline)
         rows.collect()
         rows.explain()
         final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]

@@ -94,7 +94,8 @@ def resolved_by_name(rows):
 def test_resolution_rules(inputs):
     prices, exchanges, id_map = inputs
     attached = price_ops.attach_exchange(prices, exchanges)
-    assert resolved_by_name(price_ops.resolve_with_revival(attached, id_map).collect()) == RESOLVES_TO
+    timeline_rows = price_ops.resolve_with_revival(attached, id_map).collect()
+    assert resolved_by_name(timeline_rows) == RESOLVES_TO
     assert resolved_by_name(
         price_ops.resolve_with_repaired_map(attached, id_map).collect()) == RESOLVES_TO
 

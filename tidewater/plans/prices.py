@@ -193,6 +193,9 @@ def recycled_identifiers(spark: SparkSession, data_dir: str, fmt: str = "parquet
 # Quotes are evaluated one row at a time with EXISTS tests, the direct reading of
 # the resolution rules, independent of the timeline used by the jobs above.
 
+# Price date pattern in DuckDB's dialect: year, then optional -month, -day and a time.
+_PRICE_DATE_RE = r"'(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?$'"
+
 DATED_PRICES_SQL = r"""
 SELECT * EXCLUDE (_s, _y, _m, _d),
        CASE WHEN _y <> '' THEN CAST(try_strptime(
@@ -201,12 +204,12 @@ SELECT * EXCLUDE (_s, _y, _m, _d),
            '%Y-%m-%d') AS DATE) END AS date2
 FROM (
     SELECT *,
-           regexp_extract(_s, '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?$', 1) AS _y,
-           regexp_extract(_s, '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?$', 2) AS _m,
-           regexp_extract(_s, '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?$', 3) AS _d
+           regexp_extract(_s, PATTERN, 1) AS _y,
+           regexp_extract(_s, PATTERN, 2) AS _m,
+           regexp_extract(_s, PATTERN, 3) AS _d
     FROM (SELECT *, regexp_replace(date, '^\s+|\s+$', '', 'g') AS _s FROM price_quotes) q
 ) q
-"""
+""".replace("PATTERN", _PRICE_DATE_RE)
 
 _BOUND = r"""CASE WHEN regexp_matches(COL, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(
     regexp_extract(COL, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 1) || '-'
@@ -356,8 +359,9 @@ reached AS (
 ),
 repeated AS (
     SELECT r.* FROM resolved r
-    LEFT JOIN reached s ON s.externalId = r.secIdExternal AND s.externalIdTypeId = r.externalIdTypeId
-                        AND s.country = r.country AND s.endDate2 <= r.date2
+    LEFT JOIN reached s
+      ON s.externalId = r.secIdExternal AND s.externalIdTypeId = r.externalIdTypeId
+     AND s.country = r.country AND s.endDate2 <= r.date2
     WHERE r._case = 'active'
     UNION ALL
     SELECT * FROM resolved WHERE _case = 'revived'

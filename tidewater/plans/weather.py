@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater import schemas
 from tidewater.operators import observations as obs_ops
 from tidewater.operators import stations as station_ops
 from tidewater.operators import weather as weather_ops

@@ -70,6 +70,7 @@ def load_prices_incremental(spark: SparkSession, data_dir: str, fmt: str = "parq
     quotes = quote_stream(spark, readers.table_path(data_dir, "price_quotes", fmt), fmt,
                           max_files_per_trigger)
     exchanges = readers.read_exchanges(spark, readers.table_path(data_dir, "exchanges", fmt), fmt)
-    id_map = readers.read_external_ids(spark, readers.table_path(data_dir, "external_ids", fmt), fmt)
+    id_map = readers.read_external_ids(
+        spark, readers.table_path(data_dir, "external_ids", fmt), fmt)
     start(spark, quotes, exchanges, id_map, out, fmt).awaitTermination()
     return spark.read.schema(schemas.SECURITY_PRICES).format(fmt).load(f"{out}/security_prices")
