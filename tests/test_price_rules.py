@@ -218,3 +218,15 @@ def test_price_load_reads_every_format(spark, data_root, scratch_dir):
         assert collections.Counter(map(tuple, loaded.collect())) == expected, fmt
         assert loaded.inputFiles() and all(f.endswith(fmt) or f".{fmt}" in f
                                            for f in loaded.inputFiles())
+
+
+def test_mapping_without_start_is_never_revived(spark):
+    id_map = readers.with_bound_dates(spark.createDataFrame([
+        (1, "X", 1, "US", "2003-07-23", "2006-11-24"),
+        (1, "X", 1, "US", None, "2006-11-24"),
+    ], schemas.EXTERNAL_IDS))
+    attached = spark.createDataFrame(
+        [("X", 1, "US", datetime.date(2007, 2, 19), "q")],
+        "secIdExternal string, externalIdTypeId long, country string, date2 date, name string")
+    for resolve in (price_ops.resolve_with_revival, price_ops.resolve_with_repaired_map):
+        assert [r.secId for r in resolve(attached, id_map).collect()] == [1], resolve.__name__

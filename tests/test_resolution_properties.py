@@ -10,7 +10,7 @@ from __future__ import annotations
 import collections
 import datetime
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from tidewater import schemas
@@ -52,6 +52,10 @@ def brute_force(quotes, mappings):
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(mappings=st.lists(mapping, max_size=7), quotes=st.lists(quote, min_size=1, max_size=8))
+@example(  # an ended mapping with no start must not be revived next to one that has a start
+    mappings=[(1, "A", datetime.date(2002, 1, 1), datetime.date(2004, 1, 1)),
+              (1, "A", None, datetime.date(2004, 1, 1))],
+    quotes=[("A", datetime.date(2005, 6, 1))])
 def test_timeline_and_repair_match_brute_force(spark, mappings, quotes):
     id_map = spark.createDataFrame(
         [(s, e, 1, "US", str(a) if a else None, str(b) if b else None, a, b)

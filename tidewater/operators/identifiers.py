@@ -93,44 +93,52 @@ def timeline(id_map: DataFrame) -> DataFrame:
     resolving mapping (``emit`` true, ``secId`` set); any other segment has
     exactly one row with ``emit`` false and a null ``secId``.  Repeated and
     overlapping mappings each give a row.
+
+    Only output rows are ever produced.  Whether a segment is blocked or can
+    revive anything depends on two figures per identifier (the earliest end of
+    a superseded mapping, and the earliest date by which some mapping has both
+    started and ended), so those are aggregated once and joined one row per
+    segment.  Resolving rows come from range joins that emit a (segment,
+    mapping) pair only when the mapping resolves quotes in that segment.
     """
-    usable = usable_mappings(id_map)
-    segments = _segments(usable.select(*KEY, "startDate2", "endDate2"))
+    segments = _segments(usable_mappings(id_map).select(*KEY, "startDate2", "endDate2"))
     mappings = with_superseded_flag(id_map).select(
         "secId", *KEY, "startDate2", "endDate2", "superseded")
-    seg_start, seg_end = F.col("segStart"), F.col("segEnd")
     start, end = F.col("startDate2"), F.col("endDate2")
-    # Cut points include every bound, so a mapping either covers a whole
-    # segment or none of it, and either ended by its start or not at all.
-    covers = F.coalesce((start <= seg_start) & seg_end.isNotNull() & (end >= seg_end), F.lit(False))
-    ended = F.coalesce(end <= seg_start, F.lit(False))
-    started = F.coalesce(start <= seg_start, F.lit(False))
-    pairs = (segments.join(mappings, KEY, "inner")
-             .withColumns({"_covers": covers,
-                           "_blocks": ended & F.col("superseded"),
-                           "_revives": started & ended}))
-    # All per-segment figures come from one window partition per segment; the
-    # join output is already clustered by key, which that partitioning reuses.
-    per_segment = Window.partitionBy(*KEY, "segStart")
-    flagged = pairs.withColumns({
-        "_anyCover": F.max("_covers").over(per_segment),
-        "_blocked": F.max("_blocks").over(per_segment),
-        "_anyRevive": F.max("_revives").over(per_segment),
-        "_rank": F.row_number().over(per_segment.orderBy("secId", "startDate2", "endDate2")),
-    })
-    outcome = (F.when(F.col("_anyCover"), F.lit(ACTIVE))
-               .when(F.col("_blocked"), F.lit(SUPERSEDED))
-               .when((seg_start < F.lit(schemas.OPEN_END)) & F.col("_anyRevive"), F.lit(REVIVED))
+    limits = (mappings.groupBy(*KEY).agg(
+        F.min(F.when(F.col("superseded"), end)).alias("_firstBlockingEnd"),
+        F.min(F.when(start.isNotNull() & end.isNotNull(), F.greatest(start, end)))
+        .alias("_firstRevivable")))
+    seg_start, seg_end = F.col("segStart"), F.col("segEnd")
+    m = mappings.select(*[F.col(k).alias(f"_m{k}") for k in KEY], F.col("secId"),
+                        F.col("startDate2").alias("_mStart"), F.col("endDate2").alias("_mEnd"))
+    same_key = [F.col(k) == F.col(f"_m{k}") for k in KEY]
+    same_key = same_key[0] & same_key[1] & same_key[2]
+    # Cut points include every bound, so a mapping covers a whole segment or none of it.
+    covering = (segments.join(m, same_key & (F.col("_mStart") <= seg_start) & seg_end.isNotNull()
+                              & (F.col("_mEnd") >= seg_end), "inner")
+                .select(*KEY, "segStart", "segEnd", "secId"))
+    covered = covering.select(*KEY, "segStart").distinct().withColumn("_covered", F.lit(True))
+    outcome = (F.when(F.col("_covered"), F.lit(ACTIVE))
+               .when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
+               .when((seg_start < F.lit(schemas.OPEN_END))
+                     & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
                .otherwise(F.lit(NONE)))
-    flagged = flagged.withColumn("outcome", outcome)
-    emit = (((F.col("outcome") == ACTIVE) & F.col("_covers"))
-            | ((F.col("outcome") == REVIVED) & F.col("_revives")))
-    flagged = flagged.withColumn("emit", emit)
-    # A segment that resolves nothing keeps a single row, whichever comes first.
-    silent_once = F.col("outcome").isin(SUPERSEDED, NONE) & (F.col("_rank") == 1)
-    return (flagged.where(F.col("emit") | silent_once)
-            .select(*KEY, "segStart", "segEnd", "outcome",
-                    F.when(F.col("emit"), F.col("secId")).alias("secId"), "emit"))
+    decided = (segments.join(limits, KEY, "left")
+               .join(covered, [*KEY, "segStart"], "left")
+               .withColumn("outcome", outcome)
+               .select(*KEY, "segStart", "segEnd", "outcome"))
+    active = covering.withColumn("outcome", F.lit(ACTIVE))
+    revived = (decided.where(F.col("outcome") == REVIVED)
+               .join(m, same_key & (F.col("_mStart") <= seg_start) & (F.col("_mEnd") <= seg_start),
+                     "inner")
+               .select(*KEY, "segStart", "segEnd", "secId", "outcome"))
+    silent = (decided.where(F.col("outcome").isin(SUPERSEDED, NONE))
+              .withColumn("secId", F.lit(None).cast("long")))
+    columns = [*KEY, "segStart", "segEnd", "outcome", "secId"]
+    return (active.select(*columns).unionByName(revived.select(*columns))
+            .unionByName(silent.select(*columns))
+            .withColumn("emit", F.col("secId").isNotNull()))
 
 
 def in_segment(date: Column, seg_start: Column, seg_end: Column) -> Column:
