@@ -73,16 +73,29 @@ def _segments(mappings: DataFrame) -> DataFrame:
     """Per identifier key, consecutive cut points as [segStart, segEnd); the
     last segment has a null (unbounded) end.
 
-    Repeated cut points are not removed first: ``lead`` over them yields empty
-    segments [b, b), which are dropped, so one sort by key serves both steps.
+    ``mappings`` carries the superseded flag.  The same key partition also
+    yields the two figures that decide blocking and revival for every segment
+    of the key: the earliest end of a superseded mapping (``_firstBlockingEnd``)
+    and the earliest date by which some mapping has both started and ended
+    (``_firstRevivable``).  Repeated cut points are not removed first: ``lead``
+    over them yields empty segments [b, b), which are dropped afterwards.
     """
+    start, end = F.col("startDate2"), F.col("endDate2")
     cuts = (mappings
-            .select(*KEY, F.explode(F.array(
-                F.col("startDate2"), F.col("endDate2"), F.lit(schemas.OPEN_END))).alias("segStart"))
+            .select(*KEY,
+                    F.explode(F.array(start, end, F.lit(schemas.OPEN_END))).alias("segStart"),
+                    F.when(F.col("superseded"), end).alias("_blockingEnd"),
+                    F.when(start.isNotNull() & end.isNotNull(), F.greatest(start, end))
+                    .alias("_revivable"))
             .where(F.col("segStart").isNotNull()))
-    following = Window.partitionBy(*KEY).orderBy("segStart")
-    segments = cuts.withColumn("segEnd", F.lead("segStart").over(following))
-    return segments.where(F.col("segEnd").isNull() | (F.col("segStart") < F.col("segEnd")))
+    by_key = Window.partitionBy(*KEY)
+    segments = cuts.withColumns({
+        "segEnd": F.lead("segStart").over(by_key.orderBy("segStart")),
+        "_firstBlockingEnd": F.min("_blockingEnd").over(by_key),
+        "_firstRevivable": F.min("_revivable").over(by_key),
+    })
+    return (segments.where(F.col("segEnd").isNull() | (F.col("segStart") < F.col("segEnd")))
+            .select(*KEY, "segStart", "segEnd", "_firstBlockingEnd", "_firstRevivable"))
 
 
 def timeline(id_map: DataFrame) -> DataFrame:
@@ -94,46 +107,34 @@ def timeline(id_map: DataFrame) -> DataFrame:
     exactly one row with ``emit`` false and a null ``secId``.  Repeated and
     overlapping mappings each give a row.
 
-    Only output rows are ever produced.  Whether a segment is blocked or can
-    revive anything depends on two figures per identifier (the earliest end of
-    a superseded mapping, and the earliest date by which some mapping has both
-    started and ended), so those are aggregated once and joined one row per
-    segment.  Resolving rows come from range joins that emit a (segment,
-    mapping) pair only when the mapping resolves quotes in that segment.
+    Only output rows are ever produced.  One left range join pairs each
+    segment with the mappings that cover it (the active rows) and leaves
+    uncovered segments once; their outcome follows from the two per-key
+    figures of ``_segments``; a second range join adds the revived mappings
+    of revived segments only.
     """
-    segments = _segments(usable_mappings(id_map).select(*KEY, "startDate2", "endDate2"))
     mappings = with_superseded_flag(id_map).select(
         "secId", *KEY, "startDate2", "endDate2", "superseded")
-    start, end = F.col("startDate2"), F.col("endDate2")
-    limits = (mappings.groupBy(*KEY).agg(
-        F.min(F.when(F.col("superseded"), end)).alias("_firstBlockingEnd"),
-        F.min(F.when(start.isNotNull() & end.isNotNull(), F.greatest(start, end)))
-        .alias("_firstRevivable")))
+    segments = _segments(mappings)
     seg_start, seg_end = F.col("segStart"), F.col("segEnd")
     m = mappings.select(*[F.col(k).alias(f"_m{k}") for k in KEY], F.col("secId"),
                         F.col("startDate2").alias("_mStart"), F.col("endDate2").alias("_mEnd"))
     same_key = [F.col(k) == F.col(f"_m{k}") for k in KEY]
     same_key = same_key[0] & same_key[1] & same_key[2]
     # Cut points include every bound, so a mapping covers a whole segment or none of it.
-    covering = (segments.join(m, same_key & (F.col("_mStart") <= seg_start) & seg_end.isNotNull()
-                              & (F.col("_mEnd") >= seg_end), "inner")
-                .select(*KEY, "segStart", "segEnd", "secId"))
-    covered = covering.select(*KEY, "segStart").distinct().withColumn("_covered", F.lit(True))
-    outcome = (F.when(F.col("_covered"), F.lit(ACTIVE))
-               .when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
+    covers = (F.col("_mStart") <= seg_start) & seg_end.isNotNull() & (F.col("_mEnd") >= seg_end)
+    paired = segments.join(m, same_key & covers, "left")
+    active = paired.where(F.col("secId").isNotNull()).withColumn("outcome", F.lit(ACTIVE))
+    outcome = (F.when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
                .when((seg_start < F.lit(schemas.OPEN_END))
                      & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
                .otherwise(F.lit(NONE)))
-    decided = (segments.join(limits, KEY, "left")
-               .join(covered, [*KEY, "segStart"], "left")
-               .withColumn("outcome", outcome)
-               .select(*KEY, "segStart", "segEnd", "outcome"))
-    active = covering.withColumn("outcome", F.lit(ACTIVE))
-    revived = (decided.where(F.col("outcome") == REVIVED)
+    uncovered = (paired.where(F.col("secId").isNull())
+                 .select(*KEY, "segStart", "segEnd", outcome.alias("outcome")))
+    revived = (uncovered.where(F.col("outcome") == REVIVED)
                .join(m, same_key & (F.col("_mStart") <= seg_start) & (F.col("_mEnd") <= seg_start),
-                     "inner")
-               .select(*KEY, "segStart", "segEnd", "secId", "outcome"))
-    silent = (decided.where(F.col("outcome").isin(SUPERSEDED, NONE))
+                     "inner"))
+    silent = (uncovered.where(F.col("outcome").isin(SUPERSEDED, NONE))
               .withColumn("secId", F.lit(None).cast("long")))
     columns = [*KEY, "segStart", "segEnd", "outcome", "secId"]
     return (active.select(*columns).unionByName(revived.select(*columns))
