@@ -69,3 +69,45 @@ def test_timeline_and_repair_match_brute_force(spark, mappings, quotes):
     for resolve in (price_ops.resolve_with_revival, price_ops.resolve_with_repaired_map):
         got = collections.Counter((r.row, r.secId) for r in resolve(attached, id_map).collect())
         assert got == expected, resolve.__name__
+
+
+def brute_force_outcome(mappings, ext, d):
+    """(outcome, sorted securities) of a quote for ``ext`` dated ``d``, by the rules."""
+    usable = [m for m in mappings if m[0] is not None and m[1] == ext]
+    everyone = [m for m in mappings if m[0] is not None]
+    active = [m[0] for m in usable if m[2] is not None and m[3] is not None and m[2] <= d < m[3]]
+    if active:
+        return "active", sorted(active)
+    blocked = any(m[3] is not None and m[3] <= d and any(
+        o[0] == m[0] and o[2] is not None and o[2] >= m[3] for o in everyone) for m in usable)
+    if blocked:
+        return "superseded", []
+    revived = [m[0] for m in usable if m[2] is not None and m[3] is not None
+               and m[2] <= d and m[3] <= d] if d < schemas.OPEN_END else []
+    return ("revived", sorted(revived)) if revived else ("none", [])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(mappings=st.lists(mapping, min_size=1, max_size=7))
+def test_timeline_segments_match_brute_force(spark, mappings):
+    from tidewater.operators import identifiers as id_ops
+
+    id_map = spark.createDataFrame(
+        [(s, e, 1, "US", str(a) if a else None, str(b) if b else None, a, b)
+         for s, e, a, b in mappings],
+        "secId long, externalId string, externalIdTypeId long, country string, "
+        "startDate string, endDate string, startDate2 date, endDate2 date")
+    segments = collections.defaultdict(lambda: [None, []])
+    for r in id_ops.timeline(id_map).collect():
+        entry = segments[(r.externalId, r.segStart, r.segEnd)]
+        entry[0] = r.outcome
+        if r.secId is not None:
+            entry[1].append(r.secId)
+    by_identifier = collections.defaultdict(list)
+    for (ext, seg_start, seg_end), (outcome, securities) in segments.items():
+        by_identifier[ext].append((seg_start, seg_end))
+        assert (outcome, sorted(securities)) == brute_force_outcome(mappings, ext, seg_start)
+    for ext, spans in by_identifier.items():
+        spans.sort()
+        assert all(a[1] == b[0] for a, b in zip(spans, spans[1:])), ext
+        assert spans[-1][1] is None
