@@ -44,7 +44,7 @@ def test_running_maxima_updates_and_restarts(spark, scratch_dir):
             .parquet(source)
         for query in maxima_stream.start(spark, stream, stations, out):
             query.awaitTermination()
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = maxima_stream.batch_updates(spark, f"{out}/updates")
     for number, expected in enumerate(EXPECTED_UPDATES):
         got = {(r.year, r.country, r.maxTemp)
                for r in updates.where(F.col("batchId") == number).collect()}
@@ -80,3 +80,21 @@ def test_load_prices_replaces_output_and_bounds_files(spark, data_root, scratch_
     again = price_jobs.load_prices(spark, folder, out_dir=scratch_dir, max_files=3)
     assert again.count() == first
     assert len(again.inputFiles()) <= 3
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    stations = station_ops.parse_stations(lines(spark, STATION_LINES))
+    handle = maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima", f"{scratch_dir}/updates")
+    batch = spark.createDataFrame([("100010 99999", 2016, 50.0), ("200010 99999", 2016, 80.0)],
+                                  "stationName string, year int, stationMax double")
+    handle(batch, 0)
+    handle(batch, 0)   # the same batch again, as after a failure before its commit
+    later = spark.createDataFrame([("100020 99999", 2016, 60.0)],
+                                  "stationName string, year int, stationMax double")
+    handle(later, 1)
+    updates = maxima_stream.batch_updates(spark, f"{scratch_dir}/updates")
+    assert sorted(tuple(r) for r in updates.collect()) == [
+        (0, 2016, "NO", 50.0), (0, 2016, "US", 80.0), (1, 2016, "NO", 60.0)]
+    final = sorted(tuple(r) for r in
+                   maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").collect())
+    assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]

@@ -12,15 +12,20 @@ which joins only those rows to the static station list, takes the maximum per
 wins, as maxima only grow).  The rows it changes are the batch's update rows:
 every group the batch touched, with its current maximum.
 
-The maxima table is versioned by batch id (``<table>/version=<id>``); version
-*n* is built only from version *n-1* and batch *n*, and the update rows are
-stored per batch id, so a batch replayed after a failure rewrites the same
-files: with the checkpoint, the sink is exactly once.  Bad lines are
-quarantined by a second query with its own checkpoint.
+The maxima table is versioned by batch id (``<table>/version=<id>``) and the
+update rows are stored per batch id.  Version *n* is built only from version
+*n-1* and batch *n*, and a batch replayed after a failure sees the same input,
+so every attempt of a batch writes the same rows.  Each attempt writes a fresh
+``attempt=`` folder and readers use the first committed one, so nothing is
+ever overwritten or removed and, with the checkpoint, each batch counts
+exactly once.  Bad lines are quarantined by a second query with its own
+checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,26 +45,54 @@ def station_year_maxima(lines: DataFrame, header_rule: str = obs_ops.PREFIX) ->
     return weather_ops.station_year_maxima(obs_ops.parse_observations(lines, header_rule))
 
 
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    """Version ``version`` of a versioned table, or None if it was never written."""
-    if version < 0:
-        return None
+def _attempt_folder(root: str, key: str, value: int) -> str:
+    """A fresh folder for one attempt at writing ``key=value`` under ``root``."""
+    return f"{root}/{key}={value}/attempt=a{uuid.uuid4().hex}"
+
+
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schemas.MAXIMA).parquet(f"{table_dir}/version={version}")
+        return spark.read.parquet(root)
     except AnalysisException:
         return None
 
 
+def _first_attempt(rows: DataFrame) -> DataFrame:
+    first = rows.agg(F.min("attempt")).first()[0]
+    return rows.where(F.col("attempt") == first)
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
+    """Version ``version`` of a versioned maxima table, or None if it was never written."""
+    table = _committed(spark, table_dir)
+    if table is None or version < 0:
+        return None
+    rows = table.where(F.col("version") == version)
+    if rows.isEmpty():
+        return None
+    return _first_attempt(rows).select(*schemas.MAXIMA.fieldNames())
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest version of a versioned maxima table (empty if none exists)."""
-    try:
-        versions = spark.read.parquet(table_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.MAXIMA)
-    newest = versions.agg(F.max("version")).first()[0]
+    table = _committed(spark, table_dir)
+    newest = table.agg(F.max("version")).first()[0] if table is not None else None
     if newest is None:
         return spark.createDataFrame([], schemas.MAXIMA)
-    return versions.where(F.col("version") == newest).select(*schemas.MAXIMA.fieldNames())
+    return _first_attempt(table.where(F.col("version") == newest)).select(
+        *schemas.MAXIMA.fieldNames())
+
+
+def batch_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Every batch's update rows (first committed attempt of each batch), with ``batchId``."""
+    updates = _committed(spark, updates_dir)
+    if updates is None:
+        return spark.createDataFrame([], "batchId long, year int, country string, maxTemp double")
+    first = updates.groupBy("batchId").agg(F.min("attempt").alias("_first"))
+    return (updates.join(first, "batchId")
+            .where(F.col("attempt") == F.col("_first"))
+            .select(F.col("batchId").cast("long").alias("batchId"),
+                    *schemas.MAXIMA.fieldNames()))
 
 
 def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
@@ -85,15 +118,15 @@ def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
             updates = (touched.alias("u").join(previous.alias("p"), same, "left")
                        .select("u.year", "u.country",
                                F.greatest("u.maxTemp", "p.maxTemp").alias("maxTemp")))
-        batch_updates = f"{updates_dir}/batchId={batch_id}"
-        updates.write.mode("overwrite").parquet(batch_updates)
-        updates = spark.read.schema(schemas.MAXIMA).parquet(batch_updates)
+        written = _attempt_folder(updates_dir, "batchId", batch_id)
+        updates.write.mode("errorifexists").parquet(written)
+        updates = spark.read.schema(schemas.MAXIMA).parquet(written)
         if previous is None:
             merged = updates
         else:
             kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
             merged = kept.unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        merged.write.mode("errorifexists").parquet(_attempt_folder(table_dir, "version", batch_id))
     return handle
 
 
@@ -178,4 +211,4 @@ def yearly_max_stream_updates(spark: SparkSession, data_dir: str, fmt: str = "pa
     """Run the maxima stream and return every batch's update rows with its batch id."""
     out = out_dir.rstrip("/") if out_dir else run_dir(spark, "yearly_max_stream_updates")
     run_to_end(spark, data_dir, out, fmt)
-    return spark.read.parquet(f"{out}/updates").select("batchId", *schemas.MAXIMA.fieldNames())
+    return batch_updates(spark, f"{out}/updates")
