@@ -63,12 +63,15 @@ def _first_attempt(rows: DataFrame) -> DataFrame:
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    """Version ``version`` of a versioned maxima table, or None if it was never written."""
-    table = _committed(spark, table_dir)
-    if table is None or version < 0:
+    """Version ``version`` of a versioned maxima table, or None if it was never written.
+
+    Only that version's folder is listed, so the cost per batch does not grow
+    with the number of versions kept.
+    """
+    if version < 0:
         return None
-    rows = table.where(F.col("version") == version)
-    if rows.isEmpty():
+    rows = _committed(spark, f"{table_dir}/version={version}")
+    if rows is None or rows.isEmpty():
         return None
     return _first_attempt(rows).select(*schemas.MAXIMA.fieldNames())
 
