@@ -10,8 +10,8 @@ Two forms of resolution are offered:
   produce the same rows the long way and expose the repaired identifier map.
 
 A quote row's result depends only on that row and the map, never on other
-quotes, except in ``resolve_with_repeats``, which reproduces the batch-dependent
-repeats of the original loader on request.
+quotes, except in ``resolve_with_repeats``, a compatibility mode whose repeat
+counts depend on the whole batch.
 """
 
 from __future__ import annotations
@@ -244,7 +244,8 @@ def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
 
 def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                          timeline: DataFrame | None = None) -> DataFrame:
-    """Resolution with the original loader's batch-dependent repeats.
+    """Resolution in the batch-dependent repeat mode, kept for compatibility with
+    loads that counted rows this way.
 
     A row resolved by an active mapping is emitted max(1, k) times, where k
     counts the distinct superseded (secId, endDate2) of its key that ended by
@@ -276,7 +277,7 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
 
 def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
                         timeline: DataFrame | None = None) -> DataFrame:
-    """``load_prices`` with the original loader's repeat counts (see ``resolve_with_repeats``)."""
+    """``load_prices`` in the batch-dependent repeat mode (see ``resolve_with_repeats``)."""
     attached = attach_exchange(prices, exchanges).select(
         "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
         *schemas.QUOTE_COLUMNS)

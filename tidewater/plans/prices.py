@@ -141,7 +141,7 @@ def load_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                         out_dir: str | None = None,
                         max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
-    """``load_prices`` with the original loader's batch-dependent repeat counts."""
+    """``load_prices`` in the batch-dependent repeat mode (see ``resolve_with_repeats``)."""
     out = _out(spark, out_dir, "load_prices_repeats")
     read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
