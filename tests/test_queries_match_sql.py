@@ -63,6 +63,8 @@ CASES = {
     "price_drop_reasons": (price_jobs.price_drop_reasons, price_jobs.PRICE_DROP_REASONS_SQL),
     "price_resolution_summary": (price_jobs.price_resolution_summary,
                                  price_jobs.PRICE_RESOLUTION_SUMMARY_SQL),
+    "repeated_security_prices": (price_jobs.repeated_security_prices,
+                                 price_jobs.REPEATED_SECURITY_PRICES_SQL),
     "ids_as_of": (price_jobs.ids_as_of, price_jobs.IDS_AS_OF_SQL),
     "id_map_overlaps": (price_jobs.id_map_overlaps, price_jobs.ID_MAP_OVERLAPS_SQL),
     "recycled_identifiers": (price_jobs.recycled_identifiers, price_jobs.RECYCLED_IDENTIFIERS_SQL),

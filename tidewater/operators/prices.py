@@ -349,6 +349,22 @@ def price_resolution_summary(prices: DataFrame, exchanges: DataFrame, id_map: Da
     )
 
 
+def repeated_security_prices(security_prices_rows: DataFrame) -> DataFrame:
+    """Securities priced more than once for the same day and price type.
+
+    One row per (secId, date, priceType) with two or more loaded prices: how
+    many, on how many exchanges, and the lowest and highest price.  Overlapping
+    mappings, revived identifiers and repeated quotes show up here.  The counts
+    combine map-side, so a heavily priced security costs each task one row per
+    day and type.
+    """
+    return (security_prices_rows.groupBy("secId", "date", "priceType")
+            .agg(F.count(F.lit(1)).alias("prices"),
+                 F.countDistinct("exchangeId").alias("exchanges"),
+                 F.min("price").alias("lowest"), F.max("price").alias("highest"))
+            .where(F.col("prices") >= 2))
+
+
 def price_date_errors(prices: DataFrame) -> DataFrame:
     """Quote rows whose date is missing or unparsable: they can never resolve."""
     problem = F.when(F.col("date").isNull(), F.lit("missing")).otherwise(F.lit("unparsable"))

@@ -151,6 +151,11 @@ def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     return _write_prices(spark, rows, out, fmt, max_files)
 
 
+def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Run the price load and report securities priced twice or more for one day and type."""
+    return price_ops.repeated_security_prices(load_prices(spark, data_dir, fmt))
+
+
 def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     id_map = read_external_ids(spark, data_dir, fmt)
     timeline = stored_timeline(spark, id_map)
@@ -439,6 +444,14 @@ SELECT count(*) AS prices,
 FROM k
 """
 
+REPEATED_SECURITY_PRICES_SQL = f"""
+SELECT secId, date, priceType, count(*) AS prices, count(DISTINCT exchangeId) AS exchanges,
+       min(price) AS lowest, max(price) AS highest
+FROM ({SECURITY_PRICES_SQL}) o
+GROUP BY secId, date, priceType
+HAVING count(*) >= 2
+"""
+
 IDS_AS_OF_SQL = f"""
 SELECT externalId, externalIdTypeId, country, secId, count(*) AS mappings
 FROM ({PARSED_ID_MAP_SQL}) m
