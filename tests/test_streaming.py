@@ -42,8 +42,7 @@ def test_running_maxima_updates_and_restarts(spark, scratch_dir):
         lines(spark, values).coalesce(1).write.parquet(f"{source}/batch-{number}")
         stream = spark.readStream.schema(schemas.LINES).option("recursiveFileLookup", "true") \
             .parquet(source)
-        for query in maxima_stream.start(spark, stream, stations, out):
-            query.awaitTermination()
+        maxima_stream.start(spark, stream, stations, out).awaitTermination()
     updates = maxima_stream.batch_updates(spark, f"{out}/updates")
     for number, expected in enumerate(EXPECTED_UPDATES):
         got = {(r.year, r.country, r.maxTemp)
@@ -51,8 +50,8 @@ def test_running_maxima_updates_and_restarts(spark, scratch_dir):
         assert got == expected, number
     final = {tuple(r) for r in maxima_stream.latest_version(spark, f"{out}/maxima").collect()}
     assert final == {(2016, "NO", 50.0), (2016, "US", 80.0), (1999, "NO", 10.0)}
-    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
-    assert [r.reason for r in quarantine] == ["short"]
+    quarantine = maxima_stream.quarantined_lines(spark, f"{out}/quarantine").collect()
+    assert [(r.batchId, r.reason) for r in quarantine] == [(3, "short")]
 
 
 def test_incremental_load_equals_batch_load_across_restarts(spark, data_root, scratch_dir):
@@ -98,3 +97,14 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     final = sorted(tuple(r) for r in
                    maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").collect())
     assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]
+
+
+def test_stream_quarantine_equals_batch_quarantine(spark, data_root, scratch_dir):
+    from tidewater.plans import weather as weather_jobs
+
+    folder = f"{data_root}/odd"
+    maxima_stream.yearly_max_stream(spark, folder, out_dir=scratch_dir)
+    streamed = maxima_stream.quarantined_lines(spark, f"{scratch_dir}/quarantine")
+    batch = weather_jobs.observation_line_errors(spark, folder)
+    assert collections.Counter((r.line, r.reason) for r in streamed.collect()) == \
+        collections.Counter(map(tuple, batch.collect()))

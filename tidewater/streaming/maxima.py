@@ -1,25 +1,25 @@
 """Running yearly maxima over observation lines arriving as a stream.
 
-The stream is parsed with the batch expressions and reduced by a stateful
-aggregation to a running maximum per (station, year), combined map-side
-before its shuffle, so a station holding a large share of the lines costs each
-task one row per year.  The state is bounded by stations x years: years are
-ordinary keys, no reading is ever late and no watermark is needed.
-
-Each micro-batch hands its updated (station, year) rows to ``foreachBatch``,
-which joins only those rows to the static station list, takes the maximum per
-(year, country) and merges it with the previous maxima (the larger value
-wins, as maxima only grow).  The rows it changes are the batch's update rows:
-every group the batch touched, with its current maximum.
-
-The maxima table is versioned by batch id (``<table>/version=<id>``) and the
-update rows are stored per batch id.  Version *n* is built only from version
-*n-1* and batch *n*, and a batch replayed after a failure sees the same input,
-so every attempt of a batch writes the same rows.  Each attempt writes a fresh
-``attempt=`` folder and readers use the first committed one, so nothing is
+One streaming query reads the lines; ``foreachBatch`` handles each
+micro-batch with the batch operators, reading the batch once:
+
+1. the one-pass line summary (per-(station, year) maxima of the good lines,
+   the bad lines one per row) is stored for the batch;
+2. the batch's bad lines go to the quarantine table;
+3. its per-station maxima are joined to the static station list, reduced per
+   (year, country) and merged with the previous maxima (the larger value wins,
+   as maxima only grow).  The rows it changes are the batch's update rows:
+   every group the batch touched, with its current maximum.
+
+The maxima table itself is the state: it is bounded by years x countries, years
+are ordinary keys, no reading is ever late and no watermark is needed.  It is
+versioned by batch id (``<table>/version=<id>``); update rows and quarantined
+lines are stored per batch id.  Version *n* is built only from version *n-1*
+and batch *n*, and a batch replayed after a failure sees the same input, so
+every attempt of a batch writes the same rows.  Each attempt writes fresh
+``attempt=`` folders and readers use the first committed one, so nothing is
 ever overwritten or removed and, with the checkpoint, each batch counts
-exactly once.  Bad lines are quarantined by a second query with its own
-checkpoint.
+exactly once.
 """
 
 from __future__ import annotations
@@ -33,18 +33,12 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import observations as obs_ops
 from tidewater.operators import stations as station_ops
-from tidewater.operators import weather as weather_ops
 from tidewater.session import run_dir
 from tidewater.sources import readers
 
 GROUP = ["year", "country"]
 
 
-def station_year_maxima(lines: DataFrame, header_rule: str = obs_ops.PREFIX) -> DataFrame:
-    """Streaming running maximum per (stationName, year); use update mode."""
-    return weather_ops.station_year_maxima(obs_ops.parse_observations(lines, header_rule))
-
-
 def _attempt_folder(root: str, key: str, value: int) -> str:
     """A fresh folder for one attempt at writing ``key=value`` under ``root``."""
     return f"{root}/{key}={value}/attempt=a{uuid.uuid4().hex}"
@@ -86,16 +80,27 @@ def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
         *schemas.MAXIMA.fieldNames())
 
 
-def batch_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """Every batch's update rows (first committed attempt of each batch), with ``batchId``."""
-    updates = _committed(spark, updates_dir)
-    if updates is None:
-        return spark.createDataFrame([], "batchId long, year int, country string, maxTemp double")
-    first = updates.groupBy("batchId").agg(F.min("attempt").alias("_first"))
-    return (updates.join(first, "batchId")
+def _per_batch(spark: SparkSession, root: str, columns: list[str], empty: str) -> DataFrame:
+    """Rows stored per batch id under ``root``, first committed attempt of each batch."""
+    stored = _committed(spark, root)
+    if stored is None:
+        return spark.createDataFrame([], empty)
+    first = stored.groupBy("batchId").agg(F.min("attempt").alias("_first"))
+    return (stored.join(first, "batchId")
             .where(F.col("attempt") == F.col("_first"))
-            .select(F.col("batchId").cast("long").alias("batchId"),
-                    *schemas.MAXIMA.fieldNames()))
+            .select(F.col("batchId").cast("long").alias("batchId"), *columns))
+
+
+def batch_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Every batch's update rows, with ``batchId``."""
+    return _per_batch(spark, updates_dir, schemas.MAXIMA.fieldNames(),
+                      "batchId long, year int, country string, maxTemp double")
+
+
+def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Every batch's bad lines as (batchId, line, reason)."""
+    return _per_batch(spark, quarantine_dir, ["line", "reason"],
+                      "batchId long, line string, reason string")
 
 
 def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
@@ -133,35 +138,38 @@ def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
     return handle
 
 
+def fold_lines(stations: DataFrame, out_dir: str, header_rule: str = obs_ops.PREFIX):
+    """A ``foreachBatch`` function for a stream of raw lines (see the module notes)."""
+    upsert = upsert_maxima(stations, f"{out_dir}/maxima", f"{out_dir}/updates")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        summary_path = _attempt_folder(f"{out_dir}/summaries", "batchId", batch_id)
+        obs_ops.line_summary(batch, header_rule).write.mode("errorifexists").parquet(summary_path)
+        summary = spark.read.parquet(summary_path)
+        (obs_ops.summary_line_errors(summary).write.mode("errorifexists")
+         .parquet(_attempt_folder(f"{out_dir}/quarantine", "batchId", batch_id)))
+        upsert(obs_ops.summary_station_maxima(summary), batch_id)
+    return handle
+
+
 def start(spark: SparkSession, lines: DataFrame, stations: DataFrame, out_dir: str,
           header_rule: str = obs_ops.PREFIX, available_now: bool = True,
           processing_time: str | None = None):
-    """Start the maxima query and the quarantine query; returns both handles.
+    """Start the maxima query over a stream of lines; returns its handle.
 
-    ``out_dir`` holds ``maxima/`` (versioned), ``updates/``, ``quarantine/`` and
-    the two checkpoints; start again with the same ``out_dir`` to resume.
+    ``out_dir`` holds ``maxima/`` (versioned), ``updates/``, ``quarantine/``,
+    the per-batch summaries and the checkpoint; start again with the same
+    ``out_dir`` to resume.
     """
-    def trigger(writer):
-        if available_now:
-            return writer.trigger(availableNow=True)
-        if processing_time:
-            return writer.trigger(processingTime=processing_time)
-        return writer
-
-    maxima = trigger(
-        station_year_maxima(lines, header_rule).writeStream
-        .outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/maxima")
-        .foreachBatch(upsert_maxima(stations, f"{out_dir}/maxima", f"{out_dir}/updates"))
-    ).start()
-    quarantine = trigger(
-        obs_ops.observation_line_errors(lines, header_rule).writeStream
-        .outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/quarantine")
-        .option("path", f"{out_dir}/quarantine")
-    ).start()
-    return maxima, quarantine
+    writer = (lines.writeStream
+              .option("checkpointLocation", f"{out_dir}/checkpoints/maxima")
+              .foreachBatch(fold_lines(stations, out_dir, header_rule)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def line_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -197,8 +205,7 @@ def run_to_end(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "par
     lines = line_stream(spark, readers.table_path(data_dir, "observation_lines", fmt), fmt,
                         max_files_per_trigger)
     stations = station_ops.parse_stations(readers.read_station_lines(spark, data_dir, fmt))
-    for query in start(spark, lines, stations, out_dir):
-        query.awaitTermination()
+    start(spark, lines, stations, out_dir).awaitTermination()
 
 
 def yearly_max_stream(spark: SparkSession, data_dir: str, fmt: str = "parquet",
