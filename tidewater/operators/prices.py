@@ -295,8 +295,10 @@ def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
     ex = (exchanges.groupBy(F.col("country").alias("_eCountry"), F.col("name").alias("_eName"))
           .agg(F.count(F.lit(1)).alias("exchanges")))
     tokens = _exchange_tokens(prices)
-    with_ex = (spread_nulls(tokens, ex, [("_xCountry", "_eCountry"), ("_xName", "_eName")],
-                            how="left")
+    # The exchange list is a small, bounded dimension that the planner
+    # broadcasts, so quotes without tokens never meet a shuffle here.
+    with_ex = (tokens.join(ex, (F.col("_xCountry") == F.col("_eCountry"))
+                           & (F.col("_xName") == F.col("_eName")), "left")
                .withColumn("country", F.col("_eCountry")))
     segments = (_timeline(id_map, timeline).groupBy(*KEY, "segStart", "segEnd", "outcome")
                 .agg(F.count("secId").alias("resolving")))
