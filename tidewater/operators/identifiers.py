@@ -124,22 +124,22 @@ def timeline(id_map: DataFrame) -> DataFrame:
     # Cut points include every bound, so a mapping covers a whole segment or none of it.
     covers = (F.col("_mStart") <= seg_start) & seg_end.isNotNull() & (F.col("_mEnd") >= seg_end)
     paired = segments.join(m, same_key & covers, "left")
-    active = paired.where(F.col("secId").isNotNull()).withColumn("outcome", F.lit(ACTIVE))
-    outcome = (F.when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
-               .when((seg_start < F.lit(schemas.OPEN_END))
-                     & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
-               .otherwise(F.lit(NONE)))
-    uncovered = (paired.where(F.col("secId").isNull())
-                 .select(*KEY, "segStart", "segEnd", outcome.alias("outcome")))
-    revived = (uncovered.where(F.col("outcome") == REVIVED)
-               .join(m, same_key & (F.col("_mStart") <= seg_start) & (F.col("_mEnd") <= seg_start),
-                     "inner"))
-    silent = (uncovered.where(F.col("outcome").isin(SUPERSEDED, NONE))
-              .withColumn("secId", F.lit(None).cast("long")))
+    uncovered_outcome = (F.when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
+                         .when((seg_start < F.lit(schemas.OPEN_END))
+                               & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
+                         .otherwise(F.lit(NONE)))
+    decided = paired.withColumn(
+        "outcome", F.when(F.col("secId").isNotNull(), F.lit(ACTIVE)).otherwise(uncovered_outcome))
     columns = [*KEY, "segStart", "segEnd", "outcome", "secId"]
-    return (active.select(*columns).unionByName(revived.select(*columns))
-            .unionByName(silent.select(*columns))
-            .withColumn("emit", F.col("secId").isNotNull()))
+    # Active rows and segments that resolve nothing come straight from the pairing;
+    # revived segments fetch the mappings that started and ended by their start.
+    direct = decided.where(F.col("outcome") != REVIVED).select(*columns)
+    revived = (decided.where(F.col("outcome") == REVIVED)
+               .select(*KEY, "segStart", "segEnd", "outcome")
+               .join(m, same_key & (F.col("_mStart") <= seg_start) & (F.col("_mEnd") <= seg_start),
+                     "inner")
+               .select(*columns))
+    return direct.unionByName(revived).withColumn("emit", F.col("secId").isNotNull())
 
 
 def in_segment(date: Column, seg_start: Column, seg_end: Column) -> Column:
