@@ -253,8 +253,6 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
     mapping, dated on or after that end) reaches.  Revived rows are not repeated.
     """
     joined = join_timeline(attached, _timeline(id_map, timeline), "left")
-    active = joined.where(F.col("outcome") == ACTIVE)
-    revived = joined.where((F.col("outcome") == REVIVED) & F.col("emit"))
     unresolved_latest = (joined
                          .where(F.col("date2").isNotNull()
                                 & (F.col("outcome").isNull() | (F.col("outcome") != ACTIVE)))
@@ -270,9 +268,12 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                         & (F.col("endDate2") <= F.col("_uLatest")), "inner")
                .select(*[F.col(k).alias(f"_r{k}") for k in KEY], F.col("endDate2").alias("_rEnd"),
                        F.col("secId").alias("_rSecId")))
-    repeated = spread_nulls(active, reached, _pairs("_r"), F.col("_rEnd") <= F.col("date2"), "left")
-    out_cols = [*attached.columns, F.col("_tSecId").alias("secId")]
-    return repeated.select(*out_cols).unionByName(revived.select(*out_cols))
+    # Resolving rows meet the reached mappings only when active, so revived rows
+    # come through once and active rows max(1, k) times.
+    resolving = joined.where(F.col("emit"))
+    repeats_when = (F.col("outcome") == ACTIVE) & (F.col("_rEnd") <= F.col("date2"))
+    repeated = spread_nulls(resolving, reached, _pairs("_r"), repeats_when, "left")
+    return repeated.select(*attached.columns, F.col("_tSecId").alias("secId"))
 
 
 def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
