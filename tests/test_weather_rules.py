@@ -199,3 +199,22 @@ def test_csv_maxima_file_keeps_values_as_they_are(spark, data_root, scratch_dir)
     for r in blank:
         assert f"{r.year},{r.country},{r.maxTemp}" in lines
     assert all(not line.startswith("year") for line in lines)
+
+
+def test_typed_maxima_and_fields_in_every_format(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.01"
+    readings = weather_jobs.read_typed_observations(spark, folder)
+    stations = spark.read.parquet(f"{folder}/station_lines.parquet")
+    stations.write.parquet(f"{scratch_dir}/station_lines.parquet")
+    expected = collections.Counter(
+        map(repr, weather_jobs.yearly_max_typed(spark, folder).collect()))
+    for fmt in ("csv", "json", "orc"):
+        sinks.write_table(readings, f"{scratch_dir}/weather_readings.{fmt}", fmt)
+        got = weather_jobs.yearly_max_typed(spark, scratch_dir, fmt=fmt,
+                                            out_dir=f"{scratch_dir}/out-{fmt}")
+        assert collections.Counter(map(repr, got.collect())) == expected, fmt
+        fields = weather_jobs.observation_fields(spark, folder, out_dir=f"{scratch_dir}/f-{fmt}",
+                                                 out_fmt=fmt)
+        assert collections.Counter(map(repr, fields.collect())) == collections.Counter(
+            map(repr, weather_jobs.observation_fields(
+                spark, folder, out_dir=f"{scratch_dir}/f-parquet-{fmt}").collect())), fmt
