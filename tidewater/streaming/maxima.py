@@ -153,18 +153,30 @@ def fold_lines(stations: DataFrame, out_dir: str, header_rule: str = obs_ops.PRE
     return handle
 
 
+def stored_stations(spark: SparkSession, stations: DataFrame, out_dir: str) -> DataFrame:
+    """The distinct (stationName, country) pairs, stored once per start.
+
+    Every micro-batch joins to this small table instead of parsing the station
+    list again; repeated station lines cannot change a maximum.
+    """
+    path = f"{out_dir}/stations/{uuid.uuid4().hex}"
+    stations.select("stationName", "country").distinct().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def start(spark: SparkSession, lines: DataFrame, stations: DataFrame, out_dir: str,
           header_rule: str = obs_ops.PREFIX, available_now: bool = True,
           processing_time: str | None = None):
     """Start the maxima query over a stream of lines; returns its handle.
 
     ``out_dir`` holds ``maxima/`` (versioned), ``updates/``, ``quarantine/``,
-    the per-batch summaries and the checkpoint; start again with the same
-    ``out_dir`` to resume.
+    the per-batch summaries, the stored station pairs and the checkpoint;
+    start again with the same ``out_dir`` to resume.
     """
     writer = (lines.writeStream
               .option("checkpointLocation", f"{out_dir}/checkpoints/maxima")
-              .foreachBatch(fold_lines(stations, out_dir, header_rule)))
+              .foreachBatch(fold_lines(stored_stations(spark, stations, out_dir), out_dir,
+                                       header_rule)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
