@@ -33,6 +33,8 @@ CASES = {
                                weather_jobs.UNMATCHED_OBSERVATIONS_SQL),
     "station_duplicates": (weather_jobs.station_duplicates, weather_jobs.STATION_DUPLICATES_SQL),
     "station_yearly_max": (weather_jobs.station_yearly_max, weather_jobs.STATION_YEARLY_MAXIMA_SQL),
+    "station_year_coverage": (weather_jobs.station_year_coverage,
+                              weather_jobs.STATION_YEAR_COVERAGE_SQL),
     "yearly_max_text": (weather_jobs.yearly_max_text, weather_jobs.YEARLY_MAXIMA_LINES_SQL),
     "yearly_max_text_anywhere": (weather_jobs.yearly_max_text_anywhere,
                                  weather_jobs.YEARLY_MAXIMA_LINES_ANYWHERE_SQL),

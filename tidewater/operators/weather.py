@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater import schemas
 from tidewater.functions.text import one_decimal
 
 
@@ -99,3 +100,18 @@ def unmatched_observations(observations: DataFrame, stations: DataFrame) -> Data
     counts = observations.groupBy("stationName").agg(F.count(F.lit(1)).alias("observations"))
     keys = stations.select("stationName")
     return counts.join(keys, "stationName", "left_anti")
+
+
+def station_year_coverage(observations: DataFrame) -> DataFrame:
+    """Per (stationName, year): readings, how many are the 9999.9 placeholder,
+    and the largest temperature that is not the placeholder (null if none).
+
+    The maxima jobs keep the placeholder as a value; this report shows where
+    it decides a maximum.  One aggregation, combined map-side.
+    """
+    placeholder = F.col("temperature") == F.lit(schemas.MISSING_TEMPERATURE)
+    return (observations.groupBy("stationName", "year")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.sum(F.when(placeholder, F.lit(1)).otherwise(F.lit(0))).cast("long")
+                 .alias("placeholders"),
+                 F.max(F.when(~placeholder, F.col("temperature"))).alias("maxWithoutPlaceholder")))

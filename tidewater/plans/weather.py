@@ -115,6 +115,11 @@ def station_maxima_and_quarantine(spark: SparkSession, data_dir: str, out: str,
     return obs_ops.summary_station_maxima(summary)
 
 
+def station_year_coverage(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Readings and 9999.9 placeholders per (stationName, year) of good observation lines."""
+    return weather_ops.station_year_coverage(parse_observations(spark, data_dir, fmt))
+
+
 def _text_maxima(spark: SparkSession, data_dir: str, header_rule: str, out_dir: str | None,
                  job: str, fmt: str) -> DataFrame:
     out = _out(spark, out_dir, job)
@@ -259,6 +264,14 @@ FROM ({PARSED_OBSERVATIONS_SQL}) o
 GROUP BY stationName, year
 """
 
+STATION_YEAR_COVERAGE_SQL = f"""
+SELECT stationName, year, count(*) AS readings,
+       CAST(sum(CASE WHEN temperature = 9999.9 THEN 1 ELSE 0 END) AS BIGINT) AS placeholders,
+       max(CASE WHEN temperature <> 9999.9 THEN temperature END) AS maxWithoutPlaceholder
+FROM ({PARSED_OBSERVATIONS_SQL}) o
+GROUP BY stationName, year
+"""
+
 UNMATCHED_OBSERVATIONS_SQL = f"""
 SELECT o.stationName, count(*) AS observations
 FROM ({PARSED_OBSERVATIONS_SQL}) o

@@ -79,6 +79,9 @@ OBSERVATION_DAY = (21, 2)
 OBSERVATION_TEMPERATURE = (25, 6)
 # An observation line shorter than this cannot hold the temperature field.
 OBSERVATION_MIN_LENGTH = 30
+# Temperature value the observation files use for "missing"; no job drops it,
+# reports count it.
+MISSING_TEMPERATURE = 9999.9
 # Marker that starts (or, under the stricter rule, appears in) a header line.
 HEADER_MARKER = "STN---"
 
