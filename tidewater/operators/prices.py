@@ -352,6 +352,23 @@ def price_resolution_summary(prices: DataFrame, exchanges: DataFrame, id_map: Da
     )
 
 
+def revived_identifier_usage(attached: DataFrame, id_map: DataFrame,
+                             timeline: DataFrame | None = None) -> DataFrame:
+    """Per identifier and revived security: the exchange-attached quotes that
+    revival resolved to it, and the first and last such quote date.
+
+    Revival gives a quote to every expired mapping of its identifier, so an
+    identifier with several rows here handed the same quotes to several
+    securities.  Aggregated map-side after the single quote-to-segment join.
+    """
+    joined = join_timeline(attached, _timeline(id_map, timeline), "inner")
+    return (joined.where(F.col("emit") & (F.col("outcome") == REVIVED))
+            .groupBy(F.col("secIdExternal").alias("externalId"), "externalIdTypeId", "country",
+                     F.col("_tSecId").alias("secId"))
+            .agg(F.count(F.lit(1)).alias("quotes"), F.min("date2").alias("firstDate"),
+                 F.max("date2").alias("lastDate")))
+
+
 def repeated_security_prices(security_prices_rows: DataFrame) -> DataFrame:
     """Securities priced more than once for the same day and price type.
 

@@ -151,6 +151,14 @@ def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     return _write_prices(spark, rows, out, fmt, max_files)
 
 
+def revived_identifier_usage(spark: SparkSession, data_dir: str,
+                             fmt: str = "parquet") -> DataFrame:
+    """Quotes resolved by revival, per identifier and security, with their date range."""
+    id_map = read_external_ids(spark, data_dir, fmt)
+    return price_ops.revived_identifier_usage(attach_exchange(spark, data_dir, fmt), id_map,
+                                              stored_timeline(spark, id_map))
+
+
 def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the price load and report securities priced twice or more for one day and type."""
     return price_ops.repeated_security_prices(load_prices(spark, data_dir, fmt))
@@ -444,6 +452,14 @@ SELECT count(*) AS prices,
 FROM k
 """
 
+REVIVED_IDENTIFIER_USAGE_SQL = _PRICE_CTES + """
+SELECT secIdExternal AS externalId, externalIdTypeId, country, secId, count(*) AS quotes,
+       min(date2) AS firstDate, max(date2) AS lastDate
+FROM resolved
+WHERE _case = 'revived'
+GROUP BY secIdExternal, externalIdTypeId, country, secId
+"""
+
 REPEATED_SECURITY_PRICES_SQL = f"""
 SELECT secId, date, priceType, count(*) AS prices, count(DISTINCT exchangeId) AS exchanges,
        min(price) AS lowest, max(price) AS highest
