@@ -1,8 +1,8 @@
 """Line classification against a plain Python reading of the rules, on generated lines.
 
-Lines are assembled from fixed-width fragments, some valid and some broken, so
-every rule (header prefix or anywhere, short lines, bad year, bad temperature,
-repeats) is exercised.
+Lines are assembled from fixed-width fragments made up for the test, some valid
+and some deliberately broken, so every rule (header prefix or anywhere, short
+lines, bad year, bad temperature, repeats) is exercised.
 """
 
 from __future__ import annotations
