@@ -230,3 +230,17 @@ def test_mapping_without_start_is_never_revived(spark):
         "secIdExternal string, externalIdTypeId long, country string, date2 date, name string")
     for resolve in (price_ops.resolve_with_revival, price_ops.resolve_with_repaired_map):
         assert [r.secId for r in resolve(attached, id_map).collect()] == [1], resolve.__name__
+
+
+def test_jobs_share_a_stored_timeline(spark, data_root, scratch_dir):
+    from tidewater.plans import prices as price_jobs
+
+    folder = f"{data_root}/sf0.001"
+    id_map = price_jobs.read_external_ids(spark, folder)
+    timeline = price_jobs.stored_timeline(spark, id_map, f"{scratch_dir}/timeline")
+    shared = price_jobs.load_prices(spark, folder, out_dir=f"{scratch_dir}/a", timeline=timeline)
+    own = price_jobs.load_prices(spark, folder, out_dir=f"{scratch_dir}/b")
+    assert collections.Counter(map(tuple, shared.collect())) == \
+        collections.Counter(map(tuple, own.collect()))
+    summary = price_jobs.price_resolution_summary(spark, folder, timeline=timeline).first()
+    assert summary.outputRows == own.count()

@@ -102,9 +102,21 @@ def extend_ids(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     return spark.read.format(fmt).load(path)
 
 
-def resolve_with_revival(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def _timeline_for(spark: SparkSession, id_map: DataFrame,
+                  timeline: DataFrame | None) -> DataFrame:
+    """The given stored timeline, or a freshly built and stored one."""
+    return timeline if timeline is not None else stored_timeline(spark, id_map)
+
+
+def resolve_with_revival(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                         timeline: DataFrame | None = None) -> DataFrame:
+    """Every exchange-attached quote resolved to its securities.
+
+    ``timeline`` may be a timeline stored earlier with ``stored_timeline`` for
+    the same identifier map, so several jobs share one build.
+    """
     id_map = read_external_ids(spark, data_dir, fmt)
-    timeline = stored_timeline(spark, id_map)
+    timeline = _timeline_for(spark, id_map, timeline)
     return price_ops.resolve_with_revival(attach_exchange(spark, data_dir, fmt), id_map, timeline)
 
 
@@ -122,41 +134,44 @@ def _write_prices(spark: SparkSession, rows: DataFrame, out: str, fmt: str,
 
 def load_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                 out_dir: str | None = None,
-                max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
+                max_files: int | None = schemas.MAX_PRICE_FILES,
+                timeline: DataFrame | None = None) -> DataFrame:
     """Load quotes into long security prices, replacing ``<out>/security_prices``.
 
     All four inputs are read by their declared schemas in format ``fmt``; the
     securities table is only checked to be present, no result depends on it.
     Output is written in the input format, in at most ``max_files`` files.
+    ``timeline`` may be a stored timeline of the same map (see ``stored_timeline``).
     """
     out = _out(spark, out_dir, "load_prices")
     read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
                                  read_exchanges(spark, data_dir, fmt),
-                                 id_map, stored_timeline(spark, id_map))
+                                 id_map, _timeline_for(spark, id_map, timeline))
     return _write_prices(spark, rows, out, fmt, max_files)
 
 
 def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                         out_dir: str | None = None,
-                        max_files: int = schemas.MAX_PRICE_FILES) -> DataFrame:
+                        max_files: int | None = schemas.MAX_PRICE_FILES,
+                        timeline: DataFrame | None = None) -> DataFrame:
     """``load_prices`` in the batch-dependent repeat mode (see ``resolve_with_repeats``)."""
     out = _out(spark, out_dir, "load_prices_repeats")
     read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices_repeats(read_prices(spark, data_dir, fmt),
                                          read_exchanges(spark, data_dir, fmt),
-                                         id_map, stored_timeline(spark, id_map))
+                                         id_map, _timeline_for(spark, id_map, timeline))
     return _write_prices(spark, rows, out, fmt, max_files)
 
 
-def revived_identifier_usage(spark: SparkSession, data_dir: str,
-                             fmt: str = "parquet") -> DataFrame:
+def revived_identifier_usage(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                             timeline: DataFrame | None = None) -> DataFrame:
     """Quotes resolved by revival, per identifier and security, with their date range."""
     id_map = read_external_ids(spark, data_dir, fmt)
     return price_ops.revived_identifier_usage(attach_exchange(spark, data_dir, fmt), id_map,
-                                              stored_timeline(spark, id_map))
+                                              _timeline_for(spark, id_map, timeline))
 
 
 def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -164,17 +179,18 @@ def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "par
     return price_ops.repeated_security_prices(load_prices(spark, data_dir, fmt))
 
 
-def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                       timeline: DataFrame | None = None) -> DataFrame:
     id_map = read_external_ids(spark, data_dir, fmt)
-    timeline = stored_timeline(spark, id_map)
+    timeline = _timeline_for(spark, id_map, timeline)
     return price_ops.price_drop_reasons(read_prices(spark, data_dir, fmt),
                                         read_exchanges(spark, data_dir, fmt), id_map, timeline)
 
 
-def price_resolution_summary(spark: SparkSession, data_dir: str,
-                             fmt: str = "parquet") -> DataFrame:
+def price_resolution_summary(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                             timeline: DataFrame | None = None) -> DataFrame:
     id_map = read_external_ids(spark, data_dir, fmt)
-    timeline = stored_timeline(spark, id_map)
+    timeline = _timeline_for(spark, id_map, timeline)
     return price_ops.price_resolution_summary(read_prices(spark, data_dir, fmt),
                                               read_exchanges(spark, data_dir, fmt), id_map,
                                               timeline)
