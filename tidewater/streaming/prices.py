@@ -47,11 +47,17 @@ def security_price_stream(quotes: DataFrame, exchanges: DataFrame,
 
 
 def start(spark: SparkSession, quotes: DataFrame, exchanges: DataFrame, id_map: DataFrame,
-          out_dir: str, fmt: str = "parquet", available_now: bool = True):
-    """Start appending security prices to ``<out_dir>/security_prices``."""
-    timeline_path = f"{out_dir}/timelines/{uuid.uuid4().hex}"
-    id_ops.timeline(id_map).write.parquet(timeline_path)
-    timeline = spark.read.parquet(timeline_path)
+          out_dir: str, fmt: str = "parquet", available_now: bool = True,
+          timeline: DataFrame | None = None):
+    """Start appending security prices to ``<out_dir>/security_prices``.
+
+    ``timeline`` may be a timeline stored earlier for the same identifier map;
+    otherwise one is built and stored under ``out_dir`` for this start.
+    """
+    if timeline is None:
+        timeline_path = f"{out_dir}/timelines/{uuid.uuid4().hex}"
+        id_ops.timeline(id_map).write.mode("errorifexists").parquet(timeline_path)
+        timeline = spark.read.parquet(timeline_path)
     writer = (security_price_stream(quotes, exchanges, timeline).writeStream
               .outputMode("append")
               .format(fmt)
@@ -64,7 +70,8 @@ def start(spark: SparkSession, quotes: DataFrame, exchanges: DataFrame, id_map:
 
 def load_prices_incremental(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                             out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            timeline: DataFrame | None = None) -> DataFrame:
     """Stream every quote available now into the security price table and return it."""
     out = out_dir.rstrip("/") if out_dir else run_dir(spark, "load_prices_incremental")
     quotes = quote_stream(spark, readers.table_path(data_dir, "price_quotes", fmt), fmt,
@@ -72,5 +79,5 @@ def load_prices_incremental(spark: SparkSession, data_dir: str, fmt: str = "parq
     exchanges = readers.read_exchanges(spark, readers.table_path(data_dir, "exchanges", fmt), fmt)
     id_map = readers.read_external_ids(
         spark, readers.table_path(data_dir, "external_ids", fmt), fmt)
-    start(spark, quotes, exchanges, id_map, out, fmt).awaitTermination()
+    start(spark, quotes, exchanges, id_map, out, fmt, timeline=timeline).awaitTermination()
     return spark.read.schema(schemas.SECURITY_PRICES).format(fmt).load(f"{out}/security_prices")
