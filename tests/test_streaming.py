@@ -83,7 +83,8 @@ def test_load_prices_replaces_output_and_bounds_files(spark, data_root, scratch_
 
 def test_replayed_batch_counts_once(spark, scratch_dir):
     stations = station_ops.parse_stations(lines(spark, STATION_LINES))
-    handle = maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima", f"{scratch_dir}/updates")
+    handle = maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima",
+                                         f"{scratch_dir}/updates")
     batch = spark.createDataFrame([("100010 99999", 2016, 50.0), ("200010 99999", 2016, 80.0)],
                                   "stationName string, year int, stationMax double")
     handle(batch, 0)

@@ -25,7 +25,6 @@ from tidewater.operators.identifiers import ACTIVE, KEY, NONE, REVIVED, SUPERSED
 from tidewater.operators.joins import spread_nulls
 
 PRICE_COLUMNS = [f.name for f in schemas.PRICE_QUOTES.fields]
-ATTACHED_COLUMNS = PRICE_COLUMNS + ["date2", "exchangeId", "country"]
 LEADING_COLUMNS = PRICE_COLUMNS[:5]
 
 # Reasons a stored quote row yields no security price, in the order they are tested.

@@ -240,7 +240,8 @@ FROM (
 ) q
 """.replace("PATTERN", _PRICE_DATE_RE)
 
-_BOUND = r"""CASE WHEN regexp_matches(COL, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(
+_BOUND = r"""CASE WHEN regexp_matches(COL, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+THEN CAST(try_strptime(
     regexp_extract(COL, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 1) || '-'
     || lpad(regexp_extract(COL, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 2), 2, '0') || '-'
     || lpad(regexp_extract(COL, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 3), 2, '0'),
