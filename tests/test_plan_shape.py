@@ -111,3 +111,16 @@ def test_null_keys_spread_over_partitions(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_price_load_prunes_unused_quote_columns(spark, data_root, capsys):
+    folder = f"{data_root}/sf0.01"
+    rows = price_ops.load_prices(price_jobs.read_prices(spark, folder),
+                                 price_jobs.read_exchanges(spark, folder),
+                                 price_jobs.read_external_ids(spark, folder))
+    plan = physical_plan(rows, capsys)
+    scans = [block for block in plan.split("\n\n") if "price_quotes.parquet" in block]
+    schemas = [line for block in scans for line in block.splitlines() if "ReadSchema" in line]
+    assert schemas
+    for line in schemas:
+        assert "name:" not in line and "secIdExternal" in line
