@@ -218,3 +218,20 @@ def test_typed_maxima_and_fields_in_every_format(spark, data_root, scratch_dir):
         assert collections.Counter(map(repr, fields.collect())) == collections.Counter(
             map(repr, weather_jobs.observation_fields(
                 spark, folder, out_dir=f"{scratch_dir}/f-parquet-{fmt}").collect())), fmt
+
+
+def test_plain_text_inputs_give_the_same_maxima(spark, data_root, scratch_dir):
+    from tidewater.streaming import maxima as maxima_stream
+
+    folder = f"{data_root}/sf0.01"
+    for table in ("station_lines", "observation_lines"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.text(f"{scratch_dir}/{table}.text")
+    expected = collections.Counter(r.line for r in weather_jobs.yearly_max_text(spark, folder)
+                                   .collect())
+    from_text = weather_jobs.yearly_max_text(spark, scratch_dir, fmt="text",
+                                             out_dir=f"{scratch_dir}/out")
+    assert collections.Counter(r.line for r in from_text.collect()) == expected
+    streamed = maxima_stream.yearly_max_stream(spark, scratch_dir, fmt="text",
+                                               out_dir=f"{scratch_dir}/stream")
+    assert collections.Counter(map(tuple, streamed.collect())) == collections.Counter(
+        map(tuple, weather_jobs.yearly_max_dataset(spark, folder).collect()))
