@@ -124,3 +124,23 @@ def test_price_load_prunes_unused_quote_columns(spark, data_root, capsys):
     assert schemas
     for line in schemas:
         assert "name:" not in line and "secIdExternal" in line
+
+
+def test_warns_when_skew_splitting_is_off(spark):
+    import warnings
+
+    from tidewater.session import warn_without_skew_splitting
+
+    saved = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", None)
+    try:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+        with warnings.catch_warnings(record=True) as caught:
+            warnings.simplefilter("always")
+            assert not warn_without_skew_splitting(spark, "test")
+        assert any("single task" in str(w.message) for w in caught)
+    finally:
+        if saved is None:
+            spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+        else:
+            spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
+    assert warn_without_skew_splitting(spark, "test")

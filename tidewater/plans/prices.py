@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater import schemas
 from tidewater.operators import identifiers as id_ops
 from tidewater.operators import prices as price_ops
-from tidewater.session import run_dir
+from tidewater.session import run_dir, warn_without_skew_splitting
 from tidewater.sources import readers, sinks
 
 DEFAULT_AS_OF = datetime.date(2015, 6, 30)
@@ -36,6 +36,7 @@ def stored_timeline(spark: SparkSession, id_map: DataFrame, path: str | None = N
     lets adaptive execution split a heavily quoted identifier across tasks (a
     side that arrives already partitioned by the key would prevent that).
     """
+    warn_without_skew_splitting(spark, "identifier resolution")
     path = path or run_dir(spark, "timeline")
     id_ops.timeline(id_map).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

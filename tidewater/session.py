@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex}"
+
+
+def warn_without_skew_splitting(spark: SparkSession, job: str) -> bool:
+    """Warn when adaptive skew-join splitting is off; returns whether it is on.
+
+    Results are the same either way, but a heavily used key then stays in a
+    single task of the join.
+    """
+    enabled = (spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+               and spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+    if not enabled:
+        warnings.warn(f"{job}: adaptive skew-join splitting is off; a heavily quoted identifier "
+                      "will be joined in a single task", RuntimeWarning, stacklevel=2)
+    return enabled
