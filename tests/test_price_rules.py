@@ -12,6 +12,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import as_multiset
 from tidewater import schemas
 from tidewater.operators import identifiers as id_ops
 from tidewater.operators import prices as price_ops
@@ -206,7 +207,7 @@ def test_price_load_reads_every_format(spark, data_root, scratch_dir):
     from tidewater.sources import sinks
 
     folder = f"{data_root}/sf0.001"
-    expected = collections.Counter(map(tuple, price_jobs.load_prices(spark, folder).collect()))
+    expected = as_multiset(price_jobs.load_prices(spark, folder).collect())
     tables = {"price_quotes": schemas.PRICE_QUOTES, "external_ids": schemas.EXTERNAL_IDS,
               "exchanges": schemas.EXCHANGES, "securities": schemas.SECURITIES}
     for fmt in ("csv", "json", "orc"):
@@ -215,7 +216,7 @@ def test_price_load_reads_every_format(spark, data_root, scratch_dir):
             rows = readers.read_declared(spark, f"{folder}/{name}.parquet", schema)
             sinks.write_table(rows, f"{copy}/{name}.{fmt}", fmt)
         loaded = price_jobs.load_prices(spark, copy, fmt=fmt, out_dir=f"{copy}/out")
-        assert collections.Counter(map(tuple, loaded.collect())) == expected, fmt
+        assert as_multiset(loaded.collect()) == expected, fmt
         assert loaded.inputFiles() and all(f.endswith(fmt) or f".{fmt}" in f
                                            for f in loaded.inputFiles())
 
@@ -240,7 +241,7 @@ def test_jobs_share_a_stored_timeline(spark, data_root, scratch_dir):
     timeline = price_jobs.stored_timeline(spark, id_map, f"{scratch_dir}/timeline")
     shared = price_jobs.load_prices(spark, folder, out_dir=f"{scratch_dir}/a", timeline=timeline)
     own = price_jobs.load_prices(spark, folder, out_dir=f"{scratch_dir}/b")
-    assert collections.Counter(map(tuple, shared.collect())) == \
-        collections.Counter(map(tuple, own.collect()))
+    assert as_multiset(shared.collect()) == \
+        as_multiset(own.collect())
     summary = price_jobs.price_resolution_summary(spark, folder, timeline=timeline).first()
     assert summary.outputRows == own.count()

@@ -12,6 +12,7 @@ import collections
 from pyspark.sql import functions as F
 
 from tests.test_weather_rules import STATION_LINES, lines, observation_line
+from tests.conftest import as_multiset
 from tidewater import schemas
 from tidewater.operators import prices as price_ops
 from tidewater.operators import stations as station_ops
@@ -69,7 +70,7 @@ def test_incremental_load_equals_batch_load_across_restarts(spark, data_root, sc
         price_stream.start(spark, stream, exchanges, id_map, out).awaitTermination()
     got = spark.read.parquet(f"{out}/security_prices").collect()
     expected = price_ops.load_prices(readers.with_price_date(quotes), exchanges, id_map).collect()
-    assert collections.Counter(map(tuple, got)) == collections.Counter(map(tuple, expected))
+    assert as_multiset(got) == as_multiset(expected)
     assert len(got) > 0
 
 
@@ -108,4 +109,4 @@ def test_stream_quarantine_equals_batch_quarantine(spark, data_root, scratch_dir
     streamed = maxima_stream.quarantined_lines(spark, f"{scratch_dir}/quarantine")
     batch = weather_jobs.observation_line_errors(spark, folder)
     assert collections.Counter((r.line, r.reason) for r in streamed.collect()) == \
-        collections.Counter(map(tuple, batch.collect()))
+        as_multiset(batch.collect())

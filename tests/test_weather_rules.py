@@ -11,6 +11,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import as_multiset
 from tidewater import schemas
 from tidewater.operators import observations as obs_ops
 from tidewater.operators import stations as station_ops
@@ -185,7 +186,7 @@ def test_one_pass_quarantine_keeps_every_bad_line(spark, data_root, scratch_dir)
     weather_jobs.yearly_max_dataset(spark, folder, out_dir=scratch_dir)
     written = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
     direct = weather_jobs.observation_line_errors(spark, folder).collect()
-    assert collections.Counter(map(tuple, written)) == collections.Counter(map(tuple, direct))
+    assert as_multiset(written) == as_multiset(direct)
     assert len(written) > 0
 
 
@@ -233,5 +234,5 @@ def test_plain_text_inputs_give_the_same_maxima(spark, data_root, scratch_dir):
     assert collections.Counter(r.line for r in from_text.collect()) == expected
     streamed = maxima_stream.yearly_max_stream(spark, scratch_dir, fmt="text",
                                                out_dir=f"{scratch_dir}/stream")
-    assert collections.Counter(map(tuple, streamed.collect())) == collections.Counter(
-        map(tuple, weather_jobs.yearly_max_dataset(spark, folder).collect()))
+    assert as_multiset(streamed.collect()) == as_multiset(
+        weather_jobs.yearly_max_dataset(spark, folder).collect())
