@@ -51,7 +51,19 @@ def shared_dir(spark: SparkSession) -> str:
     neither gets a fresh private folder; a cluster session without one is an
     error, because a machine-local folder is not visible to executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        sc = None
+    if sc is None:
+        # A remote (Connect) session: only its configuration is visible.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        if str(spark.conf.get("spark.master", "")).startswith("local"):
+            return tempfile.mkdtemp(prefix="tidewater-")
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if configured:
