@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
@@ -27,8 +27,10 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.store import read_table, stored
 
 BINS = 256
-BAND_ROWS = 7
-BANDS = BINS // BAND_ROWS
+BAND_ROWS = 6
+BANDS = 21
+# Documents are picked for a second reading by a bitmap of this many id classes.
+ID_CLASSES = 1 << 26
 # Two sets at the least similarity differ in about (1 - similarity) / 2 of the
 # sketch bits; this many standard deviations more are let through.
 SKETCH_DEVIATIONS = 6
@@ -111,9 +113,29 @@ def _sign(words: int):
     return run
 
 
-def _hash_sets(words: int):
+def _id_class() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(ID_CLASSES))
+
+
+def _id_bitmap(ids: DataFrame) -> bytes:
+    """Which id classes occur among ``ids``: at most ID_CLASSES bits, summed up by Spark."""
+    place = _id_class() + 1
+    held = bytearray(ID_CLASSES // 8)
+    for row in (ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+                .toLocalIterator()):
+        start = (row.part - 1) * len(row.bits)
+        held[start:start + len(row.bits)] = row.bits
+    return bytes(held)
+
+
+def _hash_sets(words: int, bitmap: bytes):
+    """Shingle sets of the documents whose id class is in the bitmap."""
     def run(batches):
+        held = np.frombuffer(bitmap, np.uint8)
         for batch in batches:
+            place = batch.column("id_class").to_numpy()
+            batch = batch.filter(pa.array((held[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = list(shingle_sets(batch, words))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()),
@@ -147,13 +169,17 @@ def _similar(percent: int):
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
+    """The pairs (a, b) of document ids whose full shingle sets are similar enough.
+
+    The texts are read again, but only the sets of documents in a pair move.
+    """
     pairs = stored(pairs.select("a", "b").distinct(), "near-pairs")
-    named = pairs.select(F.col("a").alias("doc_id")).unionByName(
-        pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
-                  .mapInArrow(_hash_sets(words), "doc_id long, shingles array<long>"),
-                  "near-sets")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                   "near-named")
+    sets = stored(docs.select("doc_id", "text", _id_class().alias("id_class"))
+                  .mapInArrow(_hash_sets(words, _id_bitmap(named)),
+                              "doc_id long, shingles array<long>")
+                  .join(named, "doc_id", "left_semi"), "near-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
@@ -188,14 +214,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("bucket", F.col("centre.id").alias("centre"), F.col("centre.n").alias("centre_n")),
         "near-centres")
     sizes_fit = f"100 * least(n, centre_n) >= {percent} * greatest(n, centre_n)"
-    star = (members.join(centres, "bucket").where(f"id != centre AND {sizes_fit}")
+    shared = stored(members.join(centres, "bucket"), "near-shared")
+    star = (shared.where(f"id != centre AND {sizes_fit}")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
     links = confirmed_links(docs, star, words, percent)
     groups = connected_components(links)
 
     # Second pass: buckets whose members still lie in different components.
-    placed = (members.join(centres.select("bucket"), "bucket", "left_semi")
-              .join(groups, F.col("id") == F.col("node"), "left")
+    placed = (shared.join(groups, F.col("id") == F.col("node"), "left")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
     open_buckets = (placed.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
