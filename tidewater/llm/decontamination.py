@@ -32,15 +32,6 @@ _WORD[ord("a"):ord("z") + 1] = True
 _WORD[128:] = True
 
 
-def winnowed(grams: np.ndarray, span: int) -> np.ndarray:
-    """Mark the grams that are the smallest of some ``span`` consecutive ones."""
-    if len(grams) < span:
-        return np.zeros(len(grams), bool)
-    lowest = np.zeros(len(grams) + span - 1, np.uint64)
-    lowest[span - 1:len(grams)] = ta.window_minimum(grams, span)
-    return ~ta.window_minimum(~lowest, span) == grams
-
-
 def _gram_starts(words: ta.Words, grams: np.ndarray, width: int) -> np.ndarray:
     """Mark the grams whose ``width`` words lie in one text."""
     text_end = np.repeat(words.rows[1:], np.diff(words.rows))[:len(grams)]
@@ -57,7 +48,7 @@ def fingerprints(words: ta.Words, window: int,
     """
     gram = min(GRAM, window)
     grams = ta.gram_hashes(words.hashes, gram)
-    at = np.flatnonzero(winnowed(grams, window - gram + 1) & _gram_starts(words, grams, gram))
+    at = np.flatnonzero(ta.winnowed(grams, window - gram + 1) & _gram_starts(words, grams, gram))
     found = [(at, grams[at], np.zeros(len(at), np.int64))]
     for length in short:
         grams = ta.gram_hashes(words.hashes, length)

@@ -1,7 +1,272 @@
-"""Find text that repeats byte for byte."""
+"""Cut out text that repeats byte for byte, whatever its borders.
+
+A string of LEAST bytes belongs to the smallest hash among the 36-byte grams in
+it, so equal strings belong to equal hashes.  Consecutive strings with one owner
+form a stretch.  Most stretches occur once and are done; whole copies of an earlier
+stretch are removed outright.
+
+What is left are stretches that share an owner but differ, around the ends of
+copied passages.  Those of one owner get an enhanced suffix array: their suffixes in
+order, with the length of the prefix that neighbours share.  A stack scan of those
+lengths gives the tree of common-prefix intervals.  An interval whose occurrences
+follow different bytes cannot be extended to the left either: it is a maximal
+repeat, and all its occurrences but the earliest are removed.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidewater.llm import text_arrays as ta
+from tidewater.llm.store import read_table, stored
+
+LEAST = 100                  # bytes that a repeat has at least
+GRAM = 36
+WINDOW = LEAST - GRAM + 1    # grams in a string of LEAST bytes
+PLACE_CLASSES = 1 << 26      # bits that pick the stretches to read again
+ARRAY_STRETCHES = 2000       # owners with more different stretches are compared by Spark
+
+
+class Repeat(NamedTuple):
+    length: int
+    places: list[tuple[int, int]]    # (text, start) of every occurrence
+
+
+def _shared(left: bytes, right: bytes) -> int:
+    """Length of the common prefix."""
+    low, high = 0, min(len(left), len(right))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if left[:middle] == right[:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def maximal_repeats(texts: list[bytes], least: int = LEAST) -> list[Repeat]:
+    """All maximal repeats of ``least`` bytes or more, each with all its occurrences.
+
+    Suffixes are compared over twice ``least`` bytes; a longer repeat comes as
+    overlapping ones of that length.
+    """
+    depth = 2 * least
+    suffixes = sorted((text[start:start + depth], number, start)
+                      for number, text in enumerate(texts)
+                      for start in range(len(text) - least + 1))
+    found = []
+    open_intervals: list[list] = []      # shared length, first suffix, bytes to the left
+
+    def left_byte(at: int):
+        _, number, start = suffixes[at]
+        return texts[number][start - 1] if start else (number,)
+
+    for at in range(1, len(suffixes) + 1):
+        shared = _shared(suffixes[at - 1][0], suffixes[at][0]) if at < len(suffixes) else 0
+        if shared < least:
+            shared = 0
+        first, lefts = at - 1, {left_byte(at - 1)}
+        while open_intervals and open_intervals[-1][0] > shared:
+            length, first, inside = open_intervals.pop()
+            lefts |= inside
+            if len(lefts) > 1 or length == depth:
+                found.append(Repeat(length, [suffix[1:] for suffix in suffixes[first:at]]))
+        if shared:
+            if open_intervals and open_intervals[-1][0] == shared:
+                open_intervals[-1][2].update(lefts)
+            else:
+                open_intervals.append([shared, first, lefts])
+    return found
+
+
+class Stretches(NamedTuple):
+    text: np.ndarray        # number of the text
+    first: np.ndarray       # where its first and last string of LEAST bytes start
+    last: np.ndarray
+    owner: np.ndarray       # smallest gram hash of each of these strings
+    content: np.ndarray     # hash of all its bytes
+    repeats: np.ndarray     # whether it may hold a string twice
+    data: np.ndarray
+    offsets: np.ndarray
+
+
+def _stretches(chunk: pa.RecordBatch) -> Stretches:
+    data, offsets = ta.text_bytes(chunk.column("text"))
+    grams = ta.rolling_hashes(data, GRAM)
+    owners = ta.window_minimum(grams, WINDOW) if len(data) >= LEAST else np.empty(0, np.uint64)
+    starts = np.arange(len(owners))
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    inside = starts + LEAST <= offsets[text + 1]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (owners[1:] != owners[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(begins)
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    last = np.flatnonzero(ends)
+    content = ta.span_hashes(data, first, last + LEAST)
+
+    # A stretch with its owner at several places may repeat within itself.
+    chosen = np.flatnonzero(ta.winnowed(grams, WINDOW))
+    values, number = np.unique(grams[chosen], return_inverse=True)
+    places = np.sort(number * len(grams) + chosen)
+    own = np.searchsorted(values, owners[first]) * len(grams)
+    repeats = (np.searchsorted(places, own + last + WINDOW)
+               - np.searchsorted(places, own + first)) > 1
+    return Stretches(text[first], first, last, owners[first], content, repeats, data, offsets)
+
+
+def _find_stretches(batches):
+    for batch in batches:
+        for chunk in ta.text_chunks(batch, "text"):
+            text, first, last, owner, content, repeats, _, offsets = _stretches(chunk)
+            yield pa.RecordBatch.from_arrays([
+                chunk.column("doc_id").cast(pa.int64()).take(pa.array(text)),
+                pa.array((first - offsets[text]).astype(np.int32)),
+                pa.array((last - offsets[text]).astype(np.int32)),
+                ta.as_longs(owner), ta.as_longs(content), pa.array(repeats)],
+                names=["doc_id", "first", "last", "owner", "content", "repeats"])
+
+
+def _read_stretches(bitmap: bytes):
+    """The bytes of the stretches whose place class is in the bitmap."""
+    def run(batches):
+        held = np.frombuffer(bitmap, np.uint8)
+        for batch in batches:
+            for chunk in ta.text_chunks(batch, "text"):
+                text, first, last, owner, content, _, data, offsets = _stretches(chunk)
+                ids = chunk.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)[text]
+                start = first - offsets[text]
+                place = (content.view(np.int64) ^ ids ^ (start << 20)) & (PLACE_CLASSES - 1)
+                keep = np.flatnonzero(held[place >> 3] >> (place & 7) & 1)
+                whole = data.tobytes()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids[keep]), pa.array(start[keep].astype(np.int32)),
+                    ta.as_longs(owner[keep]),
+                    pa.array([whole[a:b + LEAST] for a, b in
+                              zip(first[keep].tolist(), last[keep].tolist(), strict=True)],
+                             pa.binary())], names=["doc_id", "first", "owner", "bytes"])
+    return run
+
+
+_SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+
+
+def _later_copies(stretches: pa.Table) -> pa.Table:
+    """What the maximal repeats of one owner's stretches remove."""
+    ids, firsts, texts = (stretches.column(c).to_pylist() for c in ("doc_id", "first", "bytes"))
+    spans = set()
+    for repeat in maximal_repeats(texts):
+        places = sorted((ids[text], firsts[text] + start) for text, start in repeat.places)
+        spans.update((doc, start, start + repeat.length)
+                     for doc, start in places if (doc, start) != places[0])
+    return pa.Table.from_arrays([pa.array(column) for column in zip(*spans, strict=True)]
+                                or [[], [], []], schema=_SPANS)
+
+
+def _strings(batches):
+    """Every string of LEAST bytes in the stretches, as a hash with its place."""
+    for batch in batches:
+        for chunk in ta.text_chunks(batch, "bytes"):
+            data, offsets = ta.text_bytes(chunk.column("bytes"))
+            hashes = ta.rolling_hashes(data, LEAST)
+            start = np.arange(len(hashes))
+            row = np.searchsorted(offsets, start, side="right") - 1
+            keep = start + LEAST <= offsets[row + 1]
+            start, row = start[keep], row[keep]
+            first = chunk.column("first").to_numpy()[row] + start - offsets[row]
+            yield pa.RecordBatch.from_arrays([
+                chunk.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)),
+                ta.as_longs(hashes[keep])], names=["doc_id", "start", "string"])
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Byte spans (doc_id, start, end) covered by strings that also start earlier.
+
+    Spans of a document may overlap or repeat.
+    """
+    runs = docs.mapInArrow(_find_stretches, "doc_id long, first int, last int, owner long, "
+                           "content long, repeats boolean")
+    by_owner = Window.partitionBy("owner")
+    same = Window.partitionBy("owner", "content").orderBy("doc_id", "first")
+    # One shuffle by owner serves both windows.
+    marked = stored(
+        runs.repartition("owner").withColumn("copy", F.row_number().over(same))
+        .withColumn("different", F.count_if(F.col("copy") == 1).over(by_owner))
+        .where("copy > 1 OR different > 1 OR repeats"), "text-stretches")
+    copies = marked.where("copy > 1").select(
+        "doc_id", F.col("first").alias("start"), (F.col("last") + LEAST).alias("end"))
+
+    place = F.expr(f"((content ^ doc_id ^ shiftleft(bigint(first), 20)) & {PLACE_CLASSES - 1}) + 1")
+    bitmap = bytearray(PLACE_CLASSES // 8)
+    for row in (marked.where("copy = 1").groupBy(F.bitmap_bucket_number(place).alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+                .toLocalIterator()):
+        start = (row.part - 1) * len(row.bits)
+        bitmap[start:start + len(row.bits)] = row.bits
+    edges = stored(docs.mapInArrow(_read_stretches(bytes(bitmap)),
+                                   "doc_id long, first int, owner long, bytes binary"),
+                   "text-edges")
+    many = stored(edges.groupBy("owner").count().where(f"count > {ARRAY_STRETCHES}")
+                  .select("owner"), "text-owners")
+    repeats = (edges.join(many, "owner", "left_anti").groupBy("owner")
+               .applyInArrow(_later_copies, "doc_id long, start int, end int"))
+    strings = (edges.join(many, "owner", "left_semi").select("doc_id", "first", "bytes")
+               .mapInArrow(_strings, "doc_id long, start int, string long"))
+    strings = stored(strings, "text-strings")
+    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("earliest"),
+                                             F.count("*").alias("n")).where("n > 1")
+    common = (strings.join(stored(earliest, "text-earliest"), "string")
+              .where(F.struct("doc_id", "start") != F.col("earliest"))
+              .select("doc_id", "start", (F.col("start") + LEAST).alias("end")))
+    return copies.unionByName(repeats).unionByName(common)
+
+
+def _cut(batches):
+    for batch in batches:
+        rows = []
+        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+            data = (text.as_py() or "").encode("utf-8")
+            kept, removed, cuts, at = hashlib.sha256(), 0, 0, 0
+            reached = -1
+            for span in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
+                start, end = span
+                cuts += start > reached
+                kept.update(data[at:max(start, at)])
+                removed += max(0, end - max(start, reached))
+                at = reached = max(reached, end)
+            kept.update(data[at:])
+            rows.append((len(data), removed, cuts, kept.hexdigest()))
+        columns = zip(*rows, strict=True) if rows else [[], [], [], []]
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *map(pa.array, columns, kinds)],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def measure_repeats(docs: DataFrame) -> DataFrame:
+    """What removing repeated text leaves of every document.
+
+    ``docs`` needs doc_id (unique) and text; other columns are ignored.  A byte is
+    removed if a string of LEAST bytes over it also starts earlier: in a smaller
+    doc_id, or further up in the same document.  Returns doc_id, n_bytes, n_removed,
+    n_spans (removed runs) and kept_sha256 of the rest.  Null is an empty text;
+    texts under LEAST bytes lose nothing.
+    """
+    docs = docs.select("doc_id", "text")
+    spans = (repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return (docs.join(stored(spans, "text-spans"), F.col("doc_id") == F.col("_id"), "left")
+            .select("doc_id", "text", "spans")
+            .mapInArrow(_cut, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, "
+                        "n_removed long, n_spans long, kept_sha256 string"))
+
 
-def document_repeats(spark, data_dir):
-    raise NotImplementedError
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated text in every document of ``documents``."""
+    return measure_repeats(read_table(spark, data_dir, "documents"))

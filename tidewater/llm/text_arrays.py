@@ -123,6 +123,14 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[:size - width + 1])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    up, down = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive word hashes, in order."""
     count = len(hashes) - width + 1
@@ -145,6 +153,15 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return lowest
 
 
+def winnowed(grams: np.ndarray, span: int) -> np.ndarray:
+    """Mark the grams that are the smallest of some ``span`` consecutive ones."""
+    if len(grams) < span:
+        return np.zeros(len(grams), bool)
+    lowest = np.zeros(len(grams) + span - 1, np.uint64)
+    lowest[span - 1:len(grams)] = window_minimum(grams, span)
+    return ~window_minimum(~lowest, span) == grams
+
+
 def as_longs(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as a signed Arrow column."""
     return pa.array(values.view(np.int64))
