@@ -16,6 +16,8 @@ repeat, and all its occurrences but the earliest are removed.
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,14 +35,11 @@ PLACE_CLASSES = 1 << 26      # bits that pick the stretches to read again
 ARRAY_STRETCHES = 2000       # owners with more different stretches are compared by Spark
 
 
-class Repeat(NamedTuple):
-    length: int
-    places: list[tuple[int, int]]    # (text, start) of every occurrence
-
-
-def _shared(left: bytes, right: bytes) -> int:
-    """Length of the common prefix."""
-    low, high = 0, min(len(left), len(right))
+def _shared(left: bytes, right: bytes, least: int) -> int:
+    """Length of the common prefix, or 0 if it is under ``least``."""
+    if left[:least] != right[:least]:
+        return 0
+    low, high = least, min(len(left), len(right))
     while low < high:
         middle = (low + high + 1) // 2
         if left[:middle] == right[:middle]:
@@ -50,39 +49,44 @@ def _shared(left: bytes, right: bytes) -> int:
     return low
 
 
-def maximal_repeats(texts: list[bytes], least: int = LEAST) -> list[Repeat]:
-    """All maximal repeats of ``least`` bytes or more, each with all its occurrences.
+class SuffixArray:
+    """The suffixes of some texts in order, as far as repeats of ``least`` bytes need them.
 
     Suffixes are compared over twice ``least`` bytes; a longer repeat comes as
     overlapping ones of that length.
     """
-    depth = 2 * least
-    suffixes = sorted((text[start:start + depth], number, start)
-                      for number, text in enumerate(texts)
-                      for start in range(len(text) - least + 1))
-    found = []
-    open_intervals: list[list] = []      # shared length, first suffix, bytes to the left
-
-    def left_byte(at: int):
-        _, number, start = suffixes[at]
-        return texts[number][start - 1] if start else (number,)
-
-    for at in range(1, len(suffixes) + 1):
-        shared = _shared(suffixes[at - 1][0], suffixes[at][0]) if at < len(suffixes) else 0
-        if shared < least:
+
+    def __init__(self, texts: list[bytes], least: int = LEAST):
+        self.texts, self.least = texts, least
+        self.suffixes = sorted((text[start:start + 2 * least], number, start)
+                               for number, text in enumerate(texts)
+                               for start in range(len(text) - least + 1))
+
+    def _left(self, at: int) -> int:
+        """The byte before a suffix; where its text starts, a value of its own."""
+        _, number, start = self.suffixes[at]
+        return self.texts[number][start - 1] if start else -2 - number
+
+    def maximal_repeats(self) -> Iterator[tuple[int, int, int]]:
+        """Every maximal repeat as (length, first, end): its occurrences are
+        ``suffixes[first:end]``.  Longer repeats come before those that hold them.
+        """
+        stack: list[list[int]] = []      # length, first suffix, the byte to the left or -1
+        for at in range(len(self.suffixes)):
             shared = 0
-        first, lefts = at - 1, {left_byte(at - 1)}
-        while open_intervals and open_intervals[-1][0] > shared:
-            length, first, inside = open_intervals.pop()
-            lefts |= inside
-            if len(lefts) > 1 or length == depth:
-                found.append(Repeat(length, [suffix[1:] for suffix in suffixes[first:at]]))
-        if shared:
-            if open_intervals and open_intervals[-1][0] == shared:
-                open_intervals[-1][2].update(lefts)
-            else:
-                open_intervals.append([shared, first, lefts])
-    return found
+            if at + 1 < len(self.suffixes):
+                shared = _shared(self.suffixes[at][0], self.suffixes[at + 1][0], self.least)
+            first, left = at, self._left(at) if stack or shared else -1
+            while stack and stack[-1][0] > shared:
+                length, first, inside = stack.pop()
+                left = left if left == inside else -1
+                if left == -1 or length == 2 * self.least:
+                    yield length, first, at + 1
+            if shared and stack and stack[-1][0] == shared:
+                if stack[-1][2] != left:
+                    stack[-1][2] = -1
+            elif shared:
+                stack.append([shared, first, left])
 
 
 class Stretches(NamedTuple):
@@ -154,19 +158,44 @@ def _read_stretches(bitmap: bytes):
     return run
 
 
-_SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+def later_copies(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+    """Spans (doc_id, start, end) that maximal repeats of (doc_id, start, bytes) remove.
 
-
-def _later_copies(stretches: pa.Table) -> pa.Table:
-    """What the maximal repeats of one owner's stretches remove."""
-    ids, firsts, texts = (stretches.column(c).to_pylist() for c in ("doc_id", "first", "bytes"))
-    spans = set()
-    for repeat in maximal_repeats(texts):
-        places = sorted((ids[text], firsts[text] + start) for text, start in repeat.places)
-        spans.update((doc, start, start + repeat.length)
-                     for doc, start in places if (doc, start) != places[0])
-    return pa.Table.from_arrays([pa.array(column) for column in zip(*spans, strict=True)]
-                                or [[], [], []], schema=_SPANS)
+    Each occurrence is removed once, by the longest repeat in which it is not the
+    earliest; so one scan is enough however deep repeats are nested.
+    """
+    array = SuffixArray([stretch[2] for stretch in stretches])
+    waiting: list[tuple[int, int, int]] = []     # suffix, doc_id, start of those not yet removed
+    reached = 0
+    for length, first, end in array.maximal_repeats():
+        for at in range(max(first, reached), end):
+            _, number, start = array.suffixes[at]
+            waiting.append((at, stretches[number][0], stretches[number][1] + start))
+        reached = max(reached, end)
+        inside = len(waiting)
+        while inside and waiting[inside - 1][0] >= first:
+            inside -= 1
+        group = waiting[inside:]
+        del waiting[inside:]
+        earliest = min(group, key=lambda place: place[1:])
+        for place in group:
+            if place is not earliest:
+                yield place[1], place[2], place[2] + length
+        waiting.append(earliest)
+
+
+def _compare_owners(batches):
+    """``later_copies`` of each owner's stretches, which arrive sorted by owner."""
+    rows = (row for batch in batches
+            for row in zip(*(batch.column(name).to_pylist()
+                             for name in ("owner", "doc_id", "first", "bytes")), strict=True))
+    spans = (span for _, group in itertools.groupby(rows, key=lambda row: row[0])
+             for span in later_copies([row[1:] for row in group]))
+    while part := list(itertools.islice(spans, 100_000)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in
+             zip(zip(*part, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)],
+            names=["doc_id", "start", "end"])
 
 
 def _strings(batches):
@@ -214,8 +243,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                    "text-edges")
     many = stored(edges.groupBy("owner").count().where(f"count > {ARRAY_STRETCHES}")
                   .select("owner"), "text-owners")
-    repeats = (edges.join(many, "owner", "left_anti").groupBy("owner")
-               .applyInArrow(_later_copies, "doc_id long, start int, end int"))
+    repeats = (edges.join(many, "owner", "left_anti").repartition("owner")
+               .sortWithinPartitions("owner")
+               .mapInArrow(_compare_owners, "doc_id long, start int, end int"))
     strings = (edges.join(many, "owner", "left_semi").select("doc_id", "first", "bytes")
                .mapInArrow(_strings, "doc_id long, start int, string long"))
     strings = stored(strings, "text-strings")
