@@ -168,7 +168,7 @@ def later_copies(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
     waiting: list[tuple[int, int, int]] = []     # suffix, doc_id, start of those not yet removed
     reached = 0
     for length, first, end in array.maximal_repeats():
-        for at in range(max(first, reached), end):
+        for at in range(reached, end):
             _, number, start = array.suffixes[at]
             waiting.append((at, stretches[number][0], stretches[number][1] + start))
         reached = max(reached, end)
