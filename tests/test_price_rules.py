@@ -16,7 +16,8 @@ from tests.conftest import as_multiset
 from tidewater import schemas
 from tidewater.operators import identifiers as id_ops
 from tidewater.operators import prices as price_ops
-from tidewater.sources import readers
+from tidewater.plans import prices as price_jobs
+from tidewater.sources import readers, sinks
 
 EXCHANGES = [(1, "MAIN", "US"), (2, "ALT", "US"), (3, "MAIN", "GB")]
 
@@ -245,3 +246,15 @@ def test_jobs_share_a_stored_timeline(spark, data_root, scratch_dir):
         as_multiset(own.collect())
     summary = price_jobs.price_resolution_summary(spark, folder, timeline=timeline).first()
     assert summary.outputRows == own.count()
+
+
+def test_repaired_map_is_the_same_in_every_format(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    expected = price_jobs.extend_ids(spark, folder)
+    for fmt in ("csv", "json", "orc"):
+        for table in ("price_quotes", "exchanges", "external_ids"):
+            stored = spark.read.parquet(f"{folder}/{table}.parquet")
+            sinks.write_table(stored, f"{scratch_dir}/{fmt}/{table}.{fmt}", fmt)
+        got = price_jobs.extend_ids(spark, f"{scratch_dir}/{fmt}", fmt)
+        assert got.dtypes == expected.dtypes
+        assert as_multiset(got.collect()) == as_multiset(expected.collect())

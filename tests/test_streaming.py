@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_weather_rules import STATION_LINES, lines, observation_line
@@ -101,6 +102,30 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]
 
 
+def _fold(spark, scratch_dir, batch_id, *rows):
+    stations = station_ops.parse_stations(lines(spark, STATION_LINES))
+    maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima", f"{scratch_dir}/updates")(
+        spark.createDataFrame(rows, "stationName string, year int, stationMax double"), batch_id)
+
+
+def test_half_written_attempt_is_never_read(spark, scratch_dir):
+    _fold(spark, scratch_dir, 0, ("100010 99999", 2016, 50.0), ("200010 99999", 2016, 80.0))
+    # What a failed attempt left: one group of two, first by name, without a commit record.
+    spark.createDataFrame([(2016, "NO", 50.0)], schemas.MAXIMA).write.parquet(
+        f"{scratch_dir}/maxima/version=0/attempt=a0")
+    _fold(spark, scratch_dir, 1, ("100020 99999", 2016, 60.0))
+    final = sorted(tuple(r) for r in
+                   maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").collect())
+    assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]
+
+
+def test_missing_previous_version_is_an_error(spark, scratch_dir):
+    _fold(spark, scratch_dir, 0, ("100010 99999", 2016, 50.0))
+    with pytest.raises(RuntimeError, match="version 1 .* is missing"):
+        _fold(spark, scratch_dir, 2, ("200010 99999", 2016, 80.0))
+    assert maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").count() == 1
+
+
 def test_stream_quarantine_equals_batch_quarantine(spark, data_root, scratch_dir):
     from tidewater.plans import weather as weather_jobs
 

@@ -236,3 +236,21 @@ def test_plain_text_inputs_give_the_same_maxima(spark, data_root, scratch_dir):
                                                out_dir=f"{scratch_dir}/stream")
     assert as_multiset(streamed.collect()) == as_multiset(
         weather_jobs.yearly_max_dataset(spark, folder).collect())
+
+
+def test_sql_job_registers_the_observations_themselves(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    weather_jobs.yearly_max_sql(spark, folder, out_dir=scratch_dir + "/out")
+    assert spark.table("observations").count() == \
+        weather_jobs.parse_observations(spark, folder).count()
+
+
+def test_existing_target_is_noticed_before_anything_is_written(spark, data_root, scratch_dir):
+    import os
+
+    os.makedirs(f"{scratch_dir}/maxima")
+    for job in (weather_jobs.yearly_max_sql, weather_jobs.yearly_max_dataset,
+                weather_jobs.yearly_max_text):
+        with pytest.raises(FileExistsError, match="already exists"):
+            job(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
+    assert os.listdir(scratch_dir) == ["maxima"]

@@ -71,6 +71,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding one table per name")
     parser.add_argument("--format", default="parquet", help="format of the input tables")
+    parser.add_argument("--station-format", default=None,
+                        help="format of the station list, where it differs from the readings'")
     parser.add_argument("--out", help="output folder (must not exist for non-sink jobs)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     return parser.parse_args(argv)
@@ -80,7 +82,12 @@ def run(spark, args: argparse.Namespace):
     """Run the job named in ``args``; returns its result DataFrame."""
     job = JOBS[args.job]
     options = {"fmt": args.format}
-    writes = "out_dir" in inspect.signature(job).parameters
+    accepted = inspect.signature(job).parameters
+    if args.station_format and "station_fmt" not in accepted:
+        raise SystemExit(f"{args.job} takes no --station-format")
+    if args.station_format:
+        options["station_fmt"] = args.station_format
+    writes = "out_dir" in accepted
     if writes and args.out:
         options["out_dir"] = args.out
     result = job(spark, args.data_dir, **options)

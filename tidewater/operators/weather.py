@@ -56,23 +56,21 @@ def yearly_maxima_of_stations(per_station: DataFrame, stations: DataFrame) -> Da
             .agg(F.max("m.stationMax").alias("maxTemp")))
 
 
-# Spark SQL over the views ``observations`` and ``stations``: a comma join on
-# the station key, grouped by year and country.
+# Spark SQL over the views ``observations`` and ``stations``: the largest reading per
+# station and year first, then a comma join on the station key, grouped by year
+# and country.
 YEARLY_MAXIMA_SPARK_SQL = """
-SELECT o.year AS year, s.country AS country, max(o.temperature) AS maxTemp
-FROM observations o, stations s
-WHERE o.stationName = s.stationName
-GROUP BY o.year, s.country
+SELECT m.year AS year, s.country AS country, max(m.stationMax) AS maxTemp
+FROM (SELECT stationName, year, max(temperature) AS stationMax
+      FROM observations GROUP BY stationName, year) m, stations s
+WHERE m.stationName = s.stationName
+GROUP BY m.year, s.country
 """
 
 
 def yearly_maxima_sql(spark: SparkSession, observations: DataFrame,
                       stations: DataFrame) -> DataFrame:
-    """The same maxima through SQL over named session views.
-
-    ``observations`` may be the readings themselves or, as the jobs pass them,
-    each station's yearly maximum reading: the maximum of maxima is the same.
-    """
+    """The same maxima through SQL over the session views ``observations`` and ``stations``."""
     observations.createOrReplaceTempView("observations")
     stations.createOrReplaceTempView("stations")
     return spark.sql(YEARLY_MAXIMA_SPARK_SQL)

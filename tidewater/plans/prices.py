@@ -100,7 +100,7 @@ def extend_ids(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     repaired = price_ops.extend_ids(id_map, revival_candidates(spark, data_dir, fmt))
     path = f"{_out(spark, out_dir, 'extend_ids')}/external_ids_repaired.{fmt}"
     sinks.write_table(repaired, path, fmt)
-    return spark.read.format(fmt).load(path)
+    return spark.read.schema(repaired.schema).format(fmt).load(path)
 
 
 def _timeline_for(spark: SparkSession, id_map: DataFrame,
@@ -159,7 +159,6 @@ def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet"
                         timeline: DataFrame | None = None) -> DataFrame:
     """``load_prices`` in the batch-dependent repeat mode (see ``resolve_with_repeats``)."""
     out = _out(spark, out_dir, "load_prices_repeats")
-    read_securities(spark, data_dir, fmt)
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices_repeats(read_prices(spark, data_dir, fmt),
                                          read_exchanges(spark, data_dir, fmt),
@@ -176,8 +175,12 @@ def revived_identifier_usage(spark: SparkSession, data_dir: str, fmt: str = "par
 
 
 def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Run the price load and report securities priced twice or more for one day and type."""
-    return price_ops.repeated_security_prices(load_prices(spark, data_dir, fmt))
+    """Securities that a price load would price twice or more for one day and type."""
+    id_map = read_external_ids(spark, data_dir, fmt)
+    rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
+                                 read_exchanges(spark, data_dir, fmt), id_map,
+                                 stored_timeline(spark, id_map))
+    return price_ops.repeated_security_prices(rows)
 
 
 def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet",

@@ -123,6 +123,7 @@ def station_year_coverage(spark: SparkSession, data_dir: str, fmt: str = "parque
 def _text_maxima(spark: SparkSession, data_dir: str, header_rule: str, out_dir: str | None,
                  job: str, fmt: str) -> DataFrame:
     out = _out(spark, out_dir, job)
+    sinks.require_absent(spark, f"{out}/maxima")
     per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt, header_rule)
     maxima = weather_ops.yearly_maxima_of_stations(per_station, stations(spark, data_dir, fmt))
     lines_path = f"{out}/maxima"
@@ -169,9 +170,10 @@ def yearly_max_sql(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     """Yearly maxima through SQL over the views ``observations`` and ``stations``,
     written as headerless CSV in one file (fails if the target exists)."""
     out = _out(spark, out_dir, "yearly_max_sql")
-    per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt)
-    observations = per_station.withColumnRenamed("stationMax", "temperature")
-    maxima = weather_ops.yearly_maxima_sql(spark, observations, stations(spark, data_dir, fmt))
+    sinks.require_absent(spark, f"{out}/maxima")
+    sinks.write_table(observation_line_errors(spark, data_dir, fmt), f"{out}/quarantine")
+    maxima = weather_ops.yearly_maxima_sql(spark, parse_observations(spark, data_dir, fmt),
+                                           stations(spark, data_dir, fmt))
     return _finish_csv(maxima, out)
 
 
@@ -179,6 +181,7 @@ def yearly_max_dataset(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                        out_dir: str | None = None) -> DataFrame:
     """Yearly maxima through DataFrame operations, written as headerless CSV in one file."""
     out = _out(spark, out_dir, "yearly_max_dataset")
+    sinks.require_absent(spark, f"{out}/maxima")
     per_station = station_maxima_and_quarantine(spark, data_dir, out, fmt)
     maxima = weather_ops.yearly_maxima_of_stations(per_station, stations(spark, data_dir, fmt))
     return _finish_csv(maxima, out)
@@ -189,6 +192,7 @@ def yearly_max_typed(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     """Yearly maxima from typed readings in format ``fmt``, sorted by year (nulls
     first) and country, written as headerless CSV in one file."""
     out = _out(spark, out_dir, "yearly_max_typed")
+    sinks.require_absent(spark, f"{out}/maxima")
     readings = read_typed_observations(spark, data_dir, fmt)
     maxima = weather_ops.yearly_maxima(readings, stations(spark, data_dir, station_fmt))
     ordered = maxima.orderBy(F.col("year").asc_nulls_first(), F.col("country").asc_nulls_first())

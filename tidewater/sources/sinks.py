@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if ``path`` exists, before a job starts to read its input."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise FileExistsError(f"{path} already exists")
 
 
 def write_single_text(lines: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:

@@ -16,10 +16,11 @@ are ordinary keys, no reading is ever late and no watermark is needed.  It is
 versioned by batch id (``<table>/version=<id>``); update rows and quarantined
 lines are stored per batch id.  Version *n* is built only from version *n-1*
 and batch *n*, and a batch replayed after a failure sees the same input, so
-every attempt of a batch writes the same rows.  Each attempt writes fresh
-``attempt=`` folders and readers use the first committed one, so nothing is
-ever overwritten or removed and, with the checkpoint, each batch counts
-exactly once.
+every attempt of a batch writes the same rows.  Each attempt writes a fresh
+``attempt=`` folder and, once its data is complete, a commit record that names it.
+Readers only use attempts with a record, so what a failure left half-written is
+never seen, nothing is overwritten or removed and, with the checkpoint, each batch
+counts exactly once.
 """
 
 from __future__ import annotations
@@ -39,55 +40,63 @@ from tidewater.sources import readers
 GROUP = ["year", "country"]
 
 
-def _attempt_folder(root: str, key: str, value: int) -> str:
-    """A fresh folder for one attempt at writing ``key=value`` under ``root``."""
-    return f"{root}/{key}={value}/attempt=a{uuid.uuid4().hex}"
+def _write_attempt(rows: DataFrame, root: str, key: str, value: int) -> str:
+    """Write one attempt at ``key=value`` under ``root``, then its commit record."""
+    attempt = f"a{uuid.uuid4().hex}"
+    path = f"{root}/{key}={value}/attempt={attempt}"
+    rows.write.mode("errorifexists").parquet(path)
+    record = rows.sparkSession.createDataFrame([(attempt,)], "attempt string")
+    record.coalesce(1).write.mode("append").parquet(f"{_commits(root)}/{key}={value}")
+    return path
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+def _commits(root: str) -> str:
+    return f"{root}-commits"
 
 
-def _first_attempt(rows: DataFrame) -> DataFrame:
-    first = rows.agg(F.min("attempt")).first()[0]
-    return rows.where(F.col("attempt") == first)
+def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    """Version ``version`` of a versioned maxima table, or None if it was never written.
+    """Version ``version`` of a versioned maxima table, or None before the first one.
 
-    Only that version's folder is listed, so the cost per batch does not grow
-    with the number of versions kept.
+    Only that version's folders are listed, so the cost per batch does not grow
+    with the number of versions kept.  A version without a commit record is an
+    error: going on without it would lose every group that it holds.
     """
     if version < 0:
         return None
-    rows = _committed(spark, f"{table_dir}/version={version}")
-    if rows is None or rows.isEmpty():
-        return None
-    return _first_attempt(rows).select(*schemas.MAXIMA.fieldNames())
+    records = _read_existing(spark, f"{_commits(table_dir)}/version={version}")
+    if records is None:
+        raise RuntimeError(f"version {version} of {table_dir} is missing; restore it, or start "
+                           "again with a new output folder")
+    attempt = records.agg(F.min("attempt")).first()[0]
+    return spark.read.schema(schemas.MAXIMA).parquet(
+        f"{table_dir}/version={version}/attempt={attempt}")
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a versioned maxima table (empty if none exists)."""
-    table = _committed(spark, table_dir)
-    newest = table.agg(F.max("version")).first()[0] if table is not None else None
-    if newest is None:
+    """The newest committed version of a versioned maxima table (empty if none exists)."""
+    records = _read_existing(spark, _commits(table_dir))
+    if records is None:
         return spark.createDataFrame([], schemas.MAXIMA)
-    return _first_attempt(table.where(F.col("version") == newest)).select(
-        *schemas.MAXIMA.fieldNames())
+    return read_version(spark, table_dir, records.agg(F.max("version")).first()[0])
 
 
 def _per_batch(spark: SparkSession, root: str, columns: list[str], empty: str) -> DataFrame:
-    """Rows stored per batch id under ``root``, first committed attempt of each batch."""
-    stored = _committed(spark, root)
-    if stored is None:
+    """Rows stored per batch id under ``root``, one committed attempt of each batch."""
+    records = _read_existing(spark, _commits(root))
+    if records is None:
         return spark.createDataFrame([], empty)
-    first = stored.groupBy("batchId").agg(F.min("attempt").alias("_first"))
-    return (stored.join(first, "batchId")
-            .where(F.col("attempt") == F.col("_first"))
+    chosen = records.groupBy("batchId").agg(F.min("attempt").alias("attempt"))
+    return (spark.read.parquet(root).join(chosen, ["batchId", "attempt"])
             .select(F.col("batchId").cast("long").alias("batchId"), *columns))
 
 
@@ -126,15 +135,14 @@ def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
             updates = (touched.alias("u").join(previous.alias("p"), same, "left")
                        .select("u.year", "u.country",
                                F.greatest("u.maxTemp", "p.maxTemp").alias("maxTemp")))
-        written = _attempt_folder(updates_dir, "batchId", batch_id)
-        updates.write.mode("errorifexists").parquet(written)
+        written = _write_attempt(updates, updates_dir, "batchId", batch_id)
         updates = spark.read.schema(schemas.MAXIMA).parquet(written)
         if previous is None:
             merged = updates
         else:
             kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
             merged = kept.unionByName(updates)
-        merged.write.mode("errorifexists").parquet(_attempt_folder(table_dir, "version", batch_id))
+        _write_attempt(merged, table_dir, "version", batch_id)
     return handle
 
 
@@ -144,11 +152,11 @@ def fold_lines(stations: DataFrame, out_dir: str, header_rule: str = obs_ops.PRE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summary_path = _attempt_folder(f"{out_dir}/summaries", "batchId", batch_id)
-        obs_ops.line_summary(batch, header_rule).write.mode("errorifexists").parquet(summary_path)
+        summary_path = _write_attempt(obs_ops.line_summary(batch, header_rule),
+                                      f"{out_dir}/summaries", "batchId", batch_id)
         summary = spark.read.parquet(summary_path)
-        (obs_ops.summary_line_errors(summary).write.mode("errorifexists")
-         .parquet(_attempt_folder(f"{out_dir}/quarantine", "batchId", batch_id)))
+        _write_attempt(obs_ops.summary_line_errors(summary), f"{out_dir}/quarantine", "batchId",
+                       batch_id)
         upsert(obs_ops.summary_station_maxima(summary), batch_id)
     return handle
 
