@@ -35,7 +35,10 @@ def sentence(seed, words=60):
 ODD = [None, "", "   ", "\n\n", "é", "word", "word", "Aa " * 3000]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("listed", [near_duplicates.LISTED_PAIRS, 1])    # 1: all in blocks
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, listed):
+    monkeypatch.setattr(near_duplicates, "LISTED_PAIRS", listed)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
     base = sentence(1, 80).split()
     texts = [*ODD, *(" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in range(0, 80, 8)),
              " ".join(base).upper(), sentence(2), sentence(2) + " more"]

@@ -10,11 +10,13 @@ Within a bucket only a star is compared: every member with one centre, so a
 bucket of n texts costs n comparisons, not n².  Links are confirmed on the full
 shingle sets.  Members of a bucket that are still unconnected afterwards are
 compared in a second pass, between different components only, so no link inside
-a bucket is lost.  Equal shingle sets are one entry throughout.
+a bucket is lost.  Small buckets list those pairs; large ones are compared block by
+block inside tasks, which return only what connects components.  Equal shingle sets are one entry throughout.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,9 @@ from tidewater.llm.store import read_table, stored
 BINS = 256
 BAND_ROWS = 6
 BANDS = 21
+LISTED_PAIRS = 64     # larger buckets are compared in blocks, not as listed pairs
+BLOCK_SETS = 512
+COLUMNS = 1 << 14
 # Documents are picked for a second reading by a bitmap of this many id classes.
 ID_CLASSES = 1 << 26
 # Two sets at the least similarity differ in about (1 - similarity) / 2 of the
@@ -168,24 +173,92 @@ def _similar(percent: int):
     return run
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose full shingle sets are similar enough.
+def _component_links(sets: list[np.ndarray], components: np.ndarray,
+                     percent: int) -> list[tuple[int, int]]:
+    """One pair of similar sets for every two components that have any, by position."""
+    names, sizes = np.unique(components, return_counts=True)
+    few = np.flatnonzero(components != names[np.argmax(sizes)])
+    lengths = np.array([len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), lengths)
+    shared = np.zeros((len(few), len(sets)), np.float32)
+    for start in range(0, len(values) if len(few) else 0, COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[row[here], column[here] - start] = 1
+        shared += table[few] @ table.T
+    total = lengths[few][:, None] + lengths[None, :] - shared
+    left, right = np.nonzero((100 * shared >= percent * total)
+                             & (components[few][:, None] != components[None, :]))
+    left = few[left]
+    _, first = np.unique(np.stack([components[left], components[right]]), axis=1, return_index=True)
+    return [(int(left[i]), int(right[i])) for i in first]
+
+
+def _link_blocks(percent: int):
+    """Links between the components of each block pair, which arrive sorted."""
+    def run(batches):
+        rows = ((key, doc, component, shingles.values.to_numpy()) for batch in batches
+                for key, doc, component, shingles in zip(
+                    zip(*(batch.column(c).to_pylist() for c in ("bucket", "low", "high")),
+                        strict=True),
+                    batch.column("id").to_pylist(), batch.column("component").to_pylist(),
+                    batch.column("shingles"), strict=True))
+        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
+            _, ids, components, sets = zip(*group, strict=True)
+            links = [(ids[i], ids[j]) for i, j in
+                     _component_links(list(sets), np.array(components), percent)]
+            if links:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(side, pa.int64()) for side in zip(*links, strict=True)],
+                    names=["a", "b"])
+    return run
+
 
-    The texts are read again, but only the sets of documents in a pair move.
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents in ``ids`` (doc_id, distinct).
+
+    The texts are read again, but only the sets that are asked for move.
     """
-    pairs = stored(pairs.select("a", "b").distinct(), "near-pairs")
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                   "near-named")
-    sets = stored(docs.select("doc_id", "text", _id_class().alias("id_class"))
-                  .mapInArrow(_hash_sets(words, _id_bitmap(named)),
+    ids = stored(ids, "near-named")
+    return stored(docs.select("doc_id", "text", _id_class().alias("id_class"))
+                  .mapInArrow(_hash_sets(words, _id_bitmap(ids)),
                               "doc_id long, shingles array<long>")
-                  .join(named, "doc_id", "left_semi"), "near-sets")
+                  .join(ids, "doc_id", "left_semi"), "near-sets")
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
+    pairs = stored(pairs.select("a", "b").distinct(), "near-pairs")
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                    words)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
                   .mapInArrow(_similar(percent), "a long, b long"), "near-links")
 
 
+def links_in_large_buckets(docs: DataFrame, members: DataFrame, words: int,
+                           percent: int) -> DataFrame:
+    """Links between components of buckets that are too large to list their pairs.
+
+    ``members`` has bucket, id, component and members (the bucket's size).  A
+    bucket is dealt into blocks; every two blocks are compared in one task as a
+    matrix product, which returns one link per pair of components.
+    """
+    sets = _sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), words)
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return stored(
+        members.withColumn("blocks", blocks).withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", "id", "component", F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"))
+        .join(sets.withColumnRenamed("doc_id", "id"), "id")
+        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_link_blocks(percent), "a long, b long"), "near-block-links")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles.
 
@@ -223,11 +296,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Second pass: buckets whose members still lie in different components.
     placed = (shared.join(groups, F.col("id") == F.col("node"), "left")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
-    open_buckets = (placed.groupBy("bucket")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low < high").select("bucket"))
+    open_buckets = stored(placed.groupBy("bucket")
+                          .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                               F.count("*").alias("members"))
+                          .where("low < high").select("bucket", "members"), "near-open-buckets")
+    open_members = placed.join(open_buckets, "bucket")
+    large = links_in_large_buckets(docs, open_members.where(f"members > {LISTED_PAIRS}"),
+                                   words, percent)
     sketches = distinct.select(F.col("doc_id").alias("id"), "sketch")
-    open_members = stored(placed.join(open_buckets, "bucket", "left_semi").join(sketches, "id"),
+    open_members = stored(open_members.where(f"members <= {LISTED_PAIRS}").join(sketches, "id"),
                           "near-open")
     differing = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(BINS // 64))
     share = (100 - percent) / 200
@@ -238,7 +315,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         f" AND (least(l.n, r.n) < {BINS // 4} OR {differing} <= {most:.0f})"))
         .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
         .distinct().join(stored(star.distinct(), "near-stars"), ["a", "b"], "left_anti"))
-    more = confirmed_links(docs, across, words, percent)
+    more = confirmed_links(docs, across, words, percent).unionByName(large)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
