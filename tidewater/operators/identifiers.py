@@ -49,8 +49,8 @@ def with_superseded_flag(id_map: DataFrame) -> DataFrame:
     one's end.  Comparisons with null are false.
 
     The latest start per security is an aggregation combined map-side, joined
-    back on the security key, so a security with very many mappings is never
-    gathered into one task.
+    back on the security key.  That join puts all mappings of one security into
+    one task; their number depends on the map alone, not on the quotes.
     """
     mappings = usable_mappings(id_map)
     latest = (mappings.groupBy(*SECURITY)
