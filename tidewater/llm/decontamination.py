@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
+from tidewater.llm.named_documents import join_named
 from tidewater.llm.store import read_table, stored
 
 GRAM = 5
@@ -184,9 +185,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a passage of a benchmark item."""
     hit = (contaminated_documents(docs, benchmark, window).where("contaminated")
-           .select(F.col("doc_id").alias("_hit_id")))
-    return docs.join(stored(hit, "benchmark-hits"), F.col("doc_id") == F.col("_hit_id"),
-                     "left_anti")
+           .select(F.col("doc_id").alias("_id")))
+    return join_named(docs, stored(hit, "benchmark-hits"), F.col("doc_id") == F.col("_id"),
+                      "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.named_documents import join_named
 from tidewater.llm.store import read_table, stored
 
 LEAST_WORDS = 50
@@ -97,8 +98,8 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
         NOT exists(_cuts, cut -> i BETWEEN cut.first_line AND cut.last_line)), '\\n')""")
     cut = F.col("_cuts").isNotNull()
     removed = F.expr("aggregate(_cuts, 0, (n, cut) -> n + cut.last_line - cut.first_line + 1)")
-    found = docs.drop("removed_lines").join(
-        stored(cuts, "line-cuts"),
+    found = join_named(
+        docs.drop("removed_lines"), stored(cuts, "line-cuts"),
         (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     found = (found.withColumn("removed_lines", F.coalesce(removed, F.lit(0)))
              .withColumn("text", F.when(cut, kept).otherwise(F.col("text"))))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
 from tidewater.llm.components import connected_components
+from tidewater.llm.named_documents import join_named
 from tidewater.llm.store import read_table, stored
 
 BINS = 256
@@ -331,9 +332,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group (that of smallest doc_id)."""
     copies = (near_duplicate_groups(docs, words, percent).where("NOT kept")
-              .select(F.col("doc_id").alias("_copy_id")))
-    return docs.join(stored(copies, "near-copies"), F.col("doc_id") == F.col("_copy_id"),
-                     "left_anti")
+              .select(F.col("doc_id").alias("_id")))
+    return join_named(docs, stored(copies, "near-copies"), F.col("doc_id") == F.col("_id"),
+                      "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

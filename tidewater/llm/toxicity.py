@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
+from tidewater.llm.named_documents import join_named
 from tidewater.llm.store import read_table, stored
 
 FEATURES = 1 << 18          # word hash classes; bounds the model at 1 MB
@@ -282,8 +283,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those scored 0.5 or more by a model fitted on the labelled ones."""
     model = fit_toxicity(docs, labels.where(~is_held_out(5, 0)))
     toxic = score_toxicity(docs, model).where("score >= 0.5").select(
-        F.col("doc_id").alias("_toxic_id"))
-    return docs.join(stored(toxic, "toxic-ids"), F.col("doc_id") == F.col("_toxic_id"), "left_anti")
+        F.col("doc_id").alias("_id"))
+    return join_named(docs, stored(toxic, "toxic-ids"), F.col("doc_id") == F.col("_id"),
+                      "left_anti")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
