@@ -13,6 +13,7 @@ import pytest
 
 from tests.conftest import as_multiset, duck, sql_rows
 from tidewater.plans import prices as price_jobs
+from tidewater.plans import reports
 from tidewater.plans import weather as weather_jobs
 from tidewater.streaming import maxima as maxima_stream
 from tidewater.streaming import prices as price_stream
@@ -72,6 +73,11 @@ CASES = {
     "ids_as_of": (price_jobs.ids_as_of, price_jobs.IDS_AS_OF_SQL),
     "id_map_overlaps": (price_jobs.id_map_overlaps, price_jobs.ID_MAP_OVERLAPS_SQL),
     "recycled_identifiers": (price_jobs.recycled_identifiers, price_jobs.RECYCLED_IDENTIFIERS_SQL),
+    "fixed_width_table": (reports.fixed_width_table, reports.DAILY_SUMMARY_SQL),
+    "monthly_normals": (reports.monthly_normals, reports.MONTHLY_NORMALS_SQL),
+    "monthly_price_bars": (reports.monthly_price_bars, reports.MONTHLY_PRICE_BARS_SQL),
+    "security_price_coverage": (reports.security_price_coverage, reports.SECURITY_PRICE_COVERAGE_SQL),
+    "compact_id_map": (reports.compact_id_map, reports.COMPACT_ID_MAP_SQL),
 }
 
 

@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from tidewater.plans import prices as price_jobs
+from tidewater.plans import reports
 from tidewater.plans import weather as weather_jobs
 from tidewater.streaming import maxima as maxima_stream
 from tidewater.streaming import prices as price_stream
@@ -63,6 +64,11 @@ JOBS = {
     "id_map_overlaps": price_jobs.id_map_overlaps,
     "recycled_identifiers": price_jobs.recycled_identifiers,
     "identifier_timeline": price_jobs.identifier_timeline,
+    "fixed_width_table": reports.fixed_width_table,
+    "monthly_normals": reports.monthly_normals,
+    "monthly_price_bars": reports.monthly_price_bars,
+    "security_price_coverage": reports.security_price_coverage,
+    "compact_id_map": reports.compact_id_map,
 }
 
 

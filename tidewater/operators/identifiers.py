@@ -195,3 +195,24 @@ def id_map_date_errors(id_map: DataFrame) -> DataFrame:
             .select("secId", *KEY, "startDate", "endDate",
                     date_problem(F.col("startDate"), F.col("startDate2")).alias("startProblem"),
                     date_problem(F.col("endDate"), F.col("endDate2")).alias("endProblem")))
+
+
+def compact_ranges(id_map: DataFrame) -> DataFrame:
+    """Merge repeated, overlapping and adjoining mappings of an identifier to one security.
+
+    One row per unbroken run of days, from ``startDate`` to before ``endDate``, with
+    the number of ``mappings`` in it.  Mappings that cover no day are left out.
+    Repeated rows are counted map-side first.
+    """
+    named = [*KEY, "secId"]
+    ranges = (usable_mappings(id_map).where(F.col("startDate2") < F.col("endDate2"))
+              .groupBy(*named, "startDate2", "endDate2").agg(F.count("*").alias("mappings")))
+    in_order = Window.partitionBy(*named).orderBy("startDate2", "endDate2")
+    reached = F.max("endDate2").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("startDate2") > reached, F.lit(True)).cast("int")
+    return (ranges.withColumn("starts", starts)
+            .withColumn("run", F.sum("starts").over(in_order))
+            .groupBy(*named, "run")
+            .agg(F.min("startDate2").alias("startDate"), F.max("endDate2").alias("endDate"),
+                 F.sum("mappings").alias("mappings"))
+            .drop("run"))

@@ -174,13 +174,17 @@ def revived_identifier_usage(spark: SparkSession, data_dir: str, fmt: str = "par
                                               _timeline_for(spark, id_map, timeline))
 
 
-def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Securities that a price load would price twice or more for one day and type."""
+def security_price_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The rows that ``load_prices`` writes, for reports that need no stored load."""
     id_map = read_external_ids(spark, data_dir, fmt)
-    rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
+    return price_ops.load_prices(read_prices(spark, data_dir, fmt),
                                  read_exchanges(spark, data_dir, fmt), id_map,
                                  stored_timeline(spark, id_map))
-    return price_ops.repeated_security_prices(rows)
+
+
+def repeated_security_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Securities that a price load would price twice or more for one day and type."""
+    return price_ops.repeated_security_prices(security_price_rows(spark, data_dir, fmt))
 
 
 def price_drop_reasons(spark: SparkSession, data_dir: str, fmt: str = "parquet",

@@ -235,6 +235,8 @@ PARSED_OBSERVATIONS_SQL = _GOOD_OBSERVATIONS_SQL.format(
 PARSED_OBSERVATIONS_ANYWHERE_SQL = _GOOD_OBSERVATIONS_SQL.format(
     classified=_CLASSIFIED_LINES_SQL.format(header_test=_ANYWHERE_TEST))
 
+CLASSIFIED_LINES_SQL = _CLASSIFIED_LINES_SQL.format(header_test=_PREFIX_TEST)
+
 BAD_OBSERVATION_LINES_SQL = f"""
 SELECT value AS line, problem AS reason
 FROM ({_CLASSIFIED_LINES_SQL.format(header_test=_PREFIX_TEST)}) c
