@@ -144,3 +144,16 @@ def test_warns_when_skew_splitting_is_off(spark):
         else:
             spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
     assert warn_without_skew_splitting(spark, "test")
+
+
+def test_summary_counts_quotes_before_the_join_and_skips_names(spark, data_root):
+    plan = price_jobs.price_resolution_summary(
+        spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    quotes = next(line for line in plan.splitlines() if "Relation" in line and "offer" in line)
+    scan = plan.splitlines().index(quotes)
+    above = plan.splitlines()[:scan]
+    last_join = max(i for i, line in enumerate(above) if "Join LeftOuter" in line)
+    first_join = min(i for i, line in enumerate(above) if "Join LeftOuter" in line)
+    assert any("Aggregate" in line for line in above[first_join:last_join])
+    projected = next(line for line in reversed(above) if "Project" in line)
+    assert " name#" not in projected

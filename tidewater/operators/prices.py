@@ -227,10 +227,11 @@ def security_prices(resolved: DataFrame) -> DataFrame:
 
 
 def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
-                timeline: DataFrame | None = None) -> DataFrame:
+                timeline: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Long security prices from wide quotes: attach, resolve with revival, reshape.
 
-    Quotes with no quote above the floor are dropped before the join (they
+    ``partitions`` deals the resolved quotes out evenly to that many tasks.  This
+    comes before the reshaping, which makes up to four rows of each.  Quotes with no quote above the floor are dropped before the join (they
     could not produce a row) and only the needed columns travel.
     """
     attached = attach_exchange(prices, exchanges)
@@ -238,7 +239,7 @@ def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
         "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
         *schemas.QUOTE_COLUMNS)
     resolved = resolve_with_revival(slim, id_map, timeline)
-    return security_prices(resolved)
+    return security_prices(resolved.repartition(partitions) if partitions else resolved)
 
 
 def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
@@ -284,10 +285,9 @@ def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFra
     return security_prices(resolve_with_repeats(attached, id_map, timeline))
 
 
-def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
-              timeline: DataFrame | None) -> DataFrame:
-    """Each stored quote row once, with its exchange count, segment outcome,
-    number of resolving mappings and number of quotes above the floor.
+def _with_counts(prices: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Each stored quote row once, with its country, its exchange count and its
+    number of quotes above the floor.
 
     Exchanges are reduced to distinct (country, name) with their id count, so a
     quote matching two ids is decided once yet its output is counted for both.
@@ -297,21 +297,25 @@ def _outcomes(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
     tokens = _exchange_tokens(prices)
     # The exchange list is a small, bounded dimension that the planner
     # broadcasts, so quotes without tokens never meet a shuffle here.
-    with_ex = (tokens.join(ex, (F.col("_xCountry") == F.col("_eCountry"))
-                           & (F.col("_xName") == F.col("_eName")), "left")
-               .withColumn("country", F.col("_eCountry")))
+    return (tokens.join(ex, (F.col("_xCountry") == F.col("_eCountry"))
+                        & (F.col("_xName") == F.col("_eName")), "left")
+            .select(*LEADING_COLUMNS, "date2", F.col("_eCountry").alias("country"), "exchanges",
+                    _quote_count().alias("quotes")))
+
+
+def _outcomes(counted: DataFrame, id_map: DataFrame, timeline: DataFrame | None) -> DataFrame:
+    """``counted`` with the segment outcome and the number of resolving mappings."""
     segments = (_timeline(id_map, timeline).groupBy(*KEY, "segStart", "segEnd", "outcome")
                 .agg(F.count("secId").alias("resolving")))
-    joined = join_timeline(with_ex, segments, "left")
-    return joined.select(*LEADING_COLUMNS, "date2", "exchanges", "outcome", "resolving",
-                         _quote_count().alias("quotes"))
+    return (join_timeline(counted, segments, "left")
+            .select(*counted.columns, "outcome", "resolving"))
 
 
 def price_drop_reasons(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
                        timeline: DataFrame | None = None) -> DataFrame:
     """Every stored quote row that yields no security price, with the first reason:
     no_exchange, bad_date, superseded, no_mapping, no_quotes."""
-    o = _outcomes(prices, exchanges, id_map, timeline)
+    o = _outcomes(_with_counts(prices, exchanges), id_map, timeline)
     reason = (F.when(F.col("exchanges").isNull(), F.lit(NO_EXCHANGE))
               .when(F.col("date2").isNull(), F.lit(BAD_DATE))
               .when(F.col("outcome") == SUPERSEDED, F.lit(SUPERSEDED))
@@ -326,19 +330,22 @@ def price_resolution_summary(prices: DataFrame, exchanges: DataFrame, id_map: Da
     """One row of reconciliation counts over the stored quote rows.
 
     noExchange + active + superseded + revived + unresolved = prices, and
-    outputRows equals the row count of ``load_prices``.  A single aggregation,
-    combined map-side.
+    outputRows equals the row count of ``load_prices``.  Quotes that are decided
+    alike are counted first, so the join sees one row per identifier and date.
     """
-    o = _outcomes(prices, exchanges, id_map, timeline)
+    alike = (_with_counts(prices, exchanges)
+             .groupBy("secIdExternal", "externalIdTypeId", "country", "date2", "exchanges", "quotes")
+             .agg(F.count(F.lit(1)).alias("rows")))
+    o = _outcomes(alike, id_map, timeline)
     has_ex = F.col("exchanges").isNotNull()
     outcome = F.col("outcome")
 
     def count_if(cond):
-        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+        return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).cast("long")
 
     resolved = has_ex & outcome.isin(ACTIVE, REVIVED)
     return o.agg(
-        F.count(F.lit(1)).alias("prices"),
+        count_if(F.lit(True)).alias("prices"),
         count_if(~has_ex).alias("noExchange"),
         count_if(has_ex & (outcome == ACTIVE)).alias("active"),
         count_if(has_ex & (outcome == ACTIVE) & (F.col("resolving") >= 2)).alias("activeMulti"),
@@ -346,8 +353,8 @@ def price_resolution_summary(prices: DataFrame, exchanges: DataFrame, id_map: Da
         count_if(has_ex & (outcome == REVIVED)).alias("revived"),
         count_if(has_ex & (outcome == REVIVED) & (F.col("resolving") >= 2)).alias("revivedMulti"),
         count_if(has_ex & (outcome.isNull() | (outcome == NONE))).alias("unresolved"),
-        F.coalesce(F.sum(F.when(resolved, F.col("exchanges") * F.col("resolving")
-                                * F.col("quotes"))), F.lit(0)).cast("long").alias("outputRows"),
+        F.coalesce(F.sum(F.when(resolved, F.col("rows") * F.col("exchanges")
+                                * F.col("resolving") * F.col("quotes"))), F.lit(0)).cast("long").alias("outputRows"),
     )
 
 
@@ -358,13 +365,15 @@ def revived_identifier_usage(attached: DataFrame, id_map: DataFrame,
 
     Revival gives a quote to every expired mapping of its identifier, so an
     identifier with several rows here handed the same quotes to several
-    securities.  Aggregated map-side after the single quote-to-segment join.
+    securities.  Quotes are counted per identifier and date before the join.
     """
-    joined = join_timeline(attached, _timeline(id_map, timeline), "inner")
+    per_date = (attached.groupBy("secIdExternal", "externalIdTypeId", "country", "date2")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    joined = join_timeline(per_date, _timeline(id_map, timeline), "inner")
     return (joined.where(F.col("emit") & (F.col("outcome") == REVIVED))
             .groupBy(F.col("secIdExternal").alias("externalId"), "externalIdTypeId", "country",
                      F.col("_tSecId").alias("secId"))
-            .agg(F.count(F.lit(1)).alias("quotes"), F.min("date2").alias("firstDate"),
+            .agg(F.sum("rows").alias("quotes"), F.min("date2").alias("firstDate"),
                  F.max("date2").alias("lastDate")))
 
 

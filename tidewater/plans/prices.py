@@ -127,7 +127,7 @@ def quotes_long(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Dat
 
 
 def _write_prices(spark: SparkSession, rows: DataFrame, out: str, fmt: str,
-                  max_files: int) -> DataFrame:
+                  max_files: int | None = None) -> DataFrame:
     path = f"{out}/security_prices"
     sinks.write_table(rows, path, fmt, mode="overwrite", max_files=max_files)
     return spark.read.schema(schemas.SECURITY_PRICES).format(fmt).load(path)
@@ -149,8 +149,8 @@ def load_prices(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices(read_prices(spark, data_dir, fmt),
                                  read_exchanges(spark, data_dir, fmt),
-                                 id_map, _timeline_for(spark, id_map, timeline))
-    return _write_prices(spark, rows, out, fmt, max_files)
+                                 id_map, _timeline_for(spark, id_map, timeline), max_files)
+    return _write_prices(spark, rows, out, fmt)
 
 
 def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet",
