@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (decontamination, language, line_runs, mixing, near_duplicates,
                            neighbours, repeated_text, token_counts, toxicity, warc)
+from tidewater.llm.named_documents import join_named
 
 DOCS = "doc_id long, text string, lang string, source string, spans int, owner string"
 
@@ -242,3 +243,13 @@ def test_empty_tables_give_empty_results(spark):
                    neighbours.nearest_neighbours(
                        spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_join_of_named_documents_equals_a_plain_join(spark, how):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(300)] + [(None, "no id"), (6, None)],
+                                 "doc_id long, text string")
+    named = spark.createDataFrame([(i, i * 2) for i in range(0, 300, 3)], "_id long, twice long")
+    on = F.col("doc_id") == F.col("_id")
+    found = join_named(docs, named, on, how).collect()
+    assert sorted(map(str, found)) == sorted(map(str, docs.join(named, on, how).collect()))
