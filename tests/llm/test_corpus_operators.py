@@ -74,6 +74,17 @@ def test_decontamination_finds_every_shared_window(spark):
     assert named.n_items == 1 and named.items_sha256 == hashlib.sha256(b"12").hexdigest()
 
 
+def test_short_benchmark_items_reject_no_documents(spark):
+    passage = sentence(5, 10)
+    docs = docs_of(spark, ["Well, yes of course", f"so {passage} it goes", sentence(6), None])
+    items = spark.createDataFrame([(1, "yes"), (2, passage), (3, sentence(6, 9))],
+                                  "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 3]
+    found = decontamination.contaminated_documents(docs, items).where("contaminated").collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2]
+
+
 def test_repeated_text_equals_brute_force(spark):
     shared = sentence(5, 40)
     texts = [*ODD, sentence(6) + shared + sentence(7), "é" + shared + "ü" + shared[:130],

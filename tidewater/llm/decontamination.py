@@ -121,13 +121,14 @@ def _leading_true(flags: Column, size: int) -> Column:
     return F.when(stop == 0, size).otherwise(stop - 1)
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                           short_items: bool = True) -> DataFrame:
     """Find the words of every document that lie in a passage of a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters, lower-cased in
     A-Z.  A passage is ``window`` consecutive words of an item, or a whole item
-    of fewer words.  ``docs`` needs doc_id (unique) and text, ``benchmark``
-    item_id and text; other columns are ignored.
+    of fewer words; without ``short_items`` such items match nothing.  ``docs`` needs
+    doc_id (unique) and text, ``benchmark`` item_id and text; other columns are ignored.
 
     Returns one row per document: doc_id, n_words, n_hit (words inside any
     passage), n_items (distinct items with a passage there), items_sha256 (of
@@ -141,7 +142,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     items = benchmark.select("item_id", "text").distinct()
     print_row = "inline(prints)"
     item_prints = stored(
-        items.mapInArrow(_scan("item_id", window, list(range(1, window)), None, True),
+        items.mapInArrow(_scan("item_id", window, list(range(1, window)) if short_items else [],
+                               None, True),
                          f"item_id {id_type}, n_words long, prints {_PRINTS}")
         .selectExpr("item_id", print_row).distinct(), "benchmark-prints")
     short = sorted(row.length for row in item_prints.where("length > 0")
@@ -183,9 +185,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a passage of a benchmark item."""
-    hit = (contaminated_documents(docs, benchmark, window).where("contaminated")
-           .select(F.col("doc_id").alias("_id")))
+    """``docs`` without those that share ``window`` consecutive words with a benchmark item.
+
+    Items of fewer words reject nothing: an answer such as "yes" stands in many
+    documents that have nothing to do with the benchmark.
+    """
+    hit = (contaminated_documents(docs, benchmark, window, short_items=False)
+           .where("contaminated").select(F.col("doc_id").alias("_id")))
     return join_named(docs, stored(hit, "benchmark-hits"), F.col("doc_id") == F.col("_id"),
                       "left_anti")
 
