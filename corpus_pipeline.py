@@ -9,6 +9,7 @@ stores every stage's result, so a failed run costs one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm import decontamination, line_runs, mixing, near_duplicates, toxicity
 from tidewater.llm.store import read_table, stored
@@ -22,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out later copies of repeated line runs; documents that this empties go."""
     cut = line_runs.drop_repeated_runs(docs)
-    return cut.where("removed_lines = 0 OR trim(text) != ''").select(*docs.columns)
+    left = (F.col("removed_lines") == 0) | F.col("text").rlike(mixing.WORD)
+    return cut.where(left).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

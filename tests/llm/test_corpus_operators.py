@@ -117,6 +117,14 @@ def test_line_runs_keep_the_first_copy(spark):
     assert got[9].removed_lines == 4 and got[9].owner == "x"
 
 
+def test_line_runs_count_words_between_any_white_space(spark):
+    tabbed = sentence(7, 60).replace(" ", "\t")
+    padded = "two" + " " * 60 + "words"
+    docs = docs_of(spark, [f"{tabbed}\none", f"{tabbed}\n\t\ntwo", f"{padded}\nthree", padded])
+    left = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(docs).collect()}
+    assert left == {0: f"{tabbed}\none", 1: "\t\ntwo", 2: f"{padded}\nthree", 3: padded}
+
+
 def test_mix_reaches_targets(spark):
     texts = [None, "", *("word " * (i % 7 + 1) for i in range(600))]
     sources = {i: [None, "a", "b", "tiny"][i % 3 if i > 9 else 3] for i in range(len(texts))}

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.mixing import WORD
 from tidewater.llm.named_documents import join_named
 from tidewater.llm.store import read_table, stored
 
@@ -30,18 +31,16 @@ def _text_key(docs: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Maximal runs of lines that also occur earlier, of ``least_words`` words or more.
 
-    Earlier means in a smaller doc_id or further up in the same document.  Blank
-    lines are skipped over; words are counted by the spaces between them.  Returns
-    doc_id, text_key, first_line and last_line (from 0).
+    Earlier means in a smaller doc_id or further up in the same document.  Words
+    are separated by any ASCII white space; lines without a word are skipped over.
+    Returns doc_id, text_key, first_line and last_line (from 0).
     """
     document = ["doc_id", "text_key"]
-    text_line = F.trim("line")
     lines = (_text_key(docs).select(*document, F.posexplode(F.split("text", "\n"))
                                     .alias("line_no", "line"))
-             .where(text_line != "")
+             .where(F.col("line").rlike(WORD))
              .select(*document, "line_no", F.xxhash64("line").alias("name"),
-                     (F.length(text_line) - F.length(F.translate(text_line, " ", "")) + 1)
-                     .alias("words"))
+                     F.regexp_count("line", F.lit(WORD)).alias("words"))
              .repartition(*document).dropDuplicates([*document, "line_no"]))
     in_order = Window.partitionBy(*document).orderBy("line_no")
     lines = lines.withColumn("before", F.sum("words").over(in_order) - F.col("words"))
