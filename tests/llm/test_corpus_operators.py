@@ -246,13 +246,35 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     packed[2] = packed[2][:40] + b"damaged here" + packed[2][52:]
     found = list(warc.read_archive(b"".join(packed)[:-5]))
     assert [e.get("record_id", "gap") for e in found] == [
-        "urn:page:0", "urn:page:1", "gap", "urn:page:3", "urn:page:4", "gap"]
+        "urn:page:0", "urn:page:1", "gap", "urn:page:3", "urn:page:4", "urn:page:5", "gap"]
     assert found[2]["end"] - found[2]["start"] == len(packed[2])
     plain = records[0] + records[1].replace(b"text 1", b"tEXT 1", 1) + records[2]
     assert [e.get("problem") for e in warc.read_archive(plain)] == [
         None, "block digest differs", None]
 
 
+def test_records_around_a_fault_in_one_gzip_member_are_read():
+    # Random bytes, made up for the test, so that the records stay large when compressed.
+    records = [warc.make_record(i, "u", random.Random(i).randbytes(50_000), None) for i in range(6)]
+
+    def found(data):
+        entries = list(warc.read_archive(data))
+        for entry in entries:
+            assert 0 <= entry["start"] < entry["end"] <= len(data)
+        return [int(e["record_id"][-1]) if "record_id" in e else "gap" for e in entries]
+    bad = records[2].replace(b"Length: 5", b"Length: 6")
+    whole = gzip.compress(b"".join(records))
+    assert found(whole) == [0, 1, 2, 3, 4, 5]
+    assert found(gzip.compress(b"".join([*records[:2], bad, *records[3:]]))) == [
+        0, 1, "gap", 3, 4, 5]
+    assert found(gzip.compress(b"".join([*records[:5], bad]))) == [0, 1, 2, 3, 4, "gap"]
+    assert found(whole[:-60_000] + gzip.compress(records[5])) in (
+        [0, 1, 2, 3, "gap", 5], [0, 1, 2, 3, 4, "gap", 5])
+    assert found(whole[:-60_000]) == [0, 1, 2, 3, "gap"]
+    assert found(whole[:-8] + b"checksum" + gzip.compress(records[0])) == [
+        0, 1, 2, 3, 4, 5, "gap", 0]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs_of(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -27,7 +27,9 @@ CAPTURED = "1970-01-01T00:00:00Z"    # pages carry no capture time of their own
 _END = b"\r\n\r\n"
 _PAGE_ID = "urn:page:"
 _STEP = 1 << 16
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION.pattern)
+_DAMAGED = "gzip member is damaged"
 
 # Spark's text writer puts a separator after each row.  An empty gzip member is
 # one that leaves the archive valid.
@@ -69,10 +71,11 @@ def _headers(data: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def read_record(data: bytes, start: int = 0) -> tuple[dict, int]:
+def read_record(data: bytes, start: int = 0, needs_digest: bool = False) -> tuple[dict, int]:
     """The record that starts at ``start`` and the place after it.
 
-    Raises ValueError, naming the fault, unless the record is sound.
+    Raises ValueError, naming the fault, unless the record is sound.  With
+    ``needs_digest`` a record that has none is not.
     """
     if not re.match(rb"WARC/1\.[01]\r\n", data[start:start + 10]):
         raise ValueError("no version line")
@@ -85,6 +88,9 @@ def read_record(data: bytes, start: int = 0) -> tuple[dict, int]:
     end = head_end + 4 + int(head["content-length"])
     if data[end:end + 4] != _END:
         raise ValueError("length is wrong")
+    if needs_digest and "warc-block-digest" not in head and (
+            "warc-payload-digest" not in head or head.get("warc-type") == "revisit"):
+        raise ValueError("no digest")
     block = data[head_end + 4:end]
     if "warc-block-digest" in head and head["warc-block-digest"] != f"sha1:{payload_digest(block)}":
         raise ValueError("block digest differs")
@@ -106,52 +112,90 @@ def read_record(data: bytes, start: int = 0) -> tuple[dict, int]:
             "payload_bytes": size, "payload_digest": digest, "payload": payload}, end + 4
 
 
-def _read_at(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the gzip member or plain record at ``start``, and the place after."""
+def _inflate(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``start`` up to its end or first fault.
+
+    Also returns the place where reading stopped, and the fault.
+    """
+    member, parts, read, step = zlib.decompressobj(31), [], start, _STEP
+    while not member.eof and read < len(data):
+        before = member.copy() if step > 1 else member
+        try:
+            parts.append(member.decompress(data[read:read + step]))
+            read += step
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), read, _DAMAGED
+            member, step = before, 1      # once more, byte by byte up to the fault
+    end = min(read, len(data)) - len(member.unused_data)
+    return b"".join(parts), end, None if member.eof else "gzip member is cut off"
+
+
+def _place(member: bytes, size: int) -> int:
+    """How many bytes of a gzip member hold the first ``size`` bytes of its content."""
+    if not size:
+        return 0
+    reader = zlib.decompressobj(31)
+    reader.decompress(member, size)
+    return len(member) - len(reader.unconsumed_tail) - len(reader.unused_data)
+
+
+def _read_at(data: bytes, start: int) -> tuple[list[dict], int, str | None]:
+    """Entries of the gzip member or plain record at ``start``, and the place after them.
+
+    If the fault returned is not None, no entry covers what follows that place.
+    """
     if data[start:start + 2] != b"\x1f\x8b":
-        record, end = read_record(data, start)
-        return [record], end
-    member, parts, read = zlib.decompressobj(31), [], start
-    try:
-        while not member.eof and read < len(data):
-            parts.append(member.decompress(data[read:read + _STEP]))
-            read += _STEP
-    except zlib.error as error:
-        raise ValueError("gzip member is damaged") from error
-    if not member.eof:
-        raise ValueError("gzip member is cut off")
-    plain = b"".join(parts)
-    records, at = [], 0
+        try:
+            record, end = read_record(data, start)
+        except ValueError as error:
+            return [], start, str(error)
+        return [{"start": start, "end": end} | record], end, None
+    plain, end, fault = _inflate(data, start)
+    entries, at, sound, problem = [], 0, 0, None
     while at < len(plain):
-        record, at = read_record(plain, at)
-        records.append(record)
-    return records, min(read, len(data)) - len(member.unused_data)
+        try:
+            record, after = read_record(plain, at, needs_digest=fault == _DAMAGED)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = _VERSION.search(plain, at + 1)
+            at = following.start() if following else len(plain)
+            continue
+        if problem:
+            member = data[start:end]
+            entries.append({"start": start + _place(member, sound),
+                            "end": start + _place(member, at), "problem": problem})
+        entries.append({"start": start, "end": end} | record)
+        at, sound, problem = after, after, None
+    if fault or problem and not entries:
+        # At least the last byte read is part of the gap, so that no fault goes unreported.
+        rest = min(_place(data[start:end], sound), max(end - start - 1, 0))
+        return entries, start + rest, fault or problem
+    if problem:
+        entries.append({"start": start + _place(data[start:end], sound), "end": end,
+                        "problem": problem})
+    return entries, end, None
 
 
 def read_archive(data: bytes) -> Iterator[dict]:
     """Every sound record of an archive, and an entry for each gap between them.
 
     Entries have ``start`` and ``end`` in the file; those of gaps have ``problem``.
+    A record in a gzip member has the place of the member, which may hold several.
+    Of a damaged member only records with a digest can be told to be sound.
     """
     at = 0
     while at < len(data):
-        try:
-            records, end = _read_at(data, at)
-            for record in records:
-                yield {"start": at, "end": end} | record
-            at = end
-            continue
-        except ValueError as fault:
-            problem = str(fault)
-        gap, at = at, len(data)
-        for found in _START.finditer(data, gap + 1):
-            try:
-                _read_at(data, found.start())
-            except ValueError:
-                continue
-            at = found.start()
-            break
-        yield {"start": gap, "end": at, "problem": problem}
+        entries, at, problem = _read_at(data, at)
+        yield from entries
+        if problem and at < len(data):
+            gap, at = at, len(data)
+            for found in _START.finditer(data, gap + 1):
+                entries, _, fault = _read_at(data, found.start())
+                if entries or not fault:
+                    at = found.start()
+                    break
+            yield {"start": gap, "end": at, "problem": problem}
 
 
 def _archive_rows(batches):
