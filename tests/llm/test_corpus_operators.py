@@ -109,6 +109,16 @@ def test_repeated_text_equals_brute_force(spark):
         assert [(r.n_bytes, r.n_removed, r.kept_sha256) for r in got] == expected
 
 
+def test_long_runs_of_one_character_are_not_compared_in_one_task(spark, monkeypatch):
+    def compared(stretches):
+        assert sum(len(stretch[2]) for stretch in stretches) <= repeated_text.ARRAY_BYTES
+        return iter(())
+    monkeypatch.setattr(repeated_text, "later_copies", compared)
+    size = repeated_text.ARRAY_BYTES * 4
+    row = repeated_text.measure_repeats(docs_of(spark, ["start " + "=" * size])).first()
+    assert (row.n_bytes, row.n_removed, row.n_spans) == (size + 6, size - 1, 1)
+
+
 def test_line_runs_keep_the_first_copy(spark):
     run = "\n".join(sentence(i, 20) for i in range(4))
     texts = [*ODD, "first\n" + run + "\nend", "other\n" + run + "\n\nlast", run.split("\n")[0]]

@@ -32,7 +32,10 @@ LEAST = 100                  # bytes that a repeat has at least
 GRAM = 36
 WINDOW = LEAST - GRAM + 1    # grams in a string of LEAST bytes
 PLACE_CLASSES = 1 << 26      # bits that pick the stretches to read again
-ARRAY_STRETCHES = 2000       # owners with more different stretches are compared by Spark
+ARRAY_STRETCHES = 2000       # owners with more different stretches are compared by Spark,
+ARRAY_BYTES = 1 << 19        # and those with more bytes: a suffix takes some 400 bytes of memory
+STRING_ROWS = 1 << 20        # strings that leave a task in one batch
+SPAN_BLOCK = 1 << 20         # spans are joined within this many bytes of a document
 
 
 def _shared(left: bytes, right: bytes, least: int) -> int:
@@ -209,9 +212,24 @@ def _strings(batches):
             keep = start + LEAST <= offsets[row + 1]
             start, row = start[keep], row[keep]
             first = chunk.column("first").to_numpy()[row] + start - offsets[row]
-            yield pa.RecordBatch.from_arrays([
+            strings = pa.RecordBatch.from_arrays([
                 chunk.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)),
                 ta.as_longs(hashes[keep])], names=["doc_id", "start", "string"])
+            for at in range(0, strings.num_rows, STRING_ROWS):
+                yield strings.slice(at, STRING_ROWS)
+
+
+def _join_spans(batches):
+    """Unite overlapping and adjoining spans that follow each other in a batch."""
+    for batch in batches:
+        doc, start, end = (batch.column(name).to_numpy() for name in ("doc_id", "start", "end"))
+        begins = np.ones(len(doc), bool)
+        begins[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]) | (start[1:] < start[:-1])
+        first = np.flatnonzero(begins)
+        last = np.append(first[1:], len(doc))[:len(first)] - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[first]), pa.array(start[first]), pa.array(end[last])],
+            names=["doc_id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -241,7 +259,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     edges = stored(docs.mapInArrow(_read_stretches(bytes(bitmap)),
                                    "doc_id long, first int, owner long, bytes binary"),
                    "text-edges")
-    many = stored(edges.groupBy("owner").count().where(f"count > {ARRAY_STRETCHES}")
+    many = stored(edges.groupBy("owner")
+                  .agg(F.count("*").alias("n"), F.sum(F.length("bytes")).alias("size"))
+                  .where(f"n > {ARRAY_STRETCHES} OR size > {ARRAY_BYTES}")
                   .select("owner"), "text-owners")
     repeats = (edges.join(many, "owner", "left_anti").repartition("owner")
                .sortWithinPartitions("owner")
@@ -253,7 +273,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                              F.count("*").alias("n")).where("n > 1")
     common = (strings.join(stored(earliest, "text-earliest"), "string")
               .where(F.struct("doc_id", "start") != F.col("earliest"))
-              .select("doc_id", "start", (F.col("start") + LEAST).alias("end")))
+              .select("doc_id", "start", (F.col("start") + LEAST).alias("end"))
+              # A long run gives a span for each of its bytes, too many to collect.
+              .repartition("doc_id", F.floor(F.col("start") / SPAN_BLOCK))
+              .sortWithinPartitions("doc_id", "start")
+              .mapInArrow(_join_spans, "doc_id long, start int, end int"))
     return copies.unionByName(repeats).unionByName(common)
 
 
