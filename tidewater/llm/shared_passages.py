@@ -201,7 +201,9 @@ def shared_passages(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     seeds = stored(keyed.mapInArrow(
         _find_seeds(window, gram),
         "key long, first int, last int, place int, seed long, content long"), "passage-seeds")
-    repeated = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Stored, so that the join can split a seed that very many documents share.
+    repeated = stored(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+                      .select("seed"), "passage-repeated")
     matches = stored(seeds.join(repeated, "seed"), "passage-matches")
     contents = stored(matches.groupBy("seed", "content")
                       .agg(F.count("*").alias("n"), F.min(F.struct("key", *at)).alias("at")),
