@@ -31,7 +31,7 @@ TOP = 2000               # phrases reported per language
 SCALE = 2_000_000        # score of a phrase whose parts never stand apart, times two
 COVER_PERCENT = 80       # a phrase goes if a longer one holds this share of its occurrences
 CLASSES = 1 << 26        # bits of the semi-join
-BUFFER = 1 << 22         # phrases that a task counts or names before it passes them on
+BUFFER = 1 << 22         # phrases that a task counts before it passes them on
 
 _LOWER = ta.lower_ascii()
 _BREAK = np.zeros(256, bool)
@@ -49,11 +49,6 @@ WEAKEST_CUT = f"""array_min(transform(sequence(1, words - 1), cut -> struct(
 Relation = tuple[np.ndarray, np.ndarray]         # places in order, phrase keys
 Reader = Callable[[pa.RecordBatch], Iterator[Relation]]
 
-_NAMES = pa.struct([("phrase", pa.int64()), ("head", pa.int64()), ("tail", pa.int64())])
-_RELATION = "place array<int>, phrase array<long>, " \
-            "names array<struct<phrase: long, head: long, tail: long>>"
-
-
 def _words(chunk: pa.RecordBatch) -> tuple[ta.Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words of some texts, their keys (by language), places, and lower-cased bytes."""
     data, offsets = ta.text_bytes(chunk.column("text"))
@@ -106,26 +101,27 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _join_adjacent(place: np.ndarray, phrase: np.ndarray):
     """Merge-join occurrences with those one place further on.
 
-    Returns the place, key, first part and last part of every phrase longer by a word.
+    Returns the place, key and first part of every phrase longer by a word.
     """
     at = np.flatnonzero(place[1:] == place[:-1] + 1)
-    head, tail = phrase[at], phrase[at + 1]
-    return place[at], ta.gram_hashes(phrase, 2)[at], head, tail
+    return place[at], ta.gram_hashes(phrase, 2)[at], phrase[at]
 
 
 def _count_longer(read: Reader):
     """Count the phrases that are a word longer than those read."""
     def counted(parts):
-        phrase, count = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([ta.as_longs(phrase), pa.array(count)],
-                                          names=["phrase", "n"])
+        phrase, head = map(np.concatenate, zip(*parts, strict=True))
+        phrase, first, count = np.unique(phrase, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [ta.as_longs(phrase), ta.as_longs(head[first]), pa.array(count)],
+            names=["phrase", "head", "n"])
 
     def run(batches):
         parts, size = [], 0
         for batch in batches:
             for relation in read(batch):
-                parts.append(_join_adjacent(*relation)[1])
-                size += len(parts[-1])
+                parts.append(_join_adjacent(*relation)[1:])
+                size += len(parts[-1][0])
                 if size >= BUFFER:
                     yield counted(parts)
                     parts, size = [], 0
@@ -135,34 +131,31 @@ def _count_longer(read: Reader):
 
 
 def _keep_longer(read: Reader, frequent: bytes):
-    """The relation of frequent phrases that are a word longer than those read.
-
-    ``names`` tells of which two parts a phrase consists, about once per task.
-    """
+    """The relation of frequent phrases that are a word longer than those read."""
     def run(batches):
         held = np.frombuffer(frequent, np.uint8)
-        named = np.empty(0, np.uint64)
         for batch in batches:
             for relation in read(batch):
-                place, phrase, head, tail = _join_adjacent(*relation)
+                place, phrase, _ = _join_adjacent(*relation)
                 keep = np.flatnonzero(_held(held, phrase))
-                if not len(keep):
-                    continue
-                found, first = np.unique(phrase[keep], return_index=True)
-                new = ~np.isin(found, named, assume_unique=True)
-                named = np.union1d(named if len(named) < BUFFER else named[:0], found[new])
-                at = keep[first[new]]
-                names = pa.StructArray.from_arrays(
-                    [ta.as_longs(values[at]) for values in (phrase, head, tail)],
-                    fields=list(_NAMES))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([place[keep].astype(np.int32)], pa.list_(pa.int32())),
-                     ta.list_column(phrase[keep], np.array([len(keep)])),
-                     pa.ListArray.from_arrays(pa.array([0, len(at)], pa.int32()), names)],
-                    names=["place", "phrase", "names"])
+                if len(keep):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([place[keep].astype(np.int32)], pa.list_(pa.int32())),
+                         ta.list_column(phrase[keep], np.array([len(keep)]))],
+                        names=["place", "phrase"])
     return run
 
 
+def _add_tails(batches):
+    """Tell the last part of every phrase from its key and its first part."""
+    for batch in batches:
+        phrase, head = (batch.column(name).to_numpy().view(np.uint64)
+                        for name in ("phrase", "head"))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, ta.as_longs(ta.second_of_pairs(phrase, head))],
+            names=[*batch.schema.names, "tail"])
+
+
 def _bitmap(phrases: DataFrame) -> bytes:
     """Which of CLASSES key classes occur; never larger than that many bits."""
     bits = F.col("phrase").bitwiseAND(CLASSES - 1) + 1
@@ -202,18 +195,20 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS,
     found, relation = level, texts.select("text", "lang_key")
     read = _of_texts(np.frombuffer(_bitmap(level), np.uint8))
     for length in range(2, most_words + 1):
-        counts = stored(relation.mapInArrow(_count_longer(read), "phrase long, n long")
-                        .groupBy("phrase").agg(F.sum("n").alias("n"))
-                        .where(F.col("n") >= least_count), "phrase-counts")
-        relation = stored(relation.mapInArrow(_keep_longer(read, _bitmap(counts)), _RELATION),
-                          "phrase-places")
-        read = _of_relation
-        names = relation.select(F.inline("names")).distinct()
+        counts = stored(
+            relation.mapInArrow(_count_longer(read), "phrase long, head long, n long")
+            .groupBy("phrase", "head").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+            .mapInArrow(_add_tails, "phrase long, head long, n long, tail long"), "phrase-counts")
+        if length < most_words:
+            relation = stored(relation.mapInArrow(_keep_longer(read, _bitmap(counts)),
+                                                  "place array<int>, phrase array<long>"),
+                              "phrase-places")
+            read = _of_relation
         first = level.select("lang", "lang_words", F.col("phrase").alias("head"),
                              F.col("text").alias("start"), "heads")
         last = level.select(F.col("phrase").alias("tail"), F.col("text").alias("end"), "tails")
         level = stored(
-            counts.join(names, "phrase").join(first, "head").join(last, "tail")
+            counts.join(first, "head").join(last, "tail")
             .select("lang", "phrase", F.lit(length).alias("words"),
                     F.concat_ws(" ", "start", F.substring_index("end", " ", -1)).alias("text"),
                     F.col("n").alias("count"), F.concat("heads", own).alias("heads"),

@@ -27,6 +27,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` made these of."""
+    z = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
+    z = z * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    z = z ^ (z >> np.uint64(27)) ^ (z >> np.uint64(54))
+    z = z * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return (z ^ (z >> np.uint64(30)) ^ (z >> np.uint64(60))) - np.uint64(0x9E3779B97F4A7C15)
+
+
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -143,6 +152,11 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(grams)
 
 
+def second_of_pairs(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The second hash of each pair that ``gram_hashes`` made, from the first."""
+    return unmix(pairs) - first * _BASE
+
+
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values, by doubling."""
     done, lowest = 1, values
