@@ -15,6 +15,7 @@ from tests.conftest import as_multiset, duck, sql_rows
 from tidewater.plans import prices as price_jobs
 from tidewater.plans import reports
 from tidewater.plans import weather as weather_jobs
+from tidewater.streaming import board as board_stream
 from tidewater.streaming import maxima as maxima_stream
 from tidewater.streaming import prices as price_stream
 
@@ -42,6 +43,7 @@ CASES = {
     "yearly_max_sql": (weather_jobs.yearly_max_sql, weather_jobs.YEARLY_MAXIMA_SQL),
     "yearly_max_dataset": (weather_jobs.yearly_max_dataset, weather_jobs.YEARLY_MAXIMA_SQL),
     "yearly_max_typed": (weather_jobs.yearly_max_typed, weather_jobs.YEARLY_MAXIMA_TYPED_SQL),
+    "live_station_board": (board_stream.live_station_board, board_stream.STATION_BOARD_SQL),
     "yearly_max_stream": (maxima_stream.yearly_max_stream, weather_jobs.YEARLY_MAXIMA_SQL),
     "read_prices": (price_jobs.read_prices, price_jobs.DATED_PRICES_SQL),
     "read_external_ids": (price_jobs.read_external_ids, price_jobs.PARSED_ID_MAP_SQL),

@@ -45,14 +45,14 @@ def test_running_maxima_updates_and_restarts(spark, scratch_dir):
         stream = spark.readStream.schema(schemas.LINES).option("recursiveFileLookup", "true") \
             .parquet(source)
         maxima_stream.start(spark, stream, stations, out).awaitTermination()
-    updates = maxima_stream.batch_updates(spark, f"{out}/updates")
+    updates = maxima_stream.batch_updates(spark, out)
     for number, expected in enumerate(EXPECTED_UPDATES):
         got = {(r.year, r.country, r.maxTemp)
                for r in updates.where(F.col("batchId") == number).collect()}
         assert got == expected, number
-    final = {tuple(r) for r in maxima_stream.latest_version(spark, f"{out}/maxima").collect()}
+    final = {tuple(r) for r in maxima_stream.latest_maxima(spark, out).collect()}
     assert final == {(2016, "NO", 50.0), (2016, "US", 80.0), (1999, "NO", 10.0)}
-    quarantine = maxima_stream.quarantined_lines(spark, f"{out}/quarantine").collect()
+    quarantine = maxima_stream.quarantined_lines(spark, out).collect()
     assert [(r.batchId, r.reason) for r in quarantine] == [(3, "short")]
 
 
@@ -85,45 +85,44 @@ def test_load_prices_replaces_output_and_bounds_files(spark, data_root, scratch_
 
 def test_replayed_batch_counts_once(spark, scratch_dir):
     stations = station_ops.parse_stations(lines(spark, STATION_LINES))
-    handle = maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima",
-                                         f"{scratch_dir}/updates")
-    batch = spark.createDataFrame([("100010 99999", 2016, 50.0), ("200010 99999", 2016, 80.0)],
-                                  "stationName string, year int, stationMax double")
+    batch = lines(spark, [observation_line("100010 99999", "20160101", "50.0"),
+                          observation_line("200010 99999", "20160101", "80.0")])
+    maxima_stream.fold_lines(stations, scratch_dir)(batch, 0)
+    # The same batch again after a restart, as after a failure before its checkpoint.
+    handle = maxima_stream.fold_lines(stations, scratch_dir)
     handle(batch, 0)
-    handle(batch, 0)   # the same batch again, as after a failure before its commit
-    later = spark.createDataFrame([("100020 99999", 2016, 60.0)],
-                                  "stationName string, year int, stationMax double")
-    handle(later, 1)
-    updates = maxima_stream.batch_updates(spark, f"{scratch_dir}/updates")
+    handle(lines(spark, [observation_line("100020 99999", "20160101", "60.0")]), 1)
+    updates = maxima_stream.batch_updates(spark, scratch_dir)
     assert sorted(tuple(r) for r in updates.collect()) == [
         (0, 2016, "NO", 50.0), (0, 2016, "US", 80.0), (1, 2016, "NO", 60.0)]
     final = sorted(tuple(r) for r in
-                   maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").collect())
+                   maxima_stream.latest_maxima(spark, scratch_dir).collect())
     assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]
 
 
-def _fold(spark, scratch_dir, batch_id, *rows):
+def _fold(spark, scratch_dir, batch_id, *readings):
     stations = station_ops.parse_stations(lines(spark, STATION_LINES))
-    maxima_stream.upsert_maxima(stations, f"{scratch_dir}/maxima", f"{scratch_dir}/updates")(
-        spark.createDataFrame(rows, "stationName string, year int, stationMax double"), batch_id)
+    maxima_stream.fold_lines(stations, scratch_dir)(
+        lines(spark, [observation_line(key, "20160101", value) for key, value in readings]),
+        batch_id)
 
 
 def test_half_written_attempt_is_never_read(spark, scratch_dir):
-    _fold(spark, scratch_dir, 0, ("100010 99999", 2016, 50.0), ("200010 99999", 2016, 80.0))
+    _fold(spark, scratch_dir, 0, ("100010 99999", "50.0"), ("200010 99999", "80.0"))
     # What a failed attempt left: one group of two, first by name, without a commit record.
     spark.createDataFrame([(2016, "NO", 50.0)], schemas.MAXIMA).write.parquet(
-        f"{scratch_dir}/maxima/version=0/attempt=a0")
-    _fold(spark, scratch_dir, 1, ("100020 99999", 2016, 60.0))
+        f"{scratch_dir}/maxima/batchId=0/attempt=a0")
+    _fold(spark, scratch_dir, 1, ("100020 99999", "60.0"))
     final = sorted(tuple(r) for r in
-                   maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").collect())
+                   maxima_stream.latest_maxima(spark, scratch_dir).collect())
     assert final == [(2016, "NO", 60.0), (2016, "US", 80.0)]
 
 
 def test_missing_previous_version_is_an_error(spark, scratch_dir):
-    _fold(spark, scratch_dir, 0, ("100010 99999", 2016, 50.0))
-    with pytest.raises(RuntimeError, match="version 1 .* is missing"):
-        _fold(spark, scratch_dir, 2, ("200010 99999", 2016, 80.0))
-    assert maxima_stream.latest_version(spark, f"{scratch_dir}/maxima").count() == 1
+    _fold(spark, scratch_dir, 0, ("100010 99999", "50.0"))
+    with pytest.raises(RuntimeError, match="batch 1 .* is missing"):
+        _fold(spark, scratch_dir, 2, ("200010 99999", "80.0"))
+    assert maxima_stream.latest_maxima(spark, scratch_dir).count() == 1
 
 
 def test_stream_quarantine_equals_batch_quarantine(spark, data_root, scratch_dir):
@@ -131,7 +130,7 @@ def test_stream_quarantine_equals_batch_quarantine(spark, data_root, scratch_dir
 
     folder = f"{data_root}/odd"
     maxima_stream.yearly_max_stream(spark, folder, out_dir=scratch_dir)
-    streamed = maxima_stream.quarantined_lines(spark, f"{scratch_dir}/quarantine")
+    streamed = maxima_stream.quarantined_lines(spark, scratch_dir)
     batch = weather_jobs.observation_line_errors(spark, folder)
     assert collections.Counter((r.line, r.reason) for r in streamed.collect()) == \
         as_multiset(batch.collect())

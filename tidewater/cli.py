@@ -5,18 +5,22 @@
 
 Jobs that write a sink write it under ``--out``; the result of any other job
 is stored there as Parquet.  Without ``--out``, ``--show`` prints the first
-rows of the result.
+rows of the result.  With ``--follow``, a streaming job goes on until it gets a
+termination or interrupt signal; the same command with the same ``--out`` resumes it.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 import sys
+import threading
 
 from tidewater.plans import prices as price_jobs
 from tidewater.plans import reports
 from tidewater.plans import weather as weather_jobs
+from tidewater.streaming import board as board_stream
 from tidewater.streaming import maxima as maxima_stream
 from tidewater.streaming import prices as price_stream
 
@@ -39,6 +43,7 @@ JOBS = {
     "yearly_max_typed": weather_jobs.yearly_max_typed,
     "yearly_max_stream": maxima_stream.yearly_max_stream,
     "yearly_max_stream_updates": maxima_stream.yearly_max_stream_updates,
+    "live_station_board": board_stream.live_station_board,
     "read_prices": price_jobs.read_prices,
     "read_external_ids": price_jobs.read_external_ids,
     "read_exchanges": price_jobs.read_exchanges,
@@ -81,9 +86,19 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                         help="format of the station list, where it differs from the readings'")
     parser.add_argument("--out", help="output folder (must not exist for non-sink jobs)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--follow", metavar="INTERVAL", help="keep a streaming job running, with "
+                        "a batch at this interval, such as '10 seconds'")
     return parser.parse_args(argv)
 
 
+def stop_signals() -> threading.Event:
+    """An event that termination and interrupt signals set."""
+    stop = threading.Event()
+    for number in (signal.SIGTERM, signal.SIGINT):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def run(spark, args: argparse.Namespace):
     """Run the job named in ``args``; returns its result DataFrame."""
     job = JOBS[args.job]
@@ -93,6 +108,10 @@ def run(spark, args: argparse.Namespace):
         raise SystemExit(f"{args.job} takes no --station-format")
     if args.station_format:
         options["station_fmt"] = args.station_format
+    if args.follow and "stopped" not in accepted:
+        raise SystemExit(f"{args.job} is no streaming job and takes no --follow")
+    if args.follow:
+        options |= {"every": args.follow, "stopped": stop_signals().is_set}
     writes = "out_dir" in accepted
     if writes and args.out:
         options["out_dir"] = args.out

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 PRICE_DATE_PATTERN = r"(?s)^[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[ T].*)?)?)?\z"
 # Map bounds: year-month-day at the very start of the string; the rest is ignored.
 BOUND_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# Observation dates: exactly eight digits.
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # White space removed around a price date.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -50,6 +52,15 @@ def parse_bound_date(text: Column) -> Column:
     return F.when(prefix != "", _date_from_fields(prefix))
 
 
+def parse_compact_date(text: Column) -> Column:
+    """Parse a date written as yyyymmdd; null unless it is a real date."""
+    year, month, day = (F.substring(text, first, length).try_cast("int")
+                        for first, length in ((1, 4), (5, 2), (7, 2)))
+    midnight = F.lit(0)
+    return F.when(text.rlike(COMPACT_DATE_PATTERN) & (year > 0), F.try_make_timestamp_ntz(
+        year, month, day, midnight, midnight, midnight).cast("date"))
+
+
 def date_problem(text: Column, parsed: Column) -> Column:
     """'missing' for a null string, 'unparsable' when it gave no date, else null."""
     return (F.when(text.isNull(), F.lit("missing"))

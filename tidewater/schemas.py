@@ -69,10 +69,31 @@ MAXIMA = StructType([
     StructField("maxTemp", DoubleType()),
 ])
 
+# One pass over observation lines: maxima of good lines, bad lines one by one.
+LINE_SUMMARY = StructType([
+    StructField("stationName", StringType()),
+    StructField("year", IntegerType()),
+    StructField("line", StringType()),
+    StructField("reason", StringType()),
+    StructField("lineId", LongType()),
+    StructField("stationMax", DoubleType()),
+])
+
+# The live board: per station its latest reading and its record high.
+STATION_BOARD = StructType([
+    StructField("stationName", StringType()),
+    StructField("readings", LongType()),
+    StructField("lastDate", DateType()),
+    StructField("lastTemp", DoubleType()),
+    StructField("recordTemp", DoubleType()),
+    StructField("recordDate", DateType()),
+])
+
 # Fixed-width layouts as (first character, length); positions count characters from 1.
 STATION_KEY = (1, 12)
 STATION_COUNTRY = (44, 2)
 OBSERVATION_KEY = (1, 12)
+OBSERVATION_DATE = (15, 8)
 OBSERVATION_YEAR = (15, 4)
 OBSERVATION_MONTH = (19, 2)
 OBSERVATION_DAY = (21, 2)

@@ -4,30 +4,24 @@ One streaming query reads the lines; ``foreachBatch`` handles each
 micro-batch with the batch operators, reading the batch once:
 
 1. the one-pass line summary (per-(station, year) maxima of the good lines,
-   the bad lines one per row) is stored for the batch;
-2. the batch's bad lines go to the quarantine table;
-3. its per-station maxima are joined to the static station list, reduced per
+   the bad lines one per row) is stored for the batch; the bad lines in it are
+   the batch's quarantine;
+2. its per-station maxima are joined to the static station list, reduced per
    (year, country) and merged with the previous maxima (the larger value wins,
    as maxima only grow).  The rows it changes are the batch's update rows:
    every group the batch touched, with its current maximum.
 
 The maxima table itself is the state: it is bounded by years x countries, years
-are ordinary keys, no reading is ever late and no watermark is needed.  It is
-versioned by batch id (``<table>/version=<id>``); update rows and quarantined
-lines are stored per batch id.  Version *n* is built only from version *n-1*
-and batch *n*, and a batch replayed after a failure sees the same input, so
-every attempt of a batch writes the same rows.  Each attempt writes a fresh
-``attempt=`` folder and, once its data is complete, a commit record that names it.
-Readers only use attempts with a record, so what a failure left half-written is
-never seen, nothing is overwritten or removed and, with the checkpoint, each batch
-counts exactly once.
+are ordinary keys, no reading is ever late and no watermark is needed.  Each batch
+writes a new version of it, built only from the previous one and the batch; see
+``streaming.batches`` for how batches are stored so that each counts exactly once.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,128 +30,45 @@ from tidewater.operators import observations as obs_ops
 from tidewater.operators import stations as station_ops
 from tidewater.session import run_dir
 from tidewater.sources import readers
+from tidewater.streaming import batches
 
 GROUP = ["year", "country"]
 
 
-def _write_attempt(rows: DataFrame, root: str, key: str, value: int) -> str:
-    """Write one attempt at ``key=value`` under ``root``, then its commit record."""
-    attempt = f"a{uuid.uuid4().hex}"
-    path = f"{root}/{key}={value}/attempt={attempt}"
-    rows.write.mode("errorifexists").parquet(path)
-    record = rows.sparkSession.createDataFrame([(attempt,)], "attempt string")
-    record.coalesce(1).write.mode("append").parquet(f"{_commits(root)}/{key}={value}")
-    return path
+def latest_maxima(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of the maxima table (empty if none exists)."""
+    return batches.read_latest(spark, out_dir, "maxima", schemas.MAXIMA)
 
 
-def _commits(root: str) -> str:
-    return f"{root}-commits"
-
-
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is no such folder; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    """Version ``version`` of a versioned maxima table, or None before the first one.
-
-    Only that version's folders are listed, so the cost per batch does not grow
-    with the number of versions kept.  A version without a commit record is an
-    error: going on without it would lose every group that it holds.
-    """
-    if version < 0:
-        return None
-    records = _read_existing(spark, f"{_commits(table_dir)}/version={version}")
-    if records is None:
-        raise RuntimeError(f"version {version} of {table_dir} is missing; restore it, or start "
-                           "again with a new output folder")
-    attempt = records.agg(F.min("attempt")).first()[0]
-    return spark.read.schema(schemas.MAXIMA).parquet(
-        f"{table_dir}/version={version}/attempt={attempt}")
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a versioned maxima table (empty if none exists)."""
-    records = _read_existing(spark, _commits(table_dir))
-    if records is None:
-        return spark.createDataFrame([], schemas.MAXIMA)
-    return read_version(spark, table_dir, records.agg(F.max("version")).first()[0])
-
-
-def _per_batch(spark: SparkSession, root: str, columns: list[str], empty: str) -> DataFrame:
-    """Rows stored per batch id under ``root``, one committed attempt of each batch."""
-    records = _read_existing(spark, _commits(root))
-    if records is None:
-        return spark.createDataFrame([], empty)
-    chosen = records.groupBy("batchId").agg(F.min("attempt").alias("attempt"))
-    return (spark.read.parquet(root).join(chosen, ["batchId", "attempt"])
-            .select(F.col("batchId").cast("long").alias("batchId"), *columns))
-
-
-def batch_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+def batch_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every batch's update rows, with ``batchId``."""
-    return _per_batch(spark, updates_dir, schemas.MAXIMA.fieldNames(),
-                      "batchId long, year int, country string, maxTemp double")
+    return (batches.read_all(spark, out_dir, "updates", schemas.MAXIMA)
+            .select("batchId", *schemas.MAXIMA.fieldNames()))
 
 
-def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every batch's bad lines as (batchId, line, reason)."""
-    return _per_batch(spark, quarantine_dir, ["line", "reason"],
-                      "batchId long, line string, reason string")
-
-
-def upsert_maxima(stations: DataFrame, table_dir: str, updates_dir: str):
-    """A ``foreachBatch`` function that folds a batch's (station, year) maxima
-    into the (year, country) maxima table.
-
-    The batch's rows are joined to the stations and reduced per (year,
-    country); each such group takes the larger of that value and its previous
-    maximum.  Those rows are stored as the batch's updates under
-    ``updates_dir``; the new table version is the previous one with them
-    upserted.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = (batch.join(stations, "stationName", "inner")
-                   .groupBy(*GROUP).agg(F.max("stationMax").alias("maxTemp")))
-        previous = read_version(spark, table_dir, batch_id - 1)
-        same = (F.col("p.year").eqNullSafe(F.col("u.year"))
-                & (F.col("p.country") == F.col("u.country")))
-        if previous is None:
-            updates = touched
-        else:
-            updates = (touched.alias("u").join(previous.alias("p"), same, "left")
-                       .select("u.year", "u.country",
-                               F.greatest("u.maxTemp", "p.maxTemp").alias("maxTemp")))
-        written = _write_attempt(updates, updates_dir, "batchId", batch_id)
-        updates = spark.read.schema(schemas.MAXIMA).parquet(written)
-        if previous is None:
-            merged = updates
-        else:
-            kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
-            merged = kept.unionByName(updates)
-        _write_attempt(merged, table_dir, "version", batch_id)
-    return handle
+    summaries = batches.read_all(spark, out_dir, "summaries", schemas.LINE_SUMMARY)
+    return summaries.where(F.col("reason").isNotNull()).select("batchId", "line", "reason")
 
 
 def fold_lines(stations: DataFrame, out_dir: str, header_rule: str = obs_ops.PREFIX):
     """A ``foreachBatch`` function for a stream of raw lines (see the module notes)."""
-    upsert = upsert_maxima(stations, f"{out_dir}/maxima", f"{out_dir}/updates")
+    maxima = batches.RunningTable(out_dir, "maxima", schemas.MAXIMA)
+    same = (F.col("p.year").eqNullSafe(F.col("u.year")) & (F.col("p.country") == F.col("u.country")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        summary_path = _write_attempt(obs_ops.line_summary(batch, header_rule),
-                                      f"{out_dir}/summaries", "batchId", batch_id)
-        summary = spark.read.parquet(summary_path)
-        _write_attempt(obs_ops.summary_line_errors(summary), f"{out_dir}/quarantine", "batchId",
-                       batch_id)
-        upsert(obs_ops.summary_station_maxima(summary), batch_id)
+        attempt = batches.Attempt(spark, out_dir, batch_id)
+        summary = attempt.write("summaries", obs_ops.line_summary(batch, header_rule))
+        touched = (obs_ops.summary_station_maxima(summary).join(stations, "stationName", "inner")
+                   .groupBy(*GROUP).agg(F.max("stationMax").alias("maxTemp")))
+        previous = maxima.before(spark, batch_id)
+        updates = attempt.write("updates", (
+            touched.alias("u").join(previous.alias("p"), same, "left")
+            .select("u.year", "u.country", F.greatest("u.maxTemp", "p.maxTemp").alias("maxTemp"))))
+        kept = previous.alias("p").join(updates.alias("u"), same, "left_anti")
+        maxima.replace(attempt, kept.unionByName(updates))
     return handle
 
 
@@ -177,14 +88,22 @@ def start(spark: SparkSession, lines: DataFrame, stations: DataFrame, out_dir: s
           processing_time: str | None = None):
     """Start the maxima query over a stream of lines; returns its handle.
 
-    ``out_dir`` holds ``maxima/`` (versioned), ``updates/``, ``quarantine/``,
-    the per-batch summaries, the stored station pairs and the checkpoint;
-    start again with the same ``out_dir`` to resume.
+    ``out_dir`` holds the batches' outputs, the stored station pairs and the
+    checkpoint; start again with the same ``out_dir`` to resume.
+    """
+    fold = fold_lines(stored_stations(spark, stations, out_dir), out_dir, header_rule)
+    return start_folding(lines, fold, out_dir, available_now, processing_time)
+
+
+def start_folding(lines: DataFrame, fold: Callable[[DataFrame, int], None], out_dir: str,
+                  available_now: bool = True, processing_time: str | None = None):
+    """Start a query that hands every micro-batch of ``lines`` to ``fold``.
+
+    It handles what is available now and ends, or goes on until it is stopped, with a
+    batch every ``processing_time`` if that is given.
     """
-    writer = (lines.writeStream
-              .option("checkpointLocation", f"{out_dir}/checkpoints/maxima")
-              .foreachBatch(fold_lines(stored_stations(spark, stations, out_dir), out_dir,
-                                       header_rule)))
+    writer = (lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(fold))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -219,26 +138,39 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
             .option("host", host).option("port", port).load())
 
 
-def run_to_end(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
-               max_files_per_trigger: int | None = None) -> None:
-    """Consume every observation line available now, then stop."""
-    lines = line_stream(spark, readers.table_path(data_dir, "observation_lines", fmt), fmt,
-                        max_files_per_trigger)
+def observation_stream(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The observation lines of a data folder as a stream."""
+    return line_stream(spark, readers.table_path(data_dir, "observation_lines", fmt), fmt,
+                       max_files_per_trigger)
+
+
+def run_maxima(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
+               every: str | None = None, stopped: Callable[[], bool] | None = None) -> None:
+    """Fold the observation lines into the maxima: those available now or, with
+    ``stopped``, also those that arrive until it returns true."""
     stations = station_ops.parse_stations(readers.read_station_lines(spark, data_dir, fmt))
-    start(spark, lines, stations, out_dir).awaitTermination()
+    query = start(spark, observation_stream(spark, data_dir, fmt), stations, out_dir,
+                  available_now=stopped is None, processing_time=every)
+    if stopped:
+        batches.run_until_stopped(query, stopped)
+    else:
+        query.awaitTermination()
 
 
 def yearly_max_stream(spark: SparkSession, data_dir: str, fmt: str = "parquet",
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, every: str | None = None,
+                      stopped: Callable[[], bool] | None = None) -> DataFrame:
     """Run the maxima stream over the observation lines and return the maxima table."""
     out = out_dir.rstrip("/") if out_dir else run_dir(spark, "yearly_max_stream")
-    run_to_end(spark, data_dir, out, fmt)
-    return latest_version(spark, f"{out}/maxima")
+    run_maxima(spark, data_dir, out, fmt, every, stopped)
+    return latest_maxima(spark, out)
 
 
 def yearly_max_stream_updates(spark: SparkSession, data_dir: str, fmt: str = "parquet",
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, every: str | None = None,
+                              stopped: Callable[[], bool] | None = None) -> DataFrame:
     """Run the maxima stream and return every batch's update rows with its batch id."""
     out = out_dir.rstrip("/") if out_dir else run_dir(spark, "yearly_max_stream_updates")
-    run_to_end(spark, data_dir, out, fmt)
-    return batch_updates(spark, f"{out}/updates")
+    run_maxima(spark, data_dir, out, fmt, every, stopped)
+    return batch_updates(spark, out)
