@@ -72,6 +72,8 @@ CASES = {
                                  price_jobs.REPEATED_SECURITY_PRICES_SQL),
     "revived_identifier_usage": (price_jobs.revived_identifier_usage,
                                  price_jobs.REVIVED_IDENTIFIER_USAGE_SQL),
+    "revived_mapping_usage": (price_jobs.revived_mapping_usage,
+                              price_jobs.REVIVED_MAPPING_USAGE_SQL),
     "ids_as_of": (price_jobs.ids_as_of, price_jobs.IDS_AS_OF_SQL),
     "id_map_overlaps": (price_jobs.id_map_overlaps, price_jobs.ID_MAP_OVERLAPS_SQL),
     "recycled_identifiers": (price_jobs.recycled_identifiers, price_jobs.RECYCLED_IDENTIFIERS_SQL),

@@ -14,6 +14,7 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from tidewater import schemas
+from tidewater.operators import identifiers as id_ops
 from tidewater.operators import prices as price_ops
 
 IDENTIFIERS = ["A", "B"]
@@ -90,8 +91,6 @@ def brute_force_outcome(mappings, ext, d):
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(mappings=st.lists(mapping, min_size=1, max_size=7))
 def test_timeline_segments_match_brute_force(spark, mappings):
-    from tidewater.operators import identifiers as id_ops
-
     id_map = spark.createDataFrame(
         [(s, e, 1, "US", str(a) if a else None, str(b) if b else None, a, b)
          for s, e, a, b in mappings],
@@ -111,3 +110,48 @@ def test_timeline_segments_match_brute_force(spark, mappings):
         spans.sort()
         assert all(a[1] == b[0] for a, b in zip(spans, spans[1:])), ext
         assert spans[-1][1] is None
+
+
+def mapping_usage(quotes, mappings):
+    """Revived mappings and their quotes by pairing all of them."""
+    usable = collections.Counter(m for m in mappings if None not in m)
+    once = brute_force(quotes, [m for m in mappings if m[0] is not None])
+    uses = collections.defaultdict(list)
+    for i, (ext, d) in enumerate(quotes):
+        is_active = any(m[0] is not None and m[1] == ext and None not in m and d is not None
+                        and m[2] <= d < m[3] for m in mappings)
+        served = [m for m in usable if d is not None and m[1] == ext and m[2] <= d and m[3] <= d]
+        if not is_active and any(number == i for number, _ in once):
+            for m in served:
+                uses[m].append((d, len({other[0] for other in served}) > 1))
+    return {(m[1], m[0], m[2], m[3], usable[m], len(days), min(days)[0], max(days)[0],
+             sum(shared for _, shared in days)) for m, days in uses.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(mappings=st.lists(mapping, max_size=7), quotes=st.lists(quote, min_size=1, max_size=8))
+@example(mappings=[(1, "A", DAYS[1], DAYS[2]), (2, "A", DAYS[2], DAYS[3]), (2, "A", DAYS[2], DAYS[3])],
+         quotes=[("A", datetime.date(2005, 6, 1)), ("A", datetime.date(2009, 6, 1))] * 2)
+def test_revived_mapping_usage_matches_brute_force(spark, mappings, quotes):
+    id_map = spark.createDataFrame(
+        [(m[0], m[1], 1, "US", m[2], m[3]) for m in mappings],
+        "secId long, externalId string, externalIdTypeId long, country string, "
+        "startDate2 date, endDate2 date")
+    attached = spark.createDataFrame(
+        [(q[0], 1, "US", q[1]) for q in quotes],
+        "secIdExternal string, externalIdTypeId long, country string, date2 date")
+    got = {(r.externalId, r.secId, *r[4:]) for r in
+           price_ops.revived_mapping_usage(attached, id_map).collect()}
+    assert got == mapping_usage(quotes, mappings)
+
+
+def test_segments_grow_with_the_versions_of_an_identifier(spark):
+    def rows(versions):
+        day = datetime.date(2000, 1, 1)
+        id_map = spark.createDataFrame(
+            [(v, "A", 1, "US", day + datetime.timedelta(20 * v), day + datetime.timedelta(20 * v + 9))
+             for v in range(versions)],
+            "secId long, externalId string, externalIdTypeId long, country string, "
+            "startDate2 date, endDate2 date")
+        return id_ops.segments(id_map).count()
+    assert [rows(50), rows(100), rows(200)] == [101, 201, 401]

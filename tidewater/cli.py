@@ -65,6 +65,7 @@ JOBS = {
     "price_resolution_summary": price_jobs.price_resolution_summary,
     "repeated_security_prices": price_jobs.repeated_security_prices,
     "revived_identifier_usage": price_jobs.revived_identifier_usage,
+    "revived_mapping_usage": price_jobs.revived_mapping_usage,
     "ids_as_of": price_jobs.ids_as_of,
     "id_map_overlaps": price_jobs.id_map_overlaps,
     "recycled_identifiers": price_jobs.recycled_identifiers,

@@ -69,77 +69,69 @@ def superseded_ids(id_map: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _segments(mappings: DataFrame) -> DataFrame:
-    """Per identifier key, consecutive cut points as [segStart, segEnd); the
-    last segment has a null (unbounded) end.
-
-    ``mappings`` carries the superseded flag.  The same key partition also
-    yields the two figures that decide blocking and revival for every segment
-    of the key: the earliest end of a superseded mapping (``_firstBlockingEnd``)
-    and the earliest date by which some mapping has both started and ended
-    (``_firstRevivable``).  Repeated cut points are not removed first: ``lead``
-    over them yields empty segments [b, b), which are dropped afterwards.
+def segments(id_map: DataFrame) -> DataFrame:
+    """The date segments of every identifier key and their outcome, one row each.
+
+    Columns: the key, ``segStart``, ``segEnd`` (null = unbounded) and ``outcome``.  One
+    sweep over a key's sorted bounds finds them, so rows and work follow the number of its
+    mappings.  A mapping counts from its start and no longer from its end, which tells
+    whether any is active.  Blocking and revival depend on two dates of the key: the
+    earliest end of a superseded mapping and the earliest date by which some mapping has
+    both started and ended.  Repeated bounds give empty segments, which are dropped.
     """
     start, end = F.col("startDate2"), F.col("endDate2")
-    cuts = (mappings
+    covers = F.coalesce(start < end, F.lit(False)).cast("int")
+    cuts = (with_superseded_flag(id_map)
             .select(*KEY,
-                    F.explode(F.array(start, end, F.lit(schemas.OPEN_END))).alias("segStart"),
+                    F.inline(F.array(
+                        F.struct(start.alias("segStart"), covers.alias("_opened")),
+                        F.struct(end.alias("segStart"), (-covers).alias("_opened")),
+                        F.struct(F.lit(schemas.OPEN_END).alias("segStart"),
+                                 F.lit(0).alias("_opened")))),
                     F.when(F.col("superseded"), end).alias("_blockingEnd"),
                     F.when(start.isNotNull() & end.isNotNull(), F.greatest(start, end))
                     .alias("_revivable"))
             .where(F.col("segStart").isNotNull()))
     by_key = Window.partitionBy(*KEY)
-    segments = cuts.withColumns({
-        "segEnd": F.lead("segStart").over(by_key.orderBy("segStart")),
-        "_firstBlockingEnd": F.min("_blockingEnd").over(by_key),
-        "_firstRevivable": F.min("_revivable").over(by_key),
-    })
-    return (segments.where(F.col("segEnd").isNull() | (F.col("segStart") < F.col("segEnd")))
-            .select(*KEY, "segStart", "segEnd", "_firstBlockingEnd", "_firstRevivable"))
+    in_order = by_key.orderBy("segStart")
+    seg_start, seg_end = F.col("segStart"), F.col("segEnd")
+    outcome = (F.when(F.col("_active") > 0, F.lit(ACTIVE))
+               .when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
+               .when((seg_start < F.lit(schemas.OPEN_END))
+                     & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
+               .otherwise(F.lit(NONE)))
+    return (cuts.withColumns({
+                "segEnd": F.lead("segStart").over(in_order),
+                "_active": F.sum("_opened").over(in_order),
+                "_firstBlockingEnd": F.min("_blockingEnd").over(by_key),
+                "_firstRevivable": F.min("_revivable").over(by_key)})
+            .where(seg_end.isNull() | (seg_start < seg_end))
+            .select(*KEY, "segStart", "segEnd", outcome.alias("outcome")))
 
 
 def timeline(id_map: DataFrame) -> DataFrame:
     """The resolution timeline of every identifier key.
 
-    Columns: the key, ``segStart``, ``segEnd`` (null = unbounded), ``outcome``,
-    ``secId`` and ``emit``.  A segment that yields rows has one row per
-    resolving mapping (``emit`` true, ``secId`` set); any other segment has
+    Columns: those of ``segments``, ``secId`` and ``emit``.  A segment that yields rows has
+    one row per resolving mapping (``emit`` true, ``secId`` set); any other segment has
     exactly one row with ``emit`` false and a null ``secId``.  Repeated and
     overlapping mappings each give a row.
 
-    Only output rows are ever produced.  One left range join pairs each
-    segment with the mappings that cover it (the active rows) and leaves
-    uncovered segments once; their outcome follows from the two per-key
-    figures of ``_segments``; a second range join adds the revived mappings
-    of revived segments only.
+    One left range join adds the mappings that cover an active segment and those that
+    started and ended by the start of a revived one; only output rows are produced.
     """
-    mappings = with_superseded_flag(id_map).select(
-        "secId", *KEY, "startDate2", "endDate2", "superseded")
-    segments = _segments(mappings)
-    seg_start, seg_end = F.col("segStart"), F.col("segEnd")
-    m = mappings.select(*[F.col(k).alias(f"_m{k}") for k in KEY], F.col("secId"),
-                        F.col("startDate2").alias("_mStart"), F.col("endDate2").alias("_mEnd"))
+    m = usable_mappings(id_map).select(
+        *[F.col(k).alias(f"_m{k}") for k in KEY], "secId",
+        F.col("startDate2").alias("_mStart"), F.col("endDate2").alias("_mEnd"))
+    seg_start, outcome = F.col("segStart"), F.col("outcome")
     same_key = [F.col(k) == F.col(f"_m{k}") for k in KEY]
-    same_key = same_key[0] & same_key[1] & same_key[2]
     # Cut points include every bound, so a mapping covers a whole segment or none of it.
-    covers = (F.col("_mStart") <= seg_start) & seg_end.isNotNull() & (F.col("_mEnd") >= seg_end)
-    paired = segments.join(m, same_key & covers, "left")
-    uncovered_outcome = (F.when(seg_start >= F.col("_firstBlockingEnd"), F.lit(SUPERSEDED))
-                         .when((seg_start < F.lit(schemas.OPEN_END))
-                               & (seg_start >= F.col("_firstRevivable")), F.lit(REVIVED))
-                         .otherwise(F.lit(NONE)))
-    decided = paired.withColumn(
-        "outcome", F.when(F.col("secId").isNotNull(), F.lit(ACTIVE)).otherwise(uncovered_outcome))
-    columns = [*KEY, "segStart", "segEnd", "outcome", "secId"]
-    # Active rows and segments that resolve nothing come straight from the pairing;
-    # revived segments fetch the mappings that started and ended by their start.
-    direct = decided.where(F.col("outcome") != REVIVED).select(*columns)
-    revived = (decided.where(F.col("outcome") == REVIVED)
-               .select(*KEY, "segStart", "segEnd", "outcome")
-               .join(m, same_key & (F.col("_mStart") <= seg_start) & (F.col("_mEnd") <= seg_start),
-                     "inner")
-               .select(*columns))
-    return direct.unionByName(revived).withColumn("emit", F.col("secId").isNotNull())
+    resolves = (F.col("_mStart") <= seg_start) & (
+        ((outcome == ACTIVE) & (F.col("_mEnd") > seg_start))
+        | ((outcome == REVIVED) & (F.col("_mEnd") <= seg_start)))
+    return (segments(id_map).join(m, same_key[0] & same_key[1] & same_key[2] & resolves, "left")
+            .select(*KEY, "segStart", "segEnd", "outcome", "secId",
+                    F.col("secId").isNotNull().alias("emit")))
 
 
 def in_segment(date: Column, seg_start: Column, seg_end: Column) -> Column:

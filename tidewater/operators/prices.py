@@ -16,7 +16,7 @@ counts depend on the whole batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -377,6 +377,55 @@ def revived_identifier_usage(attached: DataFrame, id_map: DataFrame,
                  F.max("date2").alias("lastDate")))
 
 
+def revived_mapping_usage(attached: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Per revived mapping, with its own bounds: the quotes that revival resolved through it.
+
+    A mapping serves every revived quote of its identifier from the day on which it has both
+    started and ended.  So quotes are counted per day and summed from the latest day
+    backwards; each mapping reads the sums at its day, and no quote is paired with a
+    mapping.  ``mappings`` counts equal rows of the map.  ``sharedQuotes`` are those also given to
+    another security: the quotes from the day on which a mapping of one serves as well.
+    """
+    quote_key = [F.col(quote).alias(key) for quote, key in
+                 zip(("secIdExternal", "externalIdTypeId", "country"), KEY, strict=True)]
+    per_day = (attached.where(F.col("date2").isNotNull()).groupBy(*quote_key, "date2")
+               .agg(F.count("*").alias("rows")))
+    revived = (per_day.join(identifiers.segments(id_map).where(F.col("outcome") == REVIVED), KEY)
+               .where(identifiers.in_segment(F.col("date2"), F.col("segStart"), F.col("segEnd")))
+               .select(*KEY, F.col("date2").alias("day"), "rows", F.col("date2").alias("quoted")))
+
+    by_key = Window.partitionBy(*KEY)
+    mapping = ["secId", "startDate2", "endDate2", "mappings"]
+    serving = (identifiers.usable_mappings(id_map)
+               .where(F.col("startDate2").isNotNull() & F.col("endDate2").isNotNull())
+               .groupBy(*KEY, *mapping[:3]).agg(F.count("*").alias("mappings"))
+               .withColumn("since", F.greatest("startDate2", "endDate2"))
+               .withColumn("first", F.min(F.struct("since", "secId")).over(by_key))
+               .withColumn("second", F.min(F.when(F.col("secId") != F.col("first.secId"),
+                                                  F.col("since"))).over(by_key)))
+    other = F.when(F.col("secId") == F.col("first.secId"), F.col("second")).otherwise(F.col("first.since"))
+    asks = serving.select(*KEY, *mapping, F.inline(F.array(
+        F.struct(F.col("since").alias("day"), F.lit(False).alias("shared")),
+        F.struct(F.when(other.isNotNull(), F.greatest("since", other)).alias("day"),
+                 F.lit(True).alias("shared"))))).where(F.col("day").isNotNull())
+
+    from_day_on = by_key.orderBy(F.desc("day"))       # equal days count in
+    own = ~F.col("shared")
+    return (revived.unionByName(asks, allowMissingColumns=True)
+            .withColumns({"quotes": F.sum("rows").over(from_day_on),
+                          "firstDate": F.min("quoted").over(from_day_on),
+                          "lastDate": F.max("quoted").over(from_day_on)})
+            .where(F.col("shared").isNotNull() & F.col("quotes").isNotNull())
+            .groupBy(*KEY, *mapping)
+            .agg(F.max(F.when(own, F.col("quotes"))).alias("quotes"),
+                 F.max(F.when(own, F.col("firstDate"))).alias("firstDate"),
+                 F.max(F.when(own, F.col("lastDate"))).alias("lastDate"),
+                 F.coalesce(F.max(F.when(~own, F.col("quotes"))), F.lit(0)).alias("sharedQuotes"))
+            .select(*KEY, "secId", F.col("startDate2").alias("startDate"),
+                    F.col("endDate2").alias("endDate"), "mappings", "quotes", "firstDate",
+                    "lastDate", "sharedQuotes"))
+
+
 def repeated_security_prices(security_prices_rows: DataFrame) -> DataFrame:
     """Securities priced more than once for the same day and price type.
 

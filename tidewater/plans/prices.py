@@ -174,6 +174,12 @@ def revived_identifier_usage(spark: SparkSession, data_dir: str, fmt: str = "par
                                               _timeline_for(spark, id_map, timeline))
 
 
+def revived_mapping_usage(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Quotes resolved by revival, per mapping with its original bounds."""
+    return price_ops.revived_mapping_usage(attach_exchange(spark, data_dir, fmt),
+                                           read_external_ids(spark, data_dir, fmt))
+
+
 def security_price_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The rows that ``load_prices`` writes, for reports that need no stored load."""
     id_map = read_external_ids(spark, data_dir, fmt)
@@ -485,6 +491,27 @@ WHERE _case = 'revived'
 GROUP BY secIdExternal, externalIdTypeId, country, secId
 """
 
+REVIVED_MAPPING_USAGE_SQL = _PRICE_CTES + """,
+ended AS (
+    SELECT externalId, externalIdTypeId, country, secId, startDate2, endDate2, count(*) AS mappings
+    FROM u WHERE startDate2 IS NOT NULL AND endDate2 IS NOT NULL
+    GROUP BY ALL
+),
+hits AS (
+    SELECT x.id, x.date2, e.*
+    FROM (SELECT *, row_number() OVER () AS id FROM x) x
+    JOIN ended e ON e.externalId = x.secIdExternal AND e.externalIdTypeId = x.externalIdTypeId
+                AND e.country = x.country AND e.startDate2 <= x.date2 AND e.endDate2 <= x.date2
+    WHERE NOT x._active AND NOT x._blocked AND x.date2 < DATE '2299-12-31'
+),
+several AS (SELECT id AS sharedId FROM hits GROUP BY id HAVING count(DISTINCT secId) > 1)
+SELECT externalId, externalIdTypeId, country, secId, startDate2 AS startDate, endDate2 AS endDate,
+       mappings, count(*) AS quotes, min(date2) AS firstDate, max(date2) AS lastDate,
+       count(sharedId) AS sharedQuotes
+FROM hits LEFT JOIN several ON sharedId = id
+GROUP BY ALL
+"""
+
 REPEATED_SECURITY_PRICES_SQL = f"""
 SELECT secId, date, priceType, count(*) AS prices, count(DISTINCT exchangeId) AS exchanges,
        min(price) AS lowest, max(price) AS highest
