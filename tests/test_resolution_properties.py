@@ -145,7 +145,7 @@ def test_revived_mapping_usage_matches_brute_force(spark, mappings, quotes):
     assert got == mapping_usage(quotes, mappings)
 
 
-def test_segments_grow_with_the_versions_of_an_identifier(spark):
+def test_timeline_grows_with_the_versions_of_an_identifier(spark):
     def rows(versions):
         day = datetime.date(2000, 1, 1)
         id_map = spark.createDataFrame(
@@ -153,5 +153,5 @@ def test_segments_grow_with_the_versions_of_an_identifier(spark):
              for v in range(versions)],
             "secId long, externalId string, externalIdTypeId long, country string, "
             "startDate2 date, endDate2 date")
-        return id_ops.segments(id_map).count()
+        return id_ops.compact_timeline(id_map).count()
     assert [rows(50), rows(100), rows(200)] == [101, 201, 401]

@@ -79,15 +79,24 @@ def segments(id_map: DataFrame) -> DataFrame:
     earliest end of a superseded mapping and the earliest date by which some mapping has
     both started and ended.  Repeated bounds give empty segments, which are dropped.
     """
+    return _sweep(id_map).drop("revived")
+
+
+def _sweep(id_map: DataFrame) -> DataFrame:
+    """``segments`` with ``revived``: the securities of all mappings that had started and
+    ended by a revived segment's start, in the order in which they did."""
     start, end = F.col("startDate2"), F.col("endDate2")
     covers = F.coalesce(start < end, F.lit(False)).cast("int")
+    nobody = F.lit(None).cast("long")
     cuts = (with_superseded_flag(id_map)
             .select(*KEY,
                     F.inline(F.array(
-                        F.struct(start.alias("segStart"), covers.alias("_opened")),
-                        F.struct(end.alias("segStart"), (-covers).alias("_opened")),
+                        F.struct(start.alias("segStart"), covers.alias("_opened"),
+                                 F.when(start > end, F.col("secId")).alias("_serves")),
+                        F.struct(end.alias("segStart"), (-covers).alias("_opened"),
+                                 F.when(start <= end, F.col("secId")).alias("_serves")),
                         F.struct(F.lit(schemas.OPEN_END).alias("segStart"),
-                                 F.lit(0).alias("_opened")))),
+                                 F.lit(0).alias("_opened"), nobody.alias("_serves")))),
                     F.when(F.col("superseded"), end).alias("_blockingEnd"),
                     F.when(start.isNotNull() & end.isNotNull(), F.greatest(start, end))
                     .alias("_revivable"))
@@ -103,35 +112,44 @@ def segments(id_map: DataFrame) -> DataFrame:
     return (cuts.withColumns({
                 "segEnd": F.lead("segStart").over(in_order),
                 "_active": F.sum("_opened").over(in_order),
+                "_served": F.collect_list("_serves").over(in_order),
                 "_firstBlockingEnd": F.min("_blockingEnd").over(by_key),
                 "_firstRevivable": F.min("_revivable").over(by_key)})
             .where(seg_end.isNull() | (seg_start < seg_end))
-            .select(*KEY, "segStart", "segEnd", outcome.alias("outcome")))
-
+            .select(*KEY, "segStart", "segEnd", outcome.alias("outcome"), "_served")
+            .withColumn("revived", F.when(F.col("outcome") == REVIVED, F.col("_served")))
+            .drop("_served"))
 
-def timeline(id_map: DataFrame) -> DataFrame:
-    """The resolution timeline of every identifier key.
 
-    Columns: those of ``segments``, ``secId`` and ``emit``.  A segment that yields rows has
-    one row per resolving mapping (``emit`` true, ``secId`` set); any other segment has
-    exactly one row with ``emit`` false and a null ``secId``.  Repeated and
-    overlapping mappings each give a row.
+def compact_timeline(id_map: DataFrame) -> DataFrame:
+    """What a quote of each identifier key resolves to, by its date.
 
-    One left range join adds the mappings that cover an active segment and those that
-    started and ended by the start of a revived one; only output rows are produced.
+    Columns: those of ``segments`` and ``secIds``, the securities that a quote dated inside
+    gets, one entry per resolving mapping; it is empty where nothing resolves.  A segment has
+    one row, or one per mapping that covers it.  So rows grow with the number of mappings
+    also for an identifier with many expired ones, each of which serves all later gaps.
     """
     m = usable_mappings(id_map).select(
         *[F.col(k).alias(f"_m{k}") for k in KEY], "secId",
         F.col("startDate2").alias("_mStart"), F.col("endDate2").alias("_mEnd"))
-    seg_start, outcome = F.col("segStart"), F.col("outcome")
-    same_key = [F.col(k) == F.col(f"_m{k}") for k in KEY]
     # Cut points include every bound, so a mapping covers a whole segment or none of it.
-    resolves = (F.col("_mStart") <= seg_start) & (
-        ((outcome == ACTIVE) & (F.col("_mEnd") > seg_start))
-        | ((outcome == REVIVED) & (F.col("_mEnd") <= seg_start)))
-    return (segments(id_map).join(m, same_key[0] & same_key[1] & same_key[2] & resolves, "left")
-            .select(*KEY, "segStart", "segEnd", "outcome", "secId",
-                    F.col("secId").isNotNull().alias("emit")))
+    covers = ((F.col("outcome") == ACTIVE) & (F.col("_mStart") <= F.col("segStart"))
+              & (F.col("_mEnd") > F.col("segStart")))
+    same_key = [F.col(k) == F.col(f"_m{k}") for k in KEY]
+    covering = F.when(F.col("secId").isNotNull(), F.array("secId")).otherwise(
+        F.array().cast("array<long>"))
+    return (_sweep(id_map).join(m, same_key[0] & same_key[1] & same_key[2] & covers, "left")
+            .select(*KEY, "segStart", "segEnd", "outcome",
+                    F.coalesce("revived", covering).alias("secIds")))
+
+
+def timeline(id_map: DataFrame) -> DataFrame:
+    """``compact_timeline`` with one row per segment and resolving mapping (``secId``).
+
+    A segment that resolves nothing has one row with a null ``secId``.
+    """
+    return compact_timeline(id_map).select(*KEY, "segStart", "segEnd", "outcome",
+                                           F.explode_outer("secIds").alias("secId"))
 
 
 def in_segment(date: Column, seg_start: Column, seg_end: Column) -> Column:

@@ -3,7 +3,7 @@
 Two forms of resolution are offered:
 
 * ``resolve_with_revival`` (used by ``load_prices``) joins each quote once to
-  the resolution timeline of its identifier (see ``identifiers.timeline``), so
+  the resolution timeline of its identifier (see ``identifiers.compact_timeline``), so
   the quotes, by far the largest input, are shuffled once;
 * the step functions ``resolve_ids`` -> ``drop_superseded`` ->
   ``revival_candidates`` -> ``extend_ids`` -> ``resolve_with_repaired_map``
@@ -163,7 +163,7 @@ def join_timeline(attached: DataFrame, timeline: DataFrame, how: str = "inner")
     splits it across tasks when both inputs reach the join through a shuffle,
     which is why jobs pass a stored timeline (``plans.prices.stored_timeline``).
     """
-    renamed = {**{k: f"_t{k}" for k in KEY}, "secId": "_tSecId"}
+    renamed = {k: f"_t{k}" for k in KEY}
     t = timeline.select(*[F.col(c).alias(renamed.get(c, c)) for c in timeline.columns])
     inside = identifiers.in_segment(F.col("date2"), F.col("segStart"), F.col("segEnd"))
     if how == "inner":
@@ -171,21 +171,21 @@ def join_timeline(attached: DataFrame, timeline: DataFrame, how: str = "inner")
     return spread_nulls(attached, t, _pairs("_t"), inside, how)
 
 
-def _timeline(id_map: DataFrame, timeline: DataFrame | None) -> DataFrame:
-    return timeline if timeline is not None else identifiers.timeline(id_map)
+def _timeline(id_map: DataFrame | None, timeline: DataFrame | None) -> DataFrame:
+    return timeline if timeline is not None else identifiers.compact_timeline(id_map)
 
 
-def resolve_with_revival(attached: DataFrame, id_map: DataFrame,
+def resolve_with_revival(attached: DataFrame, id_map: DataFrame | None,
                          timeline: DataFrame | None = None) -> DataFrame:
     """Every exchange-attached quote resolved to securities, one row per security.
 
     Active mappings first; otherwise nothing if a superseded mapping ended by
     the quote date; otherwise every expired mapping that started by then
     (before 2299-12-31).  Repeated quotes and mappings each count.  ``timeline``
-    may be passed precomputed (and stored) from ``identifiers.timeline(id_map)``.
+    may be passed precomputed (and stored) from ``identifiers.compact_timeline(id_map)``.
     """
     joined = join_timeline(attached, _timeline(id_map, timeline), "inner")
-    return joined.where("emit").select(*attached.columns, F.col("_tSecId").alias("secId"))
+    return joined.select(*attached.columns, F.explode("secIds").alias("secId"))
 
 
 def quotes_long(rows: DataFrame, id_columns) -> DataFrame:
@@ -270,7 +270,7 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                        F.col("secId").alias("_rSecId")))
     # Resolving rows meet the reached mappings only when active, so revived rows
     # come through once and active rows max(1, k) times.
-    resolving = joined.where(F.col("emit"))
+    resolving = joined.withColumn("_tSecId", F.explode("secIds"))
     repeats_when = (F.col("outcome") == ACTIVE) & (F.col("_rEnd") <= F.col("date2"))
     repeated = spread_nulls(resolving, reached, _pairs("_r"), repeats_when, "left")
     return repeated.select(*attached.columns, F.col("_tSecId").alias("secId"))
@@ -306,7 +306,7 @@ def _with_counts(prices: DataFrame, exchanges: DataFrame) -> DataFrame:
 def _outcomes(counted: DataFrame, id_map: DataFrame, timeline: DataFrame | None) -> DataFrame:
     """``counted`` with the segment outcome and the number of resolving mappings."""
     segments = (_timeline(id_map, timeline).groupBy(*KEY, "segStart", "segEnd", "outcome")
-                .agg(F.count("secId").alias("resolving")))
+                .agg(F.sum(F.size("secIds")).alias("resolving")))
     return (join_timeline(counted, segments, "left")
             .select(*counted.columns, "outcome", "resolving"))
 
@@ -370,7 +370,8 @@ def revived_identifier_usage(attached: DataFrame, id_map: DataFrame,
     per_date = (attached.groupBy("secIdExternal", "externalIdTypeId", "country", "date2")
                 .agg(F.count(F.lit(1)).alias("rows")))
     joined = join_timeline(per_date, _timeline(id_map, timeline), "inner")
-    return (joined.where(F.col("emit") & (F.col("outcome") == REVIVED))
+    return (joined.where(F.col("outcome") == REVIVED)
+            .withColumn("_tSecId", F.explode("secIds"))
             .groupBy(F.col("secIdExternal").alias("externalId"), "externalIdTypeId", "country",
                      F.col("_tSecId").alias("secId"))
             .agg(F.sum("rows").alias("quotes"), F.min("date2").alias("firstDate"),

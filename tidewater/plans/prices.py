@@ -38,7 +38,7 @@ def stored_timeline(spark: SparkSession, id_map: DataFrame, path: str | None = N
     """
     warn_without_skew_splitting(spark, "identifier resolution")
     path = path or run_dir(spark, "timeline")
-    id_ops.timeline(id_map).write.mode("errorifexists").parquet(path)
+    id_ops.compact_timeline(id_map).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

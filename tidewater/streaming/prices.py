@@ -41,9 +41,7 @@ def security_price_stream(quotes: DataFrame, exchanges: DataFrame,
     attached = price_ops.attach_exchange(quotes, exchanges)
     slim = attached.select("secIdExternal", "externalIdTypeId", "country", "date2",
                            "exchangeId", *schemas.QUOTE_COLUMNS)
-    joined = price_ops.join_timeline(slim, timeline, "inner").where("emit")
-    resolved = joined.select(*slim.columns, joined["_tSecId"].alias("secId"))
-    return price_ops.security_prices(resolved)
+    return price_ops.security_prices(price_ops.resolve_with_revival(slim, None, timeline))
 
 
 def start(spark: SparkSession, quotes: DataFrame, exchanges: DataFrame, id_map: DataFrame,
@@ -56,7 +54,7 @@ def start(spark: SparkSession, quotes: DataFrame, exchanges: DataFrame, id_map:
     """
     if timeline is None:
         timeline_path = f"{out_dir}/timelines/{uuid.uuid4().hex}"
-        id_ops.timeline(id_map).write.mode("errorifexists").parquet(timeline_path)
+        id_ops.compact_timeline(id_map).write.mode("errorifexists").parquet(timeline_path)
         timeline = spark.read.parquet(timeline_path)
     writer = (security_price_stream(quotes, exchanges, timeline).writeStream
               .outputMode("append")
