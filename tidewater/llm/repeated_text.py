@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
+from tidewater.llm.spans import united
 from tidewater.llm.store import read_table, stored
 
 LEAST = 100                  # bytes that a repeat has at least
@@ -202,21 +203,39 @@ def _compare_owners(batches):
 
 
 def _strings(batches):
-    """Every string of LEAST bytes in the stretches, as a hash with its place."""
+    """Compare the strings of LEAST bytes in a part of the stretches by their hashes.
+
+    All but the earliest copy of a string in the part go out as spans.  The earliest goes
+    out with its hash, to be compared with those of other parts.
+    """
     for batch in batches:
         for chunk in ta.text_chunks(batch, "bytes"):
             data, offsets = ta.text_bytes(chunk.column("bytes"))
             hashes = ta.rolling_hashes(data, LEAST)
             start = np.arange(len(hashes))
             row = np.searchsorted(offsets, start, side="right") - 1
-            keep = start + LEAST <= offsets[row + 1]
-            start, row = start[keep], row[keep]
-            first = chunk.column("first").to_numpy()[row] + start - offsets[row]
-            strings = pa.RecordBatch.from_arrays([
-                chunk.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32)),
-                ta.as_longs(hashes[keep])], names=["doc_id", "start", "string"])
-            for at in range(0, strings.num_rows, STRING_ROWS):
-                yield strings.slice(at, STRING_ROWS)
+            keep = np.flatnonzero(start + LEAST <= offsets[row + 1])
+            start, row, hashes = start[keep], row[keep], hashes[keep]
+            doc = chunk.column("doc_id").to_numpy()[row]
+            start = chunk.column("first").to_numpy()[row] + start - offsets[row]
+            order = np.lexsort((start, doc, hashes))
+            copy = np.zeros(len(order), bool)
+            copy[1:] = hashes[order[1:]] == hashes[order[:-1]]
+            later = order[copy]
+            later = later[np.lexsort((start[later], doc[later]))]
+            spans = united(doc[later], start[later], start[later] + LEAST)
+            yield _places(*spans, pa.nulls(len(spans[0]), pa.int64()))
+            first = order[~copy]
+            for at in range(0, len(first), STRING_ROWS):
+                part = first[at:at + STRING_ROWS]
+                yield _places(doc[part], start[part], start[part] + LEAST,
+                              ta.as_longs(hashes[part]))
+
+
+def _places(doc: np.ndarray, start: np.ndarray, end: np.ndarray, string: pa.Array):
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), string],
+        names=["doc_id", "start", "end", "string"])
 
 
 def _join_spans(batches):
@@ -262,18 +281,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     many = stored(edges.groupBy("owner")
                   .agg(F.count("*").alias("n"), F.sum(F.length("bytes")).alias("size"))
                   .where(f"n > {ARRAY_STRETCHES} OR size > {ARRAY_BYTES}")
-                  .select("owner"), "text-owners")
+                  .select("owner", F.ceil(F.greatest(F.col("n") / ARRAY_STRETCHES,
+                                                     F.col("size") / ARRAY_BYTES)).alias("parts")),
+                  "text-owners")
     repeats = (edges.join(many, "owner", "left_anti").repartition("owner")
                .sortWithinPartitions("owner")
                .mapInArrow(_compare_owners, "doc_id long, start int, end int"))
-    strings = (edges.join(many, "owner", "left_semi").select("doc_id", "first", "bytes")
-               .mapInArrow(_strings, "doc_id long, start int, string long"))
-    strings = stored(strings, "text-strings")
+    # A frequent owner is dealt out in parts, which settle their own copies first.
+    compared = stored(
+        edges.join(many, "owner")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "first"), "parts"))
+        .repartition("owner", "part").sortWithinPartitions("owner", "part")
+        .select("doc_id", "first", "bytes")
+        .mapInArrow(_strings, "doc_id long, start int, end int, string long"), "text-strings")
+    strings = compared.where("string IS NOT NULL")
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("earliest"),
                                              F.count("*").alias("n")).where("n > 1")
     common = (strings.join(stored(earliest, "text-earliest"), "string")
               .where(F.struct("doc_id", "start") != F.col("earliest"))
-              .select("doc_id", "start", (F.col("start") + LEAST).alias("end"))
+              .select("doc_id", "start", "end")
+              .unionByName(compared.where("string IS NULL").drop("string"))
               # A long run gives a span for each of its bytes, too many to collect.
               .repartition("doc_id", F.floor(F.col("start") / SPAN_BLOCK))
               .sortWithinPartitions("doc_id", "start")
