@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
-from tidewater.llm.spans import united
+from tidewater.llm.spans import spans_by_document, united
 from tidewater.llm.store import read_table, stored
 
 LEAST = 100                  # bytes that a repeat has at least
@@ -36,7 +36,6 @@ PLACE_CLASSES = 1 << 26      # bits that pick the stretches to read again
 ARRAY_STRETCHES = 2000       # owners with more different stretches are compared by Spark,
 ARRAY_BYTES = 1 << 19        # and those with more bytes: a suffix takes some 400 bytes of memory
 STRING_ROWS = 1 << 20        # strings that leave a task in one batch
-SPAN_BLOCK = 1 << 20         # spans are joined within this many bytes of a document
 
 
 def _shared(left: bytes, right: bytes, least: int) -> int:
@@ -238,19 +237,6 @@ def _places(doc: np.ndarray, start: np.ndarray, end: np.ndarray, string: pa.Arra
         names=["doc_id", "start", "end", "string"])
 
 
-def _join_spans(batches):
-    """Unite overlapping and adjoining spans that follow each other in a batch."""
-    for batch in batches:
-        doc, start, end = (batch.column(name).to_numpy() for name in ("doc_id", "start", "end"))
-        begins = np.ones(len(doc), bool)
-        begins[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]) | (start[1:] < start[:-1])
-        first = np.flatnonzero(begins)
-        last = np.append(first[1:], len(doc))[:len(first)] - 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[first]), pa.array(start[first]), pa.array(end[last])],
-            names=["doc_id", "start", "end"])
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans (doc_id, start, end) covered by strings that also start earlier.
 
@@ -300,11 +286,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     common = (strings.join(stored(earliest, "text-earliest"), "string")
               .where(F.struct("doc_id", "start") != F.col("earliest"))
               .select("doc_id", "start", "end")
-              .unionByName(compared.where("string IS NULL").drop("string"))
-              # A long run gives a span for each of its bytes, too many to collect.
-              .repartition("doc_id", F.floor(F.col("start") / SPAN_BLOCK))
-              .sortWithinPartitions("doc_id", "start")
-              .mapInArrow(_join_spans, "doc_id long, start int, end int"))
+              .unionByName(compared.where("string IS NULL").drop("string")))
     return copies.unionByName(repeats).unionByName(common)
 
 
@@ -340,9 +322,8 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     texts under LEAST bytes lose nothing.
     """
     docs = docs.select("doc_id", "text")
-    spans = (repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return (docs.join(stored(spans, "text-spans"), F.col("doc_id") == F.col("_id"), "left")
+    spans = stored(spans_by_document(repeated_spans(docs)), "text-spans")
+    return (docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(_cut, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, "
                         "n_removed long, n_spans long, kept_sha256 string"))
