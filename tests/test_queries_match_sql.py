@@ -82,6 +82,11 @@ CASES = {
     "monthly_price_bars": (reports.monthly_price_bars, reports.MONTHLY_PRICE_BARS_SQL),
     "security_price_coverage": (reports.security_price_coverage, reports.SECURITY_PRICE_COVERAGE_SQL),
     "compact_id_map": (reports.compact_id_map, reports.COMPACT_ID_MAP_SQL),
+    "apply_map_changes": (price_jobs.apply_map_changes, price_jobs.PRICE_CHANGES_SQL),
+    "heat_waves": (reports.heat_waves, reports.HEAT_WAVES_SQL),
+    "month_end_prices": (reports.month_end_prices, reports.MONTH_END_PRICES_SQL),
+    "unambiguous_id_map": (reports.unambiguous_id_map, reports.UNAMBIGUOUS_ID_MAP_SQL),
+    "linked_securities": (reports.linked_securities, reports.LINKED_SECURITIES_SQL),
 }
 
 

@@ -75,6 +75,11 @@ JOBS = {
     "monthly_price_bars": reports.monthly_price_bars,
     "security_price_coverage": reports.security_price_coverage,
     "compact_id_map": reports.compact_id_map,
+    "apply_map_changes": price_jobs.apply_map_changes,
+    "heat_waves": reports.heat_waves,
+    "month_end_prices": reports.month_end_prices,
+    "unambiguous_id_map": reports.unambiguous_id_map,
+    "linked_securities": reports.linked_securities,
 }
 
 

@@ -143,6 +143,36 @@ def compact_timeline(id_map: DataFrame) -> DataFrame:
                     F.coalesce("revived", covering).alias("secIds")))
 
 
+def timeline_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Where two ``compact_timeline`` tables give a quote different securities.
+
+    Returns the key, ``segStart``, ``segEnd`` (null = unbounded), ``oldIds`` and ``newIds``, the
+    securities before and after, one entry per resolving mapping.  One sweep over the
+    sorted bounds of both tables; stretches that resolve alike are left out.
+    """
+    cuts = None
+    for side, table in (("oldIds", old), ("newIds", new)):
+        found = (table.groupBy(*KEY, "segStart")
+                 .agg(F.sort_array(F.flatten(F.collect_list("secIds"))).alias(side)))
+        cuts = cuts.unionByName(found, allowMissingColumns=True) if cuts else found
+    in_order = Window.partitionBy(*KEY).orderBy("segStart")
+    ids = {side: F.coalesce(F.last(side, ignorenulls=True).over(in_order),
+                            F.array().cast("array<long>")) for side in ("oldIds", "newIds")}
+    return (cuts.groupBy(*KEY, "segStart")
+            .agg(*[F.first(side, ignorenulls=True).alias(side) for side in ids])
+            .withColumns(ids | {"segEnd": F.lead("segStart").over(in_order)})
+            .where(F.col("oldIds") != F.col("newIds"))
+            .select(*KEY, "segStart", "segEnd", *ids))
+
+
+def map_as_known(id_map: DataFrame, known) -> DataFrame:
+    """The map as it stood on the day ``known``: no later starts, and later ends still open."""
+    day = F.lit(known).cast("date")
+    return (id_map.where(F.col("startDate2").isNull() | (F.col("startDate2") <= day))
+            .withColumn("endDate2", F.when(F.col("endDate2") > day, F.lit(schemas.OPEN_END))
+                        .otherwise(F.col("endDate2"))))
+
+
 def timeline(id_map: DataFrame) -> DataFrame:
     """``compact_timeline`` with one row per segment and resolving mapping (``secId``).
 
@@ -226,3 +256,72 @@ def compact_ranges(id_map: DataFrame) -> DataFrame:
             .agg(F.min("startDate2").alias("startDate"), F.max("endDate2").alias("endDate"),
                  F.sum("mappings").alias("mappings"))
             .drop("run"))
+
+
+def unambiguous_ranges(id_map: DataFrame) -> DataFrame:
+    """The map with at most one security per identifier on any day.
+
+    A day goes to the covering mapping with the latest end, then the latest start, then
+    the largest secId.  The greatest (end, start, secId) of all mappings begun by a day is
+    that mapping, or shows that none covers the day, so one sweep over the sorted starts
+    finds every owner.  Returns one row per unbroken run of days of one owner, from
+    ``startDate`` to before ``endDate``, with ``rivals``, the number of other securities that
+    some mapping names on a day of the run.
+    """
+    ranges = (usable_mappings(id_map).where(F.col("startDate2") < F.col("endDate2"))
+              .groupBy(*KEY, "startDate2")
+              .agg(F.max(F.struct("endDate2", "startDate2", "secId")).alias("best")))
+    in_order = Window.partitionBy(*KEY).orderBy("startDate2")
+    until = F.least(F.lead("startDate2").over(in_order), F.col("owner.endDate2"))
+    goes_on = ((F.lag("owner.secId").over(in_order) == F.col("secId"))
+               & (F.lag("until").over(in_order) == F.col("startDate2")))
+    runs = (ranges.withColumn("owner", F.max("best").over(in_order))
+            .withColumn("until", until).withColumn("secId", F.col("owner.secId"))
+            .withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+            .withColumn("run", F.sum("starts").over(in_order))
+            .groupBy(*KEY, "secId", "run")
+            .agg(F.min("startDate2").alias("startDate"), F.max("until").alias("endDate")))
+    others = compact_ranges(id_map).select(
+        *[F.col(k).alias(f"_{k}") for k in KEY], F.col("secId").alias("_rival"),
+        F.col("startDate").alias("_from"), F.col("endDate").alias("_until"))
+    same_key = [F.col(k) == F.col(f"_{k}") for k in KEY]
+    rival = ((F.col("_rival") != F.col("secId")) & (F.col("_from") < F.col("endDate"))
+             & (F.col("startDate") < F.col("_until")))
+    return (runs.join(others, same_key[0] & same_key[1] & same_key[2] & rival, "left")
+            .groupBy(*KEY, "secId", "startDate", "endDate")
+            .agg(F.countDistinct("_rival").alias("rivals")))
+
+
+def shared_identifiers(id_map: DataFrame) -> DataFrame:
+    """Each security of every identifier that has named two or more, with the smallest
+    (``first``) and the number (``sharing``) of the identifier's securities."""
+    named = usable_mappings(id_map).select(*KEY, "secId").distinct()
+    by_key = Window.partitionBy(*KEY)
+    return (named.withColumns({"first": F.min("secId").over(by_key),
+                               "sharing": F.count("*").over(by_key)})
+            .where(F.col("sharing") >= 2))
+
+
+def linked_securities(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Securities that share identifiers, with the group of all that they are linked to.
+
+    ``shared`` is a stored table of ``shared_identifiers`` and ``groups`` labels its
+    securities (node, component).  ``links`` counts the other securities that share an
+    identifier with this one.  For a security with one shared identifier that is the number
+    of its securities less one; only those with several have their partners listed.
+    """
+    per_security = shared.groupBy("secId").agg(F.count("*").alias("named"),
+                                               F.max("sharing").alias("sharing"))
+    several = per_security.where(F.col("named") > 1).select("secId")
+    partners = (shared.join(several, "secId").select(*KEY, "secId")
+                .join(shared.select(*KEY, F.col("secId").alias("partner")), KEY)
+                .where(F.col("partner") != F.col("secId"))
+                .groupBy("secId").agg(F.countDistinct("partner").alias("partners")))
+    labels = groups.select(F.col("node").alias("secId"), F.col("component").alias("groupId"))
+    securities = labels.groupBy("groupId").agg(F.count("*").alias("securities"))
+    identifiers = (shared.where(F.col("secId") == F.col("first")).join(labels, "secId")
+                   .groupBy("groupId").agg(F.count("*").alias("identifiers")))
+    return (per_security.join(partners, "secId", "left").join(labels, "secId")
+            .join(securities.join(identifiers, "groupId"), "groupId")
+            .select("secId", "groupId", "securities", "identifiers",
+                    F.coalesce("partners", F.col("sharing") - 1).alias("links")))

@@ -8,7 +8,7 @@ same classification feeds the parsed rows, the quarantine and the typed layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -123,3 +123,24 @@ def summary_station_maxima(summary: DataFrame) -> DataFrame:
 def summary_line_errors(summary: DataFrame) -> DataFrame:
     """(line, reason) of the bad lines in a ``line_summary``, one row per line."""
     return summary.where(F.col("reason").isNotNull()).select("line", "reason")
+
+
+def heat_waves(days: DataFrame, threshold: float = 90.0, min_days: int = 3) -> DataFrame:
+    """Runs of ``min_days`` or more consecutive days with a maximum of ``threshold`` or more.
+
+    ``days`` has stationName, date and maximum.  Several rows of a station's day count as
+    their largest maximum; rows with a null date or maximum are ignored.  Readings shrink
+    map-side to one row per station and hot day before they are put in order.
+    """
+    hot = (days.where((F.col("maximum") >= threshold) & F.col("date").isNotNull())
+           .groupBy("stationName", "date").agg(F.max("maximum").alias("maximum")))
+    # Consecutive days keep the same distance to their running number.
+    number = F.row_number().over(Window.partitionBy("stationName").orderBy("date"))
+    peak = F.max(F.struct("maximum", (-F.unix_date("date")).alias("order"), "date"))
+    return (hot.withColumn("run", F.unix_date("date") - number)
+            .groupBy("stationName", "run")
+            .agg(F.min("date").alias("firstDate"), F.max("date").alias("lastDate"),
+                 F.count("*").alias("days"), peak.alias("peak"))
+            .where(F.col("days") >= min_days)
+            .select("stationName", "firstDate", "lastDate", "days",
+                    F.col("peak.maximum").alias("peak"), F.col("peak.date").alias("peakDate")))

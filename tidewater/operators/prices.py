@@ -231,8 +231,9 @@ def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
     """Long security prices from wide quotes: attach, resolve with revival, reshape.
 
     ``partitions`` deals the resolved quotes out evenly to that many tasks.  This
-    comes before the reshaping, which makes up to four rows of each.  Quotes with no quote above the floor are dropped before the join (they
-    could not produce a row) and only the needed columns travel.
+    comes before the reshaping, which makes up to four rows of each.  Quotes with no
+    quote above the floor are dropped before the join (they could not produce a row) and
+    only the needed columns travel.
     """
     attached = attach_exchange(prices, exchanges)
     slim = attached.where(_has_quote()).select(
@@ -242,6 +243,44 @@ def load_prices(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
     return security_prices(resolved.repartition(partitions) if partitions else resolved)
 
 
+PRICE_ROW = [f.name for f in schemas.SECURITY_PRICES.fields]
+
+
+def price_changes(loaded: DataFrame, prices: DataFrame, exchanges: DataFrame,
+                  changed: DataFrame) -> DataFrame:
+    """Loaded prices whose number of rows a new identifier map alters.
+
+    ``loaded`` is the table made with the old map and ``changed`` a stored table of
+    ``identifiers.timeline_changes``.  Only quotes dated inside a changed stretch of their
+    identifier are resolved, once for both maps.  Returns the price columns with ``before``
+    and ``after``, the numbers of equal rows.
+    """
+    slim = attach_exchange(prices, exchanges).where(_has_quote()).select(
+        "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
+        *schemas.QUOTE_COLUMNS)
+    moves = F.concat(F.transform("oldIds", lambda s: F.struct(s.alias("secId"), F.lit(-1).alias("rows"))),
+                     F.transform("newIds", lambda s: F.struct(s.alias("secId"), F.lit(1).alias("rows"))))
+    moved = join_timeline(slim, changed).select(
+        "exchangeId", "date2", *schemas.QUOTE_COLUMNS, F.inline(moves))
+    net = (quotes_long(moved, [*SECURITY_PRICE_IDS, "rows"])
+           .groupBy(*PRICE_ROW).agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0))
+    # Rows of the table count zero changes, changes count no rows of the table.
+    touched = loaded.join(net.select("secId", "date").distinct(), ["secId", "date"], "left_semi")
+    return (touched.select(*PRICE_ROW, F.lit(1).alias("before"), F.lit(0).alias("rows"))
+            .unionByName(net.withColumn("before", F.lit(0)))
+            .groupBy(*PRICE_ROW)
+            .agg(F.sum("before").alias("before"), F.sum("rows").alias("rows"))
+            .where(F.col("rows") != 0)
+            .select(*PRICE_ROW, "before", (F.col("before") + F.col("rows")).alias("after")))
+
+
+def updated_prices(loaded: DataFrame, changes: DataFrame) -> DataFrame:
+    """``loaded`` with every row of ``changes`` in its new number."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("after").cast("int")))
+    return (loaded.join(changes, PRICE_ROW, "left_anti").select(*PRICE_ROW)
+            .unionByName(changes.select(*PRICE_ROW, copies.alias("copy")).drop("copy")))
+
+
 def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                          timeline: DataFrame | None = None) -> DataFrame:
     """Resolution in the batch-dependent repeat mode, kept for compatibility with
@@ -252,10 +291,12 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
     its date and that some unresolved row of the batch (same key, no active
     mapping, dated on or after that end) reaches.  Revived rows are not repeated.
     """
-    joined = join_timeline(attached, _timeline(id_map, timeline), "left")
-    unresolved_latest = (joined
-                         .where(F.col("date2").isNotNull()
-                                & (F.col("outcome").isNull() | (F.col("outcome") != ACTIVE)))
+    resolution = _timeline(id_map, timeline)
+    # Which identifiers have unresolved quotes, and until when, shows from their dates alone.
+    dates = (attached.where(F.col("date2").isNotNull())
+             .select("secIdExternal", "externalIdTypeId", "country", "date2").distinct())
+    unresolved_latest = (join_timeline(dates, resolution, "left")
+                         .where(F.col("outcome").isNull() | (F.col("outcome") != ACTIVE))
                          .groupBy(F.col("secIdExternal").alias("_uExternalId"),
                                   F.col("externalIdTypeId").alias("_uType"),
                                   F.col("country").alias("_uCountry"))
@@ -270,19 +311,21 @@ def resolve_with_repeats(attached: DataFrame, id_map: DataFrame,
                        F.col("secId").alias("_rSecId")))
     # Resolving rows meet the reached mappings only when active, so revived rows
     # come through once and active rows max(1, k) times.
-    resolving = joined.withColumn("_tSecId", F.explode("secIds"))
+    resolving = join_timeline(attached, resolution).withColumn("_tSecId", F.explode("secIds"))
     repeats_when = (F.col("outcome") == ACTIVE) & (F.col("_rEnd") <= F.col("date2"))
     repeated = spread_nulls(resolving, reached, _pairs("_r"), repeats_when, "left")
     return repeated.select(*attached.columns, F.col("_tSecId").alias("secId"))
 
 
 def load_prices_repeats(prices: DataFrame, exchanges: DataFrame, id_map: DataFrame,
-                        timeline: DataFrame | None = None) -> DataFrame:
+                        timeline: DataFrame | None = None,
+                        partitions: int | None = None) -> DataFrame:
     """``load_prices`` in the batch-dependent repeat mode (see ``resolve_with_repeats``)."""
     attached = attach_exchange(prices, exchanges).select(
         "secIdExternal", "externalIdTypeId", "country", "date2", "exchangeId",
         *schemas.QUOTE_COLUMNS)
-    return security_prices(resolve_with_repeats(attached, id_map, timeline))
+    resolved = resolve_with_repeats(attached, id_map, timeline)
+    return security_prices(resolved.repartition(partitions) if partitions else resolved)
 
 
 def _with_counts(prices: DataFrame, exchanges: DataFrame) -> DataFrame:

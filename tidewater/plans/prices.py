@@ -20,6 +20,7 @@ from tidewater.session import run_dir, warn_without_skew_splitting
 from tidewater.sources import readers, sinks
 
 DEFAULT_AS_OF = datetime.date(2015, 6, 30)
+DEFAULT_KNOWN = datetime.date(2015, 12, 31)
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -126,10 +127,9 @@ def quotes_long(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Dat
                                  ["secIdExternal", "externalIdTypeId", "exchangeId", "date"])
 
 
-def _write_prices(spark: SparkSession, rows: DataFrame, out: str, fmt: str,
-                  max_files: int | None = None) -> DataFrame:
+def _write_prices(spark: SparkSession, rows: DataFrame, out: str, fmt: str) -> DataFrame:
     path = f"{out}/security_prices"
-    sinks.write_table(rows, path, fmt, mode="overwrite", max_files=max_files)
+    sinks.write_table(rows, path, fmt, mode="overwrite")
     return spark.read.schema(schemas.SECURITY_PRICES).format(fmt).load(path)
 
 
@@ -162,8 +162,42 @@ def load_prices_repeats(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     id_map = read_external_ids(spark, data_dir, fmt)
     rows = price_ops.load_prices_repeats(read_prices(spark, data_dir, fmt),
                                          read_exchanges(spark, data_dir, fmt),
-                                         id_map, _timeline_for(spark, id_map, timeline))
-    return _write_prices(spark, rows, out, fmt, max_files)
+                                         id_map, _timeline_for(spark, id_map, timeline), max_files)
+    return _write_prices(spark, rows, out, fmt)
+
+
+def update_prices(spark: SparkSession, loaded: DataFrame, prices: DataFrame, exchanges: DataFrame,
+                  old_map: DataFrame, new_map: DataFrame, out_dir: str,
+                  fmt: str = "parquet") -> DataFrame:
+    """Bring ``loaded``, made from ``prices`` with ``old_map``, up to date for ``new_map``.
+
+    Writes the new table to ``<out_dir>/security_prices`` (which must not exist) and returns
+    the changes: every price whose number of rows differs, with ``before`` and ``after``.
+    Quotes that the change cannot affect are not resolved again.
+    """
+    changed = sinks.stored(id_ops.timeline_changes(
+        stored_timeline(spark, old_map), stored_timeline(spark, new_map)), "timeline-changes")
+    changes = sinks.stored(price_ops.price_changes(loaded, prices, exchanges, changed), "price-changes")
+    sinks.write_table(price_ops.updated_prices(loaded, changes), f"{out_dir}/security_prices", fmt)
+    return changes
+
+
+def apply_map_changes(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                      out_dir: str | None = None,
+                      known: datetime.date = DEFAULT_KNOWN) -> DataFrame:
+    """Load prices with the map as it stood on ``known``, then apply what changed since.
+
+    Writes both tables, ``<out>/known/security_prices`` and ``<out>/current/security_prices``,
+    and returns every price that was added or withdrawn (see ``update_prices``).
+    """
+    out = _out(spark, out_dir, "apply_map_changes")
+    new_map = read_external_ids(spark, data_dir, fmt)
+    old_map = id_ops.map_as_known(new_map, known)
+    loaded = load_prices(spark, data_dir, fmt, f"{out}/known",
+                         timeline=stored_timeline(spark, old_map))
+    return update_prices(spark, loaded, read_prices(spark, data_dir, fmt),
+                         read_exchanges(spark, data_dir, fmt), old_map, new_map,
+                         f"{out}/current", fmt)
 
 
 def revived_identifier_usage(spark: SparkSession, data_dir: str, fmt: str = "parquet",
@@ -390,6 +424,23 @@ LONG_QUOTES_SQL = _PRICE_CTES + _QUOTE_ROWS.format(
 SECURITY_PRICES_SQL = _PRICE_CTES + _QUOTE_ROWS.format(
     ids="secId, exchangeId", src="resolved")
 
+MAP_AS_KNOWN_SQL = f"""
+SELECT * REPLACE (CASE WHEN endDate2 > DATE '2015-12-31' THEN DATE '2299-12-31' ELSE endDate2 END
+                  AS endDate2)
+FROM ({PARSED_ID_MAP_SQL}) m WHERE startDate2 IS NULL OR startDate2 <= DATE '2015-12-31'
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH o AS (SELECT *, count(*) AS n FROM ({SECURITY_PRICES_SQL.replace(PARSED_ID_MAP_SQL,
+                                                                      MAP_AS_KNOWN_SQL)}) q
+           GROUP BY ALL),
+c AS (SELECT *, count(*) AS n FROM ({SECURITY_PRICES_SQL}) q GROUP BY ALL)
+SELECT secId, exchangeId, date, priceType, price, coalesce(o.n, 0) AS before,
+       coalesce(c.n, 0) AS after
+FROM o FULL JOIN c USING (secId, exchangeId, date, priceType, price)
+WHERE coalesce(o.n, 0) <> coalesce(c.n, 0)
+"""
+
 SECURITY_PRICES_WITH_REPEATS_SQL = _PRICE_CTES + """,
 unresolved_latest AS (
     SELECT secIdExternal, externalIdTypeId, country, max(date2) AS latest

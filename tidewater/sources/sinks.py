@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import run_dir
+
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise FileExistsError if ``path`` exists, before a job starts to read its input."""
@@ -68,3 +70,13 @@ def write_table(rows: DataFrame, path: str, fmt: str = "parquet", mode: str = "e
         writer = (writer.option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false"))
     writer.save(path)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder under the shared one; return it read back.
+
+    A lost executor then costs nothing before this point, and later joins know its size.
+    """
+    path = run_dir(rows.sparkSession, name)
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
