@@ -23,6 +23,7 @@ from tidewater.llm.store import read_table, stored
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 2048
 LEAF_ROWS = 128
+TIE = 1e-6          # distances this near to each other, relatively, may be equal
 
 
 class VantageTree:
@@ -66,12 +67,14 @@ class VantageTree:
                     np.maximum(least[:, leaf], gap, out=least[:, leaf])
         return least
 
-    def search(self, queries: np.ndarray, count: int, factor: float) -> np.ndarray:
-        """Row numbers of the ``count`` nearest rows found per query; -1 where there are fewer."""
+    def search(self, queries: np.ndarray, count: int, factor: float) -> list[np.ndarray]:
+        """Row numbers of the ``count`` nearest rows found per query, and of all as near as
+        the last of them."""
         least = self.least_distances(queries)
         order = np.argsort(least, axis=1)
         found = np.full((len(queries), count), -1)
         away = np.full((len(queries), count), np.inf)
+        left_out = np.full(len(queries), np.inf)     # the nearest row that was seen but not kept
         going = np.arange(len(queries))
         for turn in range(len(self.leaves)):
             leaves = order[going, turn]
@@ -85,7 +88,10 @@ class VantageTree:
                 gap = np.concatenate([away[asking], distances(queries[asking],
                                                               self._rows[members])], axis=1)
                 rows = np.concatenate([found[asking], np.tile(members, (len(asking), 1))], axis=1)
-                best = np.argpartition(gap, count - 1, axis=1)[:, :count]
+                order_here = np.argpartition(gap, count - 1, axis=1)
+                best, others = order_here[:, :count], order_here[:, count:]
+                left_out[asking] = np.minimum(
+                    left_out[asking], np.take_along_axis(gap, others, axis=1).min(axis=1))
                 gap = np.take_along_axis(gap, best, axis=1)
                 rows = np.take_along_axis(rows, best, axis=1)
                 worst = np.argmax(gap, axis=1)[:, None]
@@ -94,7 +100,14 @@ class VantageTree:
                     np.put_along_axis(values, worst, values[:, -1:].copy(), axis=1)
                     values[:, -1:] = last
                     table[asking] = values
-        return found
+        near = [rows[rows >= 0] for rows in found]
+        reach = away[:, -1] + TIE * (1 + away[:, -1])
+        for query in np.flatnonzero(left_out <= reach):
+            leaves = np.flatnonzero(factor * (least[query] - 1e-7) <= reach[query])
+            members = np.concatenate([self.leaves[leaf] for leaf in leaves])
+            gap = distances(queries[query:query + 1], self._rows[members])[0]
+            near[query] = members[gap <= reach[query]]
+        return near
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -126,7 +139,7 @@ def _search_shard(count: int, factor: float, radius: float):
         near = tree.search(np.column_stack([asked, np.zeros(len(asked))]), count + 1, factor)
         parts = []
         for at, query in enumerate(query_ids):
-            hits = near[at][near[at] >= 0]
+            hits = near[at]
             scores = (vectors[hits] * asked[at]).sum(axis=1)
             taken = [copies[starts[hit]:min(starts[hit + 1], starts[hit] + count + 1)]
                      for hit in hits]
