@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
-from tidewater.llm.named_documents import join_named
+from tidewater.llm.named_documents import join_named, out_of_the_way
 from tidewater.llm.store import read_table, stored
 
 GRAM = 5
@@ -192,8 +192,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """
     hit = (contaminated_documents(docs, benchmark, window, short_items=False)
            .where("contaminated").select(F.col("doc_id").alias("_id")))
+    docs, columns = out_of_the_way(docs, "doc_id")
     return join_named(docs, stored(hit, "benchmark-hits"), F.col("doc_id") == F.col("_id"),
-                      "left_anti")
+                      "left_anti").select(*columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

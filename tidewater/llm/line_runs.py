@@ -7,8 +7,8 @@ one from its first line on, one up to its last.
 
 For each line the shortest run from there with enough words is looked up.  Lines
 whose runs share a name form a common-prefix interval; all but the earliest
-are later copies.  Overlapping ones join into the maximal repeated runs, which are
-cut out.
+are later copies.  A later copy that overlaps the earliest loses only the lines beyond it.
+Overlapping copies join into the maximal repeated runs, which are cut out.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.mixing import WORD
-from tidewater.llm.named_documents import join_named
+from tidewater.llm.named_documents import join_named, out_of_the_way
 from tidewater.llm.store import read_table, stored
 
 LEAST_WORDS = 50
@@ -29,9 +29,9 @@ def _text_key(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Maximal runs of lines that also occur earlier, of ``least_words`` words or more.
+    """Later copies of runs of lines with ``least_words`` words or more, joined where they touch.
 
-    Earlier means in a smaller doc_id or further up in the same document.  Words
+    The first copy is that in the smallest doc_id, furthest up in the document.  Words
     are separated by any ASCII white space; lines without a word are skipped over.
     Returns doc_id, text_key, first_line and last_line (from 0).
     """
@@ -66,12 +66,15 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                        for k in reversed(levels)))
     runs = stored(lines.where(F.col("end_words") - F.col("before") >= least_words)
                   .select(*document, "line_no", "last_line", run.alias("run")), "line-runs")
-    place = F.struct(*document, "line_no")
+    place = F.struct(*document, "line_no", "last_line")
     intervals = stored(runs.groupBy("run").agg(F.min(place).alias("earliest"),
                                                F.count("*").alias("copies"))
                        .where("copies > 1").select("run", "earliest"), "line-intervals")
+    beside_first = F.struct(*document) == F.struct(*[F.col(f"earliest.{c}").alias(c) for c in document])
+    after_first = F.greatest("line_no", F.when(beside_first, F.col("earliest.last_line") + 1))
     later = (runs.join(intervals, "run").where(place != F.col("earliest"))
-             .select(*document, "line_no", "last_line"))
+             .select(*document, after_first.alias("line_no"), "last_line")
+             .where("line_no <= last_line"))
 
     # Join overlapping and adjoining runs of a document into maximal ones.
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -97,15 +100,16 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
         NOT exists(_cuts, cut -> i BETWEEN cut.first_line AND cut.last_line)), '\\n')""")
     cut = F.col("_cuts").isNotNull()
     removed = F.expr("aggregate(_cuts, 0, (n, cut) -> n + cut.last_line - cut.first_line + 1)")
+    docs, columns = out_of_the_way(docs.drop("removed_lines"), "doc_id", "text", "n_chars")
     found = join_named(
-        docs.drop("removed_lines"), stored(cuts, "line-cuts"),
+        docs, stored(cuts, "line-cuts"),
         (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     found = (found.withColumn("removed_lines", F.coalesce(removed, F.lit(0)))
              .withColumn("text", F.when(cut, kept).otherwise(F.col("text"))))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         found = found.withColumn("n_chars", F.when(cut, length).otherwise(F.col("n_chars")))
-    return found.drop("_id", "_key", "_cuts")
+    return found.select(*columns, "removed_lines")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

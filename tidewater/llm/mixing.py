@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.named_documents import out_of_the_way
 from tidewater.llm.store import read_table, stored
 
 WEIGHTS = (1, 2, 3)      # of the sources in order, repeating
@@ -124,9 +125,9 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The documents of a mix with ``copies``, the number of times each is in it."""
-    mixed = with_copies(docs.drop("copies"), sampling_plan(document_sizes(docs)))
-    columns = [c for c in docs.columns if c != "copies"]
-    return mixed.where("copies > 0").select(*columns, "copies")
+    plan = sampling_plan(document_sizes(docs))
+    docs, columns = out_of_the_way(docs.drop("copies"), "doc_id", "source")
+    return with_copies(docs, plan).where("copies > 0").select(*columns, "copies")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Join documents to a table that concerns only some of them, without moving the others."""
+"""Join documents to a table that concerns only some of them, without moving the others.
+
+Documents may have any further columns; ``out_of_the_way`` keeps their names from clashing.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,14 @@ from pyspark.sql import functions as F
 CLASSES = 1 << 26
 
 
+def out_of_the_way(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but those ``used`` renamed by number, and the selection that
+    gives every column its place and name back."""
+    names = {c: c if c in used else f"column {i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]),
+            [F.col(f"`{name}`").alias(c) for c, name in names.items()])
+
+
 def _place(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(CLASSES)) + 1
 

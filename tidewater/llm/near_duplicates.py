@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
 from tidewater.llm.components import connected_components
-from tidewater.llm.named_documents import join_named
+from tidewater.llm.named_documents import join_named, out_of_the_way
 from tidewater.llm.store import read_table, stored
 
 BINS = 256
@@ -330,11 +330,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group (that of smallest doc_id)."""
-    copies = (near_duplicate_groups(docs, words, percent).where("NOT kept")
-              .select(F.col("doc_id").alias("_id")))
-    return join_named(docs, stored(copies, "near-copies"), F.col("doc_id") == F.col("_id"),
-                      "left_anti")
+    """``docs`` with one document of each near-duplicate group (that of smallest doc_id).
+
+    Equal rows of one doc_id count as one document.
+    """
+    named = stored(near_duplicate_groups(docs, words, percent).groupBy(F.col("doc_id").alias("_id"))
+                   .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+                   .where("NOT _kept OR _rows > 1"), "near-copies")
+    docs, columns = out_of_the_way(docs, "doc_id")
+    same = F.col("doc_id") == F.col("_id")
+    left = join_named(docs, named, same, "left_anti")
+    repeated = named.where("_kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates())
+    return left.select(*columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
