@@ -4,8 +4,8 @@ Words get the log-odds of occurring in toxic rather than clean labelled texts,
 shrunk by a Dirichlet prior that follows the words' overall frequency.  Minus a
 small drift these are scores whose sum falls in clean text, so a run of words
 with a high sum is a toxic passage.  One linear scan finds every such maximal
-run.  The largest sum that clean text of some length reaches by chance follows an
-extreme-value law; measured against it, sums of short and long texts compare.
+run.  How often clean text reaches a sum by chance is measured on labelled texts and goes
+on by an extreme-value law beyond them; against that, short and long texts compare.
 """
 
 from __future__ import annotations
@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import text_arrays as ta
-from tidewater.llm.named_documents import join_named
+from tidewater.llm.named_documents import join_named, out_of_the_way
 from tidewater.llm.store import read_table, stored
 
 FEATURES = 1 << 18          # word hash classes; bounds the model at 1 MB
 PRIOR_WORDS = 20_000.0      # weight of the Dirichlet prior, in words
 LEAST_DEVIATIONS = 4.0      # log-odds nearer to zero than this many deviations count as zero
 LABELS_PER_CLASS = 10_000   # at most this many labelled texts of each class are learned from
+SUM_STEP = 0.25             # width of the classes in which passages of clean texts are counted
+SUM_CLASSES = 400
+LEAST_PASSAGES = 20         # rarer sums are judged by the extreme-value law
+UNEVENNESS = 2.0            # clean texts may have this many times the usual number of passages
 SIGNIFICANT = 0.05          # expected chance passages of a text at which a passage counts
 
 _LOWER = ta.lower_ascii()
@@ -40,18 +44,26 @@ class ToxicityModel:
 
     scores: np.ndarray      # float32 per word class, drift included
     decay: float            # of the chance that clean text exceeds a sum
-    rate: float             # chance passages per word at sum zero
+    rarity: np.ndarray      # minus the log of clean passages per word that reach each sum class
     slope: float = 1.0      # of the final probability in the evidence
     offset: float = 0.0
 
+    def surprise(self, sums: np.ndarray, words: int) -> np.ndarray:
+        """Minus the log of the passages that clean text of so many words has at each sum."""
+        classes = np.arange(len(self.rarity)) * SUM_STEP
+        return np.interp(self.decay * sums, classes, self.rarity) - math.log(words)
+
     def evidence(self, sums: np.ndarray, words: int) -> float:
-        """Joint surprise of a text's best passages, given how many words it has."""
-        if not len(sums) or not words:
-            return -math.log(max(self.rate * max(words, 1), 1e-9)) if words else 0.0
-        best = np.sort(sums)[::-1][:20]
+        """Joint surprise of a text's best passages, given how many words it has.
+
+        However many are best counts: those that are more than chance gives add up, and
+        an ordinary number of passages adds nothing, so length alone is no evidence.
+        """
+        if not words:
+            return 0.0
+        best = np.sort(sums)[::-1] if len(sums) else np.zeros(1)
         ranks = np.arange(1, len(best) + 1)
-        chance = math.log(max(self.rate * words, 1e-9))
-        joint = self.decay * np.cumsum(best) - ranks * chance + np.cumsum(np.log(ranks))
+        joint = np.cumsum(self.surprise(best, words) + np.log(ranks / UNEVENNESS))
         return float(np.clip(joint.max(), -30, 60))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
@@ -131,15 +143,43 @@ def _train_rows(model: ToxicityModel):
     def run(batches):
         for batch in batches:
             for chunk in ta.text_chunks(batch, "text"):
-                found = [(n, max((s[2] for s in segments), default=0.0), evidence)
-                         for _, _, n, segments, evidence in _texts(chunk, model)]
-                columns = np.array(found, np.float64).reshape(-1, 3)
+                evidence = np.array([found[-1] for found in _texts(chunk, model)], np.float64)
                 yield pa.RecordBatch.from_arrays(
-                    [chunk.column("toxic").cast(pa.int32()), *map(pa.array, columns.T.copy())],
-                    names=["toxic", "words", "best", "evidence"])
+                    [chunk.column("toxic").cast(pa.int32()), pa.array(evidence)],
+                    names=["toxic", "evidence"])
+    return run
+
+
+def _count_passages(model: ToxicityModel):
+    """Passages per sum class, and words, of the texts of a task."""
+    def run(batches):
+        passages, words = np.zeros(SUM_CLASSES, np.int64), 0
+        for batch in batches:
+            for chunk in ta.text_chunks(batch, "text"):
+                for _, _, n, segments, _ in _texts(chunk, model):
+                    at = model.decay * np.array([s[2] for s in segments]) / SUM_STEP
+                    passages += np.bincount(np.minimum(at.astype(int), SUM_CLASSES - 1),
+                                            minlength=SUM_CLASSES)
+                    words += n
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(-1, SUM_CLASSES)), pa.array(np.append(words, passages))],
+            names=["sum_class", "number"])
     return run
 
 
+def _rarity(passages: np.ndarray, words: int) -> np.ndarray:
+    """Minus the log of passages per word that reach each class.
+
+    Where fewer than LEAST_PASSAGES were seen, their number falls by the extreme-value law:
+    as the exponential of the sum, which the decay scales to one.
+    """
+    reaching = np.cumsum(passages[::-1])[::-1]
+    known = max(int(np.count_nonzero(reaching >= LEAST_PASSAGES)), 1)
+    rarity = np.log(max(words, 1)) - np.log(np.maximum(reaching[:known], 1))
+    beyond = np.arange(1, len(passages) - known + 1) * SUM_STEP
+    return np.concatenate([rarity, rarity[-1] + beyond])
+
+
 def _word_scores(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Dirichlet-shrunk log-odds per word class, less the drift."""
     both = clean + toxic
@@ -198,13 +238,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     if len(counts) < 2:
         share = counts.get(1, 0) / max(sum(counts.values()), 1)
         offset = math.log((share + 1e-3) / (1 - share + 1e-3))
-        return ToxicityModel(np.full(FEATURES, -1, np.float32), 1.0, 1.0, 0.0, offset)
+        return ToxicityModel(np.full(FEATURES, -1, np.float32), 1.0, np.zeros(1), 0.0, offset)
     drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
              .limit(per_class) for label in (0, 1)]
     chosen = F.broadcast(drawn[0].unionByName(drawn[1]).dropDuplicates(["doc_id"]))
     texts = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
                    .mapInArrow(_with_copy_key, "text string, toxic int, copy_key long")
-                   .dropDuplicates(["copy_key"]).select("text", "toxic"), "labelled-texts")
+                   .groupBy("copy_key")
+                   .agg(F.min(F.struct(F.xxhash64("text").alias("draw"), "text", "toxic")).alias("one"))
+                   .select("one.text", "one.toxic"), "labelled-texts")
     table = np.zeros((2, FEATURES))
     for row in (texts.mapInArrow(_count_words, "word long, clean long, toxic long")
                 .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -213,20 +255,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     scores = _word_scores(table[0], table[1])
     decay = _decay(scores, table[0])
 
-    def measured(model: ToxicityModel) -> np.ndarray:
-        rows = texts.mapInArrow(_train_rows(model),
-                                "toxic int, words double, best double, evidence double").toPandas()
-        return rows[["toxic", "words", "best", "evidence"]].to_numpy(np.float64)
-
-    toxic, words, best, _ = measured(ToxicityModel(scores, decay, 1.0)).T
-    clean = (toxic == 0) & (words > 0)
-    rate = clean.sum() / max((words[clean] * np.exp(-decay * best[clean])).sum(), 1e-9)
-    model = ToxicityModel(scores, decay, max(float(rate), 1e-9))
-    toxic, _, _, evidence = measured(model).T
+    seen = np.zeros(SUM_CLASSES + 1, np.int64)       # the first place holds the words
+    for row in (texts.where("toxic = 0")
+                .mapInArrow(_count_passages(ToxicityModel(scores, decay, np.zeros(1))),
+                            "sum_class long, number long")
+                .groupBy("sum_class").agg(F.sum("number").alias("number")).collect()):
+        seen[row.sum_class + 1] = row.number
+    model = ToxicityModel(scores, decay, _rarity(seen[1:], int(seen[0])))
+    found = texts.mapInArrow(_train_rows(model), "toxic int, evidence double").toPandas()
+    toxic, evidence = found.toxic.to_numpy(), found.evidence.to_numpy()
     weight = np.array([counts[label] / max((toxic == label).sum(), 1) for label in (0, 1)])
     weight = weight[toxic.astype(int)] * len(toxic) / sum(counts.values())
     slope, offset = _logistic(evidence, toxic, weight)
-    return ToxicityModel(scores, decay, model.rate, slope, offset)
+    return ToxicityModel(scores, decay, model.rarity, slope, offset)
 
 
 _PASSAGES = "array<struct<start: long, end: long, score: double, chance: double>>"
@@ -241,8 +282,8 @@ def _score(model: ToxicityModel):
                     evidence.append(value)
                     base = None
                     found = []
-                    for start, end, total in segments:
-                        chance = model.rate * count * math.exp(-model.decay * total)
+                    chances = np.exp(-model.surprise(np.array([s[2] for s in segments]), max(count, 1)))
+                    for (start, end, total), chance in zip(segments, chances.tolist(), strict=True):
                         if chance <= SIGNIFICANT:
                             if base is None:
                                 offsets = ta.text_bytes(chunk.column("text"))[1]
@@ -284,8 +325,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit_toxicity(docs, labels.where(~is_held_out(5, 0)))
     toxic = score_toxicity(docs, model).where("score >= 0.5").select(
         F.col("doc_id").alias("_id"))
+    docs, columns = out_of_the_way(docs, "doc_id")
     return join_named(docs, stored(toxic, "toxic-ids"), F.col("doc_id") == F.col("_id"),
-                      "left_anti")
+                      "left_anti").select(*columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
